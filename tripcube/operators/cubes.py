@@ -38,10 +38,12 @@ SURGE_CELL = ["pickup_zone", "hour_of_day", "day_of_week"]
 
 
 # ------------------------------------------------------------ fare per mile
-def fare_rows(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
-    """Priced trips with a known pickup: cell columns and ``dpm``."""
+def fare_rows(trips: DataFrame, roles: ZoneRoles, extra: Sequence[str] = ()) -> DataFrame:
+    """Priced trips with a known pickup: cell columns and ``dpm`` (plus any
+    ``extra`` trip columns)."""
     t = with_pickup_zone(priced_trips(trips), roles)
     return t.select(
+        *extra,
         "filename",
         "month",
         "pickup_zone",
@@ -60,7 +62,7 @@ def fare_distribution(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
         fare_rows(trips, roles)
         .groupBy("filename", "month", "pickup_zone", "pickup_borough", "location_id",
                  "hour_of_day", "day_of_week")
-        .agg(F.collect_list("dpm").alias("dpm_values"))
+        .agg(F.array_sort(F.collect_list("dpm")).alias("dpm_values"))
         .select("filename", "pickup_zone", "pickup_borough", "location_id", "hour_of_day",
                 "day_of_week", "dpm_values", "month")
     )
@@ -71,7 +73,8 @@ def surge_cube(trips: DataFrame, roles: ZoneRoles,
     """Exact median fare per mile and trip count per month (or other ``by``
     columns), pickup zone name, hour and ISO weekday."""
     keys = list(by) + SURGE_CELL
-    med = exact_percentiles(fare_rows(trips, roles), keys, "dpm", [0.5],
+    extra = [c for c in by if c not in ("filename", "month")]
+    med = exact_percentiles(fare_rows(trips, roles, extra), keys, "dpm", [0.5],
                             ["median_dollars_per_mile"], count_name="trip_count")
     return med.select(*SURGE_CELL, "median_dollars_per_mile", "trip_count",
                       *[c for c in by])
