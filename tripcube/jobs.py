@@ -24,7 +24,7 @@ from tripcube.sources import trips as trip_source
 from tripcube.sources.listings import list_drops as listed_drops
 from tripcube.sources.trips import current_versions, tag_source
 from tripcube.sources.warehouse import Warehouse
-from tripcube.sources.zones import scan_zones
+from tripcube.sources.zones import scan_zones as zone_columns
 from tripcube.streaming import listings as listing_streams
 from tripcube.streaming import trips as trip_streams
 from tripcube.streaming.sources import listing_stream, trip_stream
@@ -56,7 +56,7 @@ class Inputs:
 
     @property
     def zones(self) -> DataFrame:
-        return scan_zones(self.zone_lookup)
+        return zone_columns(self.zone_lookup)
 
     @property
     def roles(self) -> ZoneRoles:
@@ -196,7 +196,7 @@ def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_source.scan_trips(Inputs(spark, data_dir).trip_records)
 
 
-def scan_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup under the names the cubes join on."""
     return Inputs(spark, data_dir).zones
 

@@ -21,5 +21,5 @@ SELECT coalesce(n.month, o.month) AS month, coalesce(n.pickup_zone, o.pickup_zon
        coalesce(n.hour_of_day, o.hour_of_day) AS hour_of_day, coalesce(n.day_of_week, o.day_of_week) AS day_of_week,
        o.med AS old_median, n.med AS new_median, o.n AS old_count, n.n AS new_count
 FROM n FULL JOIN o ON n.month = o.month AND n.pickup_zone IS NOT DISTINCT FROM o.pickup_zone
-                   AND n.hour_of_day = o.hour_of_day AND n.day_of_week = o.day_of_week
+                   AND n.hour_of_day IS NOT DISTINCT FROM o.hour_of_day AND n.day_of_week IS NOT DISTINCT FROM o.day_of_week
 WHERE o.med IS DISTINCT FROM n.med OR o.n IS DISTINCT FROM n.n
