@@ -9,9 +9,11 @@ from tripcube import schemas
 
 def parquet_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
                    files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files in ``folder`` (optionally matching ``glob``), read
-    with a declared schema, a few files per micro-batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """New Parquet files anywhere under ``folder`` (optionally matching
+    ``glob``), read with a declared schema, a few files per micro-batch."""
+    reader = (spark.readStream.schema(schema)
+              .option("maxFilesPerTrigger", files_per_batch)
+              .option("recursiveFileLookup", "true"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
