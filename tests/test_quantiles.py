@@ -24,7 +24,8 @@ def brute(values, q):
     return v[lo] + (pos - lo) * (v[hi] - v[lo])
 
 
-def test_exact_percentiles_match_brute_force(spark):
+@pytest.mark.parametrize("small_group_max", [0, 100, 10_000_000])
+def test_exact_percentiles_match_brute_force(spark, small_group_max):
     rng = random.Random(7)
     rows = []
     sizes = {"one": 1, "two": 2, None: 50, "big": 3000, "ties": 400}
@@ -39,7 +40,9 @@ def test_exact_percentiles_match_brute_force(spark):
             rows.append((key, v))
     rows += [("two", None), (None, None)]
     df = spark.createDataFrame(rows, "k string, v double")
-    out = {r.k: r for r in exact_percentiles(df, ["k"], "v", [0.5, 0.9], ["p50", "p90"]).collect()}
+    pct = exact_percentiles(df, ["k"], "v", [0.5, 0.9], ["p50", "p90"],
+                            small_group_max=small_group_max)
+    out = {r.k: r for r in pct.collect()}
     assert set(out) == set(sizes)
     for key in sizes:
         values = [v for k, v in rows if k == key and v is not None]
@@ -48,11 +51,13 @@ def test_exact_percentiles_match_brute_force(spark):
         assert out[key].p90 == pytest.approx(brute(values, 0.9), rel=1e-12, abs=1e-12)
 
 
-def test_weighted_histogram_equals_raw_values(spark):
+@pytest.mark.parametrize("small_group_max", [0, 10_000_000])
+def test_weighted_histogram_equals_raw_values(spark, small_group_max):
     hist = spark.createDataFrame(
         [("a", 1.0, 1), ("a", 2.0, 3), ("a", 3.0, 1), ("a", 10.0, 1), ("a", 11.0, 1),
          ("a", 12.0, 1)], "k string, v double, n long")
-    r = exact_percentiles(hist, ["k"], "v", [0.5, 0.9], ["p50", "p90"], weight="n").collect()[0]
+    r = exact_percentiles(hist, ["k"], "v", [0.5, 0.9], ["p50", "p90"], weight="n",
+                          small_group_max=small_group_max).collect()[0]
     raw = [1, 2, 2, 2, 3, 10, 11, 12]
     assert r.n == 8
     assert r.p50 == pytest.approx(brute(raw, 0.5))

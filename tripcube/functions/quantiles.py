@@ -54,6 +54,13 @@ def order_bucket(v: Column) -> Column:
     )
 
 
+# Groups with at most this many values are merged in one task by Spark's
+# exact ``percentile`` aggregate (its buffer is bounded by the group size).
+SMALL_GROUP_MAX = 200_000
+# At most this many large groups are broadcast to split the input.
+MAX_LARGE_GROUPS = 100_000
+
+
 def exact_percentiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -62,6 +69,7 @@ def exact_percentiles(
     names: Sequence[str],
     count_name: str | None = "n",
     weight: str | None = None,
+    small_group_max: int = SMALL_GROUP_MAX,
 ) -> DataFrame:
     """Exact interpolated percentiles of ``value`` per group of ``keys``.
 
@@ -69,6 +77,10 @@ def exact_percentiles(
     rows ``(keys, value, weight)``.  NULL values are ignored; NULL keys form
     their own group.  Returns one row per group that has a value:
     ``keys + names (+ count_name)``; ``count_name`` is the number of values.
+
+    Group sizes are measured first.  Groups proven small go through Spark's
+    exact ``percentile``; groups over ``small_group_max`` values go through
+    the bucketed method, which never merges a whole group in one task.
     """
     keys = list(keys)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
@@ -76,6 +88,51 @@ def exact_percentiles(
     base = df.where(F.col(value).isNotNull()).select(
         g, F.col(value).cast("double").alias("_v"), w.alias("_w")
     )
+    sizes = base.groupBy("_g").agg(F.sum("_w").alias("_n"))
+    large = sizes.where(F.col("_n") > small_group_max).select("_g")
+    n_large = large.limit(MAX_LARGE_GROUPS + 1).count()
+    if n_large == 0:
+        values = _merged_in_group(base, probs)
+    elif n_large <= MAX_LARGE_GROUPS:
+        hot = F.broadcast(large)
+        values = _merged_in_group(base.join(hot, "_g", "left_anti"), probs).unionByName(
+            _bucketed(base.join(hot, "_g", "left_semi"), probs))
+    else:
+        values = _bucketed(base, probs)
+    return _finish(values, keys, probs, names, count_name)
+
+
+def _merged_in_group(base: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """Interpolated percentiles of groups small enough to merge in one task
+    (the upper order statistic columns stay NULL)."""
+    agg = base.groupBy("_g").agg(
+        F.sum("_w").alias("_total"),
+        F.percentile("_v", [float(q) for q in probs], F.col("_w")).alias("_p"),
+    )
+    cols = [F.col("_g"), F.col("_total")]
+    for i in range(len(probs)):
+        cols.append(F.col("_p")[i].alias(f"_q{i}_0"))
+        cols.append(F.lit(None).cast("double").alias(f"_q{i}_1"))
+    return agg.select(*cols)
+
+
+def _finish(values: DataFrame, keys, probs, names, count_name) -> DataFrame:
+    out = [F.col("_g")[k].alias(k) for k in keys]
+    for i, (q, name) in enumerate(zip(probs, names)):
+        pos = F.lit(float(q)) * (F.col("_total") - 1).cast("double")
+        frac = pos - F.floor(pos)
+        lo, hi = F.col(f"_q{i}_0"), F.col(f"_q{i}_1")
+        # Small groups arrive already interpolated (no upper value).
+        out.append(F.when(hi.isNull() | (frac == 0), lo).otherwise(lo + frac * (hi - lo))
+                   .alias(name))
+    if count_name:
+        out.append(F.col("_total").cast("long").alias(count_name))
+    return values.select(*out)
+
+
+def _bucketed(base: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """Order statistics around each wanted rank via log buckets (see the
+    module docstring); returns _g, _total and _q{i}_{0,1} columns."""
     base = base.withColumn("_b", order_bucket(F.col("_v")))
 
     # Pass 0: exact histogram of distinct values.  Shuffled on (group,
@@ -144,17 +201,7 @@ def exact_percentiles(
                     F.when((F.col("_i") == i) & (F.col("_side") == side), F.col("_v"))
                 ).alias(f"_q{i}_{side}")
             )
-    values = picked.groupBy("_g").agg(*aggs)
-
-    out = [F.col("_g")[k].alias(k) for k in keys]
-    for i, (q, name) in enumerate(zip(probs, names)):
-        pos = F.lit(float(q)) * (F.col("_total") - 1).cast("double")
-        frac = pos - F.floor(pos)
-        lo, hi = F.col(f"_q{i}_0"), F.col(f"_q{i}_1")
-        out.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias(name))
-    if count_name:
-        out.append(F.col("_total").cast("long").alias(count_name))
-    return values.select(*out)
+    return picked.groupBy("_g").agg(*aggs)
 
 
 # ------------------------------------------------------------ sketches
