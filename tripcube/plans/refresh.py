@@ -11,6 +11,7 @@ refreshing in any arrival order gives the same cubes.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -23,9 +24,12 @@ from tripcube.sources.listings import LOOKUP_KEY, distinct_listing, is_drop, lat
 from tripcube.sources.trips import listed_versions, tag_source
 from tripcube.sources.warehouse import Warehouse
 
-# Cube name -> builder over tagged trips of the months being rebuilt.
+# Cube name -> builder over tagged trips of the months being rebuilt.  The
+# raw-value arrays (cubes.fare_distribution) are an export, not a refresh
+# cube: one array holds a whole cell, which a hot cell cannot afford; the
+# exact medians live in surge_cube and the mergeable summaries in
+# surge_sketch.
 CUBE_BUILDERS: dict[str, Callable] = {
-    "fare_distribution": cubes.fare_distribution,
     "surge_cube": cubes.surge_cube,
     "surge_sketch": cubes.surge_sketches,
     "wait_distribution": cubes.wait_distribution,
@@ -162,17 +166,32 @@ def month_versions(ledger: DataFrame, pending: DataFrame) -> DataFrame:
     return new.unionByName(others)
 
 
+# Cubes are independent, so several are built as concurrent Spark jobs.
+PARALLEL_CUBES = 4
+
+
 def rebuild_months(warehouse: Warehouse, records: DataFrame, roles: ZoneRoles,
                    versions: DataFrame, months: list[str]) -> None:
-    """Rebuild every cube for ``months`` from the trip rows of ``versions``."""
+    """Rebuild every cube for ``months`` from the trip rows of ``versions``.
+
+    The selected trips are persisted once and shared by all cube jobs; a
+    failure in any cube fails the rebuild (and leaves the failed cube's
+    months as they were)."""
     trips = tag_source(listed_versions(records, versions)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, build in CUBE_BUILDERS.items():
-            warehouse.replace_months(name, build(trips, roles), months)
+        with ThreadPoolExecutor(max_workers=PARALLEL_CUBES) as pool:
+            futures = [pool.submit(_replace_cube, warehouse, name, build, trips, roles, months)
+                       for name, build in CUBE_BUILDERS.items()]
+            for future in futures:
+                future.result()
     finally:
         trips.unpersist()
 
 
+def _replace_cube(warehouse, name, build, trips, roles, months) -> None:
+    warehouse.replace_months(name, build(trips, roles), months)
+
+
 def rebuild_wait_cache(warehouse: Warehouse, lookback_days: int = 30, hour: int = 8,
                        k: int = 25) -> None:
     hist = warehouse.cube("wait_distribution")
