@@ -148,3 +148,16 @@ def test_lookup_change_marks_every_drop(spark):
     assert [(r.filename, r.reason) for r in out] == [("a_2024-09.parquet", "lookup")]
     same = ledger.withColumn("etag", F.when(F.col("etag") == '"z1"', '"z2"').otherwise(F.col("etag")))
     assert refresh.detect_changes_with_lookup(listings_df(spark, listing(1, objs)), same).count() == 0
+
+
+def test_lookup_version_is_recorded_after_rebuild(spark, scratch):
+    records, roles = setup(spark, month_rows("2024-09", '"a"'))
+    wh = Warehouse(spark, scratch)
+    drop = (FILE.format("2024-09"), '"a"')
+    first = listings_df(spark, listing(1, [drop, ("taxi_zone_lookup.csv", '"z1"')]))
+    assert refresh.refresh_cycle_with_lookup(wh, first, records, roles) == [drop]
+    assert {r.filename: r.etag for r in wh.ledger().collect()}["taxi_zone_lookup.csv"] == '"z1"'
+    assert refresh.refresh_cycle_with_lookup(wh, first, records, roles) == []
+    second = listings_df(spark, listing(2, [drop, ("taxi_zone_lookup.csv", '"z2"')]))
+    assert refresh.refresh_cycle_with_lookup(wh, second, records, roles) == [drop]
+    assert {r.filename: r.etag for r in wh.ledger().collect()}["taxi_zone_lookup.csv"] == '"z2"'

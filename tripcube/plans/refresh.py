@@ -247,6 +247,24 @@ def refresh_cycle(warehouse: Warehouse, listings: DataFrame, records: DataFrame,
     return apply_pending(warehouse, records, roles, pending)
 
 
+def refresh_cycle_with_lookup(warehouse: Warehouse, listings: DataFrame, records: DataFrame,
+                              roles: ZoneRoles, lookup_key: str = LOOKUP_KEY) -> list:
+    """A cycle that also tracks the zone lookup: a republished lookup
+    rebuilds every listed drop, and the lookup's etag is recorded in the
+    ledger after the rebuild (so the next cycle sees it unchanged)."""
+    ledger = warehouse.ledger()
+    pending = detect_changes_with_lookup(listings, ledger)
+    lookup = latest_listing(listings).where(F.col("object_key") == lookup_key).select(
+        F.col("object_key").alias("filename"), "etag")
+    seen = ledger.where(F.col("filename") == lookup_key).select("filename", "etag")
+    lookup_changed = lookup.join(seen, ["filename", "etag"], "left_anti")
+    if not pending.take(1):
+        if lookup_changed.take(1):
+            warehouse.append_ledger(upsert_ledger(ledger, lookup_changed))
+        return []
+    return apply_pending(warehouse, records, roles, pending, extra_ledger_rows=lookup_changed)
+
+
 def restore_from_ledger(warehouse: Warehouse, ledger: DataFrame, records: DataFrame,
                         roles: ZoneRoles) -> None:
     """Bring an empty warehouse to the state a ledger describes: the cubes
