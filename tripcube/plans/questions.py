@@ -14,10 +14,10 @@ from tripcube.functions.expressions import licensee_label, lookback_start_month,
 from tripcube.operators.topk import sort_rows, top_k
 
 
-def surge_hotspots(surge: DataFrame, k: int = 100) -> DataFrame:
-    """The k cells of the latest month with the highest median fare per
-    mile; no minimum count."""
-    latest = surge.agg(F.max("month")).scalar()
+def surge_hotspots(surge: DataFrame, k: int = 100, month: str | None = None) -> DataFrame:
+    """The k cells of the latest month (or ``month``) with the highest
+    median fare per mile; no minimum count."""
+    latest = F.lit(month) if month else surge.agg(F.max("month")).scalar()
     cells = surge.where(F.col("month") == latest)
     return top_k(cells, "median_dollars_per_mile", k,
                  ["pickup_zone", "hour_of_day", "day_of_week"]).select(
@@ -32,10 +32,11 @@ def worst_wait_zones(hotspots: DataFrame) -> DataFrame:
 
 
 def shared_match_rate(shared: DataFrame, lookback_days: int = 90, min_requests: int = 500,
-                      k: int = 20) -> DataFrame:
+                      k: int = 20, end_month: str | None = None) -> DataFrame:
     """Directed zone pairs with the highest matches / requests over the
-    files of a month lookback, with at least ``min_requests`` requests."""
-    end = shared.agg(F.max("month")).scalar()
+    files of a month lookback ending at the latest month (or ``end_month``),
+    with at least ``min_requests`` requests."""
+    end = F.lit(end_month) if end_month else shared.agg(F.max("month")).scalar()
     start = lookback_start_month(end, lookback_days)
     pairs = (
         shared.where(F.col("month").between(start, end))
@@ -77,14 +78,16 @@ def split_month(months: DataFrame) -> F.Column:
 
 
 def rush_hour_shift(rush: DataFrame, min_size: int = 100, k: int = 10,
-                    drop_unknown: bool = True) -> DataFrame:
+                    drop_unknown: bool = True, split: str | None = None) -> DataFrame:
     """Borough pairs whose rush-hour duration changed most between the first
     and second half of the months present.
 
     ``rush`` has month, pickup_borough, dropoff_borough, median_time and
     sample_size per month.  A half's duration is the unweighted mean of its
-    monthly medians; its size is the sum of counts."""
-    split = split_month(rush)
+    monthly medians; its size is the sum of counts.  ``split`` (the first
+    month of the second half) is derived from the months present unless
+    given."""
+    split = F.lit(split) if split else split_month(rush)
     half1 = F.col("month") < split
     per = rush.groupBy("pickup_borough", "dropoff_borough").agg(
         F.avg(F.when(half1, F.col("median_time"))).alias("med_1"),

@@ -33,6 +33,16 @@ class Answers:
         self._hotspots = self.warehouse.wait_hotspots()
         if self.cache:
             self._hotspots = self._hotspots.persist(StorageLevel.MEMORY_AND_DISK)
+        # Month windows depend only on which months a cube holds, which
+        # changes only with a refresh: resolve them once here.
+        self._months = {}
+
+    def months(self, name: str) -> list[str]:
+        """Sorted months present in a cube (one small query per refresh)."""
+        if name not in self._months:
+            rows = self.cube(name).select("month").distinct().collect()
+            self._months[name] = sorted(r[0] for r in rows if r[0] is not None)
+        return self._months[name]
 
     def cube(self, name: str) -> DataFrame:
         if name not in self._cubes:
@@ -44,22 +54,28 @@ class Answers:
 
     # The five questions.
     def surge_hotspots(self, k: int = 100) -> DataFrame:
-        return questions.surge_hotspots(self.cube("surge_cube"), k=k)
+        months = self.months("surge_cube")
+        return questions.surge_hotspots(self.cube("surge_cube"), k=k,
+                                        month=months[-1] if months else "")
 
     def worst_wait_zones(self) -> DataFrame:
         return questions.worst_wait_zones(self._hotspots)
 
     def shared_match_rate(self, lookback_days: int = 90, min_requests: int = 500,
                           k: int = 20) -> DataFrame:
+        months = self.months("shared_cube")
         return questions.shared_match_rate(self.cube("shared_cube"), lookback_days,
-                                           min_requests, k)
+                                           min_requests, k,
+                                           end_month=months[-1] if months else "")
 
     def driver_pay_share(self) -> DataFrame:
         return questions.driver_pay_share(self.cube("pay_cube"))
 
     def rush_hour_shift(self, min_size: int = 100, k: int = 10) -> DataFrame:
         monthly = self.cube("rush_cube").drop("filename")
-        return questions.rush_hour_shift(monthly, min_size=min_size, k=k)
+        months = self.months("rush_cube")
+        split = months[len(months) // 2] if months else ""
+        return questions.rush_hour_shift(monthly, min_size=min_size, k=k, split=split)
 
     # Clock-based answers from the daily cubes.
     def wait_percentiles_grid(self, as_of=windows.DEFAULT_AS_OF, days: int = 30) -> DataFrame:
