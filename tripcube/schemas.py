@@ -12,7 +12,7 @@ DT = T.DateType()
 B = T.BooleanType()
 
 
-def _struct(*fields):
+def struct_of(*fields):
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
@@ -46,25 +46,25 @@ TRIP_COLUMNS = [
 TRIP_COLUMN_NAMES = [name for name, _ in TRIP_COLUMNS]
 
 # One monthly drop file as published.
-TRIP_DROP = _struct(*TRIP_COLUMNS)
+TRIP_DROP = struct_of(*TRIP_COLUMNS)
 
 # Every published version of every drop in one table, keyed by
 # (source_file, source_etag).
-TRIP_RECORDS = _struct(
+TRIP_RECORDS = struct_of(
     ("source_file", S), ("source_etag", S), ("published_at", TS), *TRIP_COLUMNS
 )
 
 # Trips tagged with the drop they came from.
-SCANNED_TRIPS = _struct(("filename", S), ("month", S), *TRIP_COLUMNS)
+SCANNED_TRIPS = struct_of(("filename", S), ("month", S), *TRIP_COLUMNS)
 
-ZONE_LOOKUP = _struct(
+ZONE_LOOKUP = struct_of(
     ("LocationID", I), ("Borough", S), ("Zone", S), ("service_zone", S)
 )
-ZONES = _struct(
+ZONES = struct_of(
     ("location_id", I), ("borough", S), ("zone", S), ("service_zone", S)
 )
 
-BUCKET_LISTINGS = _struct(
+BUCKET_LISTINGS = struct_of(
     ("snapshot_id", L),
     ("listed_at", TS),
     ("object_key", S),
@@ -72,14 +72,14 @@ BUCKET_LISTINGS = _struct(
     ("size_bytes", L),
     ("last_modified", TS),
 )
-DROPS = _struct(
+DROPS = struct_of(
     ("filename", S), ("month", S), ("etag", S), ("size_bytes", L), ("last_modified", TS)
 )
-LEDGER = _struct(("filename", S), ("etag", S), ("processed_at", TS))
-PENDING = _struct(("filename", S), ("etag", S), ("reason", S))
+LEDGER = struct_of(("filename", S), ("etag", S), ("processed_at", TS))
+PENDING = struct_of(("filename", S), ("etag", S), ("reason", S))
 
 # ----------------------------------------------------------------- cubes
-FARE_DISTRIBUTION = _struct(
+FARE_DISTRIBUTION = struct_of(
     ("filename", S),
     ("pickup_zone", S),
     ("pickup_borough", S),
@@ -89,7 +89,7 @@ FARE_DISTRIBUTION = _struct(
     ("dpm_values", T.ArrayType(D)),
     ("month", S),
 )
-SURGE_CUBE = _struct(
+SURGE_CUBE = struct_of(
     ("pickup_zone", S),
     ("hour_of_day", I),
     ("day_of_week", I),
@@ -97,7 +97,7 @@ SURGE_CUBE = _struct(
     ("trip_count", L),
     ("month", S),
 )
-WAIT_DISTRIBUTION = _struct(
+WAIT_DISTRIBUTION = struct_of(
     ("filename", S),
     ("month", S),
     ("pickup_zone", S),
@@ -106,7 +106,7 @@ WAIT_DISTRIBUTION = _struct(
     ("wait_seconds", D),
     ("n", L),
 )
-WAIT_HOTSPOTS = _struct(
+WAIT_HOTSPOTS = struct_of(
     ("pickup_zone", S),
     ("p50", D),
     ("p90", D),
@@ -114,7 +114,7 @@ WAIT_HOTSPOTS = _struct(
     ("start_month", S),
     ("end_month", S),
 )
-SHARED_CUBE = _struct(
+SHARED_CUBE = struct_of(
     ("filename", S),
     ("month", S),
     ("pickup_zone", S),
@@ -122,14 +122,14 @@ SHARED_CUBE = _struct(
     ("shared_requests", L),
     ("shared_matches", L),
 )
-PAY_CUBE = _struct(
+PAY_CUBE = struct_of(
     ("filename", S),
     ("month", S),
     ("hvfhs_license_num", S),
     ("total_gross_fare", D),
     ("total_driver_pay", D),
 )
-RUSH_CUBE = _struct(
+RUSH_CUBE = struct_of(
     ("filename", S),
     ("month", S),
     ("pickup_borough", S),
@@ -137,7 +137,7 @@ RUSH_CUBE = _struct(
     ("median_time", D),
     ("sample_size", L),
 )
-DAILY_WAIT_HISTOGRAM = _struct(
+DAILY_WAIT_HISTOGRAM = struct_of(
     ("month", S),
     ("pickup_date", DT),
     ("pickup_zone", S),
@@ -145,7 +145,7 @@ DAILY_WAIT_HISTOGRAM = _struct(
     ("wait_seconds", D),
     ("n", L),
 )
-DAILY_SHARED_CUBE = _struct(
+DAILY_SHARED_CUBE = struct_of(
     ("month", S),
     ("pickup_date", DT),
     ("pickup_zone", S),
@@ -154,7 +154,7 @@ DAILY_SHARED_CUBE = _struct(
     ("requested_matches", L),
     ("all_matches", L),
 )
-DAILY_DURATION_HISTOGRAM = _struct(
+DAILY_DURATION_HISTOGRAM = struct_of(
     ("month", S),
     ("pickup_date", DT),
     ("pickup_borough", S),
@@ -162,7 +162,7 @@ DAILY_DURATION_HISTOGRAM = _struct(
     ("trip_time", L),
     ("n", L),
 )
-SURGE_SKETCH = _struct(
+SURGE_SKETCH = struct_of(
     ("month", S),
     ("filename", S),
     ("pickup_zone", S),

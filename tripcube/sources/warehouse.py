@@ -30,7 +30,7 @@ CUBE_SCHEMAS = {
     "surge_sketch": schemas.SURGE_SKETCH,
     "wait_distribution": schemas.WAIT_DISTRIBUTION,
     "daily_wait_histogram": schemas.DAILY_WAIT_HISTOGRAM,
-    "daily_wait_sketch": schemas._struct(
+    "daily_wait_sketch": schemas.struct_of(
         ("month", schemas.S), ("pickup_date", schemas.DT), ("pickup_zone", schemas.S),
         ("hour_of_day", schemas.I), ("sketch", schemas.T.BinaryType()),
         ("sample_size", schemas.L)),
@@ -39,7 +39,7 @@ CUBE_SCHEMAS = {
     "pay_cube": schemas.PAY_CUBE,
     "rush_cube": schemas.RUSH_CUBE,
     "daily_duration_histogram": schemas.DAILY_DURATION_HISTOGRAM,
-    "rush_sketch": schemas._struct(
+    "rush_sketch": schemas.struct_of(
         ("month", schemas.S), ("filename", schemas.S), ("pickup_borough", schemas.S),
         ("dropoff_borough", schemas.S), ("sketch", schemas.T.BinaryType()),
         ("sample_size", schemas.L)),
@@ -80,14 +80,14 @@ class Warehouse:
         return self._read(self.cache_path, schemas.WAIT_HOTSPOTS)
 
     def ledger(self) -> DataFrame:
-        runs = self._read(self.ledger_path, schemas._struct(
+        runs = self._read(self.ledger_path, schemas.struct_of(
             *[(f.name, f.dataType) for f in schemas.LEDGER.fields], ("run", schemas.L)))
         newest = runs.agg(F.max("run").alias("run"))
         # One row by construction: a bounded broadcast.
         return runs.join(F.broadcast(newest), "run").select("filename", "etag", "processed_at")
 
     def ledger_run(self) -> int:
-        runs = self._read(self.ledger_path, schemas._struct(("run", schemas.L)))
+        runs = self._read(self.ledger_path, schemas.struct_of(("run", schemas.L)))
         latest = runs.agg(F.max("run")).collect()[0][0]
         return -1 if latest is None else int(latest)
 

@@ -13,10 +13,10 @@ from tripcube.sources.listings import distinct_listing, is_drop
 from tripcube.sources.warehouse import Warehouse
 from tripcube.streaming.sources import run_to_end
 
-EVENTS = schemas._struct(
+EVENTS = schemas.struct_of(
     ("snapshot_id", schemas.L), ("listed_at", schemas.TS), ("object_key", schemas.S),
     ("etag", schemas.S), ("event", schemas.S), ("batch", schemas.L))
-LAST_SNAPSHOT = schemas._struct(
+LAST_SNAPSHOT = schemas.struct_of(
     ("snapshot_id", schemas.L), ("object_key", schemas.S), ("etag", schemas.S),
     ("batch", schemas.L))
 

@@ -79,7 +79,7 @@ def run_streaming_shared_cube(stream: DataFrame, roles: ZoneRoles, out_dir: str)
         *schemas.SHARED_CUBE.fieldNames())
 
 
-WAIT_UPDATES = schemas._struct(
+WAIT_UPDATES = schemas.struct_of(
     ("source_file", schemas.S), ("source_etag", schemas.S), ("published_at", schemas.TS),
     ("month", schemas.S), ("pickup_date", schemas.DT), ("pickup_zone", schemas.S),
     ("hour_of_day", schemas.I), ("wait_seconds", schemas.D), ("n", schemas.L),
