@@ -37,3 +37,29 @@ def list_drops(listings: DataFrame) -> DataFrame:
         "size_bytes",
         "last_modified",
     )
+
+
+def version_tag(size, modified) -> "F.Column":
+    """Opaque version tag of a file from its size and modification time,
+    quoted like an object-store etag.  A rewrite that keeps both unchanged is
+    not detected; object stores that expose real etags should list those."""
+    micros = F.unix_micros(modified.cast("timestamp"))
+    digest = F.sha2(F.concat_ws(":", size.cast("string"), micros.cast("string")), 256)
+    return F.concat(F.lit('"'), F.substring(digest, 1, 32), F.lit('"'))
+
+
+def listing_from_folder(spark, folder: str, snapshot_id: int) -> "DataFrame":
+    """One listing snapshot of the files under ``folder`` (any Hadoop URI),
+    shaped like ``bucket_listings``.  Only file metadata is read."""
+    from tripcube import schemas
+
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(folder).select("path", "length", "modificationTime"))
+    return files.select(
+        F.lit(snapshot_id).cast("long").alias("snapshot_id"),
+        F.localtimestamp().alias("listed_at"),
+        F.element_at(F.split("path", "/"), -1).alias("object_key"),
+        version_tag(F.col("length"), F.col("modificationTime")).alias("etag"),
+        F.col("length").cast("long").alias("size_bytes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+    ).select(*schemas.BUCKET_LISTINGS.fieldNames())

@@ -86,3 +86,20 @@ def tag_source(trips: DataFrame, keep_version: bool = False) -> DataFrame:
 def scan_trips(trips: DataFrame) -> DataFrame:
     """Every row of every file's current version, tagged; nothing filtered."""
     return tag_source(current_versions(trips))
+
+
+def read_drop_files(spark, paths) -> DataFrame:
+    """Monthly drop files read in one pass with the declared drop schema and
+    shaped like ``trip_records``: each row carries its file name, the file's
+    version tag (as a folder listing computes it) and modification time."""
+    from tripcube.sources.listings import version_tag
+
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    drops = spark.read.schema(schemas.TRIP_DROP).parquet(*paths)
+    meta = F.col("_metadata")
+    return drops.select(
+        meta["file_name"].alias("source_file"),
+        version_tag(meta["file_size"], meta["file_modification_time"]).alias("source_etag"),
+        meta["file_modification_time"].cast("timestamp_ntz").alias("published_at"),
+        *schemas.TRIP_COLUMN_NAMES,
+    )
