@@ -23,6 +23,7 @@ from tripcube.functions.expressions import (
     gross_fare,
     hour_of_day,
     iso_weekday,
+    lookback_start_month,
     wait_seconds,
 )
 from tripcube.functions.quantiles import exact_percentiles, kll_sketch
@@ -33,6 +34,7 @@ from tripcube.operators.filters import (
     valid_waits,
 )
 from tripcube.operators.joins import ZoneRoles, with_both_zones, with_pickup_zone
+from tripcube.operators.topk import top_k
 
 SURGE_CELL = ["pickup_zone", "hour_of_day", "day_of_week"]
 
@@ -143,9 +145,6 @@ def wait_hotspots(hist: DataFrame, lookback_days: int = 30, hour: int = 8,
     ``hist`` is a wait histogram with month, pickup_zone, hour_of_day,
     wait_seconds and n.  The window ends at the greatest month with any wait
     and starts at the month holding its first day minus ``lookback_days``."""
-    from tripcube.functions.expressions import lookback_start_month
-    from tripcube.operators.topk import top_k
-
     end_month = hist.agg(F.max("month")).scalar()
     start_month = lookback_start_month(end_month, lookback_days)
     pooled = hist.where(

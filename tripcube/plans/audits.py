@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tripcube import schemas
 from tripcube.functions.expressions import month_from_filename, year_month
-from tripcube.functions.quantiles import exact_percentiles
 from tripcube.operators import cubes
 from tripcube.operators.joins import ZoneRoles, bounded_broadcast
 from tripcube.sources.trips import restrict_to_versions, tag_source

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcube.functions.expressions import month_from_filename
+from tripcube.functions.expressions import gross_fare, month_from_filename, pay_share_pct
 from tripcube.operators import cubes
 from tripcube.operators.joins import ZoneRoles
 from tripcube.sources.listings import LOOKUP_KEY, distinct_listing, is_drop, latest_listing, list_drops
@@ -140,8 +140,6 @@ def pay_share_over_replay(listings: DataFrame, records: DataFrame) -> DataFrame:
     """The pay-share answer as it stood after each listing.  Versions are
     summed once, then each listing adds up the versions it shows, so no trip
     row is repeated per listing."""
-    from tripcube.functions.expressions import gross_fare, pay_share_pct
-
     per_version = records.groupBy(
         F.col("source_file").alias("object_key"), F.col("source_etag").alias("etag"),
         month_from_filename("source_file").alias("month"), "hvfhs_license_num",

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcube import schemas
 from tripcube.functions.expressions import month_from_filename
 
 DROP_SUFFIX = ".parquet"
@@ -39,7 +40,7 @@ def list_drops(listings: DataFrame) -> DataFrame:
     )
 
 
-def version_tag(size, modified) -> "F.Column":
+def version_tag(size: Column, modified: Column) -> Column:
     """Opaque version tag of a file from its size and modification time,
     quoted like an object-store etag.  A rewrite that keeps both unchanged is
     not detected; object stores that expose real etags should list those."""
@@ -48,11 +49,9 @@ def version_tag(size, modified) -> "F.Column":
     return F.concat(F.lit('"'), F.substring(digest, 1, 32), F.lit('"'))
 
 
-def listing_from_folder(spark, folder: str, snapshot_id: int) -> "DataFrame":
+def listing_from_folder(spark: SparkSession, folder: str, snapshot_id: int) -> DataFrame:
     """One listing snapshot of the files under ``folder`` (any Hadoop URI),
     shaped like ``bucket_listings``.  Only file metadata is read."""
-    from tripcube import schemas
-
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(folder).select("path", "length", "modificationTime"))
     return files.select(

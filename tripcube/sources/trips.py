@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcube import schemas
 from tripcube.functions.expressions import month_from_filename
+from tripcube.sources.listings import version_tag
 
 # Up to this many versions are inlined as a pushed-down scan filter.
 MAX_INLINE_VERSIONS = 256
@@ -88,12 +89,10 @@ def scan_trips(trips: DataFrame) -> DataFrame:
     return tag_source(current_versions(trips))
 
 
-def read_drop_files(spark, paths) -> DataFrame:
+def read_drop_files(spark: SparkSession, paths) -> DataFrame:
     """Monthly drop files read in one pass with the declared drop schema and
     shaped like ``trip_records``: each row carries its file name, the file's
     version tag (as a folder listing computes it) and modification time."""
-    from tripcube.sources.listings import version_tag
-
     paths = [paths] if isinstance(paths, str) else list(paths)
     drops = spark.read.schema(schemas.TRIP_DROP).parquet(*paths)
     meta = F.col("_metadata")

@@ -12,9 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcube import schemas
-from tripcube.functions.expressions import flag_is, gross_fare, month_from_filename
-from tripcube.operators.filters import shared_requests
-from tripcube.operators.joins import ZoneRoles, with_both_zones
+from tripcube.functions.expressions import (
+    flag_is,
+    gross_fare,
+    hour_of_day,
+    month_from_filename,
+    wait_seconds,
+)
+from tripcube.operators.filters import shared_requests, valid_waits
+from tripcube.operators.joins import ZoneRoles, with_both_zones, with_pickup_zone
 from tripcube.sources.trips import current_versions
 from tripcube.streaming.sources import run_to_end
 
@@ -122,10 +128,6 @@ def run_streaming_daily_wait_histogram(stream: DataFrame, roles: ZoneRoles,
 
 
 def _with_version(stream: DataFrame, roles: ZoneRoles) -> DataFrame:
-    from tripcube.functions.expressions import hour_of_day, wait_seconds
-    from tripcube.operators.filters import valid_waits
-    from tripcube.operators.joins import with_pickup_zone
-
     t = with_pickup_zone(valid_waits(stream), roles)
     return t.select(
         *VERSION,
