@@ -84,7 +84,14 @@ def is_rush_hour(ts) -> Column:
 
 
 def month_start(month) -> Column:
-    return F.to_date(F.concat(col(month), F.lit("-01")))
+    """First day of a YYYY-MM month; NULL for a malformed month."""
+    return F.try_to_date(F.concat(col(month), F.lit("-01")), "yyyy-MM-dd")
+
+
+def ntz_literal(ts) -> Column:
+    """A timestamp without time zone, independent of any session or system
+    time zone."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def lookback_start_month(month, days: int) -> Column:

@@ -69,7 +69,7 @@ def exact_percentiles(
     names: Sequence[str],
     count_name: str | None = "n",
     weight: str | None = None,
-    small_group_max: int = SMALL_GROUP_MAX,
+    small_group_max: int | None = None,
 ) -> DataFrame:
     """Exact interpolated percentiles of ``value`` per group of ``keys``.
 
@@ -83,6 +83,8 @@ def exact_percentiles(
     the bucketed method, which never merges a whole group in one task.
     """
     keys = list(keys)
+    if small_group_max is None:
+        small_group_max = SMALL_GROUP_MAX
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     g = F.struct(*[F.col(k) for k in keys]).alias("_g")
     base = df.where(F.col(value).isNotNull()).select(

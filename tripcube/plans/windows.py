@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcube.functions.expressions import month_from_filename, month_start
+from tripcube.functions.expressions import month_from_filename, month_start, ntz_literal
 from tripcube.functions.quantiles import exact_percentiles
 from tripcube.operators import cubes
 from tripcube.operators.filters import pickup_dates_between
@@ -48,7 +48,7 @@ def trailing_days(as_of, days: int) -> tuple[dt.date, dt.date]:
 def completed_month(trips: DataFrame, as_of) -> F.Column:
     """Greatest file month whose last day has ended at or before as_of (a
     scalar column; NULL if none)."""
-    ts = F.lit(_as_of(as_of)).cast("timestamp_ntz")
+    ts = ntz_literal(_as_of(as_of))
     m = month_from_filename("source_file")
     ended = F.add_months(month_start(m), 1).cast("timestamp_ntz") <= ts
     return trips.select(m.alias("m"), ended.alias("ended")).distinct().agg(
@@ -64,7 +64,7 @@ def resolve_windows(trips: DataFrame, as_of=DEFAULT_AS_OF, rush_window=RUSH_WIND
     spark = trips.sparkSession
     one = spark.range(1)
     return one.select(
-        F.lit(ts).cast("timestamp_ntz").alias("as_of"),
+        ntz_literal(ts).alias("as_of"),
         completed_month(trips, ts).alias("surge_month"),
         F.lit(d - dt.timedelta(days=wait_days)).alias("wait_from"),
         F.lit(d - dt.timedelta(days=shared_days)).alias("shared_from"),
