@@ -55,7 +55,7 @@ def test_trip_streams_survive_restart_and_skip_superseded(spark, scratch):
         shared = trip_streams.run_streaming_shared_cube(trip_stream(spark, inbox), roles,
                                                          f"{scratch}/shared")
         wait = trip_streams.run_streaming_daily_wait_histogram(trip_stream(spark, inbox), roles,
-                                                                f"{scratch}/wait")
+                                                                f"{scratch}/wait", compact_every=2)
     assert same_rows([tuple(r) for r in pay.collect()], expect_pay)[0]
     assert same_rows([tuple(r) for r in shared.collect()], expect_shared)[0]
     assert same_rows([tuple(r) for r in wait.collect()], expect_wait)[0]

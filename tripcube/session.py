@@ -40,10 +40,12 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, creating a private one only
-    when the session names none."""
+    """The session's shared checkpoint folder.  A local session without one
+    gets a private folder; a cluster session must name a shared one."""
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="tripcube-")
         spark.conf.set(CHECKPOINT_KEY, root)
     try:

@@ -95,34 +95,70 @@ WAIT_KEY = ["source_file", "source_etag", "published_at", "month", "pickup_date"
 
 
 class AppendUpdates:
-    """foreachBatch sink for update-mode aggregates: each batch's changed
-    groups go to ``batch=<id>`` (a replay overwrites its own folder); the
-    latest batch per group holds its value."""
+    """foreachBatch sink for update-mode aggregates.
 
-    def __init__(self, path: str):
+    Each batch's changed groups go to ``updates/batch=<id>`` (a replay
+    overwrites its own folder).  Every ``compact_every`` batches the latest
+    value of every group is written once more as a compacted snapshot under
+    ``base/upto=<id>``, always to a new folder, so readers only need the
+    newest snapshot plus the few batches after it and a crash during
+    compaction loses nothing."""
+
+    def __init__(self, path: str, compact_every: int = 20):
         self.path = path
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.path))
-
-
-def latest_values(spark: SparkSession, path: str) -> DataFrame:
-    updates = spark.read.schema(WAIT_UPDATES).parquet(path)
+         .partitionBy("batch").parquet(f"{self.path}/updates"))
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            spark = batch.sparkSession
+            merged = latest_values(spark, self.path, upto=batch_id)
+            (merged.withColumn("upto", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("upto").parquet(f"{self.path}/base"))
+
+
+BASE = schemas.struct_of(*[(f.name, f.dataType) for f in WAIT_UPDATES.fields
+                           if f.name != "batch"], ("upto", schemas.L))
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def latest_values(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    """Latest value per group: the newest compacted snapshot, overlaid with
+    the update batches written after it (up to ``upto`` when given)."""
+    base = _read_or_empty(spark, f"{path}/base", BASE)
+    if upto is not None:
+        base = base.where(F.col("upto") < upto)
+    newest = base.agg(F.max("upto")).collect()[0][0]
+    updates = _read_or_empty(spark, f"{path}/updates", WAIT_UPDATES)
+    if upto is not None:
+        updates = updates.where(F.col("batch") <= upto)
+    if newest is not None:
+        base = base.where(F.col("upto") == newest).withColumnRenamed("upto", "batch")
+        updates = base.unionByName(updates.where(F.col("batch") > newest))
     return updates.groupBy(*WAIT_KEY).agg(F.max_by("n", "batch").alias("n"))
 
 
 def run_streaming_daily_wait_histogram(stream: DataFrame, roles: ZoneRoles,
-                                       out_dir: str) -> DataFrame:
+                                       out_dir: str, compact_every: int = 20) -> DataFrame:
     """Exact daily wait histogram maintained as rows stream in.  Groups are
     many, so the query runs in update mode and keeps only changed groups per
     batch; no row is dropped for arriving late."""
     rows = _with_version(stream, roles)
     agg = rows.groupBy(*WAIT_KEY).agg(F.count(F.lit(1)).alias("n"))
-    path = f"{out_dir}/updates"
-    run_to_end(agg.writeStream.outputMode("update").foreachBatch(AppendUpdates(path)),
-               f"{out_dir}/checkpoint")
+    path = f"{out_dir}/histogram"
+    run_to_end(agg.writeStream.outputMode("update").foreachBatch(
+        AppendUpdates(path, compact_every)), f"{out_dir}/checkpoint")
     hist = _keep_current(latest_values(stream.sparkSession, path))
     return hist.select(*schemas.DAILY_WAIT_HISTOGRAM.fieldNames())
 
