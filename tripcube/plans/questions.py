@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcube.functions.expressions import licensee_label, lookback_start_month, pay_share_pct
-from tripcube.operators.topk import sort_rows, top_k
+from tripcube.operators.topk import sort_small, top_k
 
 
 def surge_hotspots(surge: DataFrame, k: int = 100, month: str | None = None) -> DataFrame:
@@ -27,8 +27,9 @@ def surge_hotspots(surge: DataFrame, k: int = 100, month: str | None = None) ->
 
 def worst_wait_zones(hotspots: DataFrame) -> DataFrame:
     """The cached worst-wait zones, worst first."""
-    return hotspots.orderBy(F.col("p90").desc_nulls_last(), F.col("pickup_zone").asc_nulls_last()
-                            ).select("pickup_zone", "p50", "p90", "sample_size")
+    return sort_small(hotspots, [F.col("p90").desc_nulls_last(),
+                                 F.col("pickup_zone").asc_nulls_last()]).select(
+        "pickup_zone", "p50", "p90", "sample_size")
 
 
 def shared_match_rate(shared: DataFrame, lookback_days: int = 90, min_requests: int = 500,
@@ -58,7 +59,7 @@ def driver_pay_share(pay: DataFrame) -> DataFrame:
         F.sum("total_gross_fare").alias("gross_fare"),
         F.sum("total_driver_pay").alias("driver_pay"),
     )
-    return sort_rows(
+    return sort_small(
         per.select(
             "month",
             "hvfhs_license_num",
@@ -67,7 +68,7 @@ def driver_pay_share(pay: DataFrame) -> DataFrame:
             "driver_pay",
             pay_share_pct("driver_pay", "gross_fare").alias("driver_pay_pct"),
         ),
-        ["month", "hvfhs_license_num"],
+        [F.col("month").asc_nulls_last(), F.col("hvfhs_license_num").asc_nulls_last()],
     )
 
 

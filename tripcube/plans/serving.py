@@ -8,16 +8,35 @@ computation on the query path.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tripcube.plans import questions, sketches, windows
 from tripcube.sources.warehouse import Warehouse
 
+# A cached cube with at most this many rows is kept in one partition, so
+# answers over it plan no shuffle at all (its size is counted at load).
+SINGLE_TASK_ROWS = 1_000_000
+
 SERVED_CUBES = ("surge_cube", "shared_cube", "pay_cube", "rush_cube", "daily_wait_histogram",
                 "daily_shared_cube", "daily_duration_histogram", "daily_wait_sketch")
 
 
+def planned(method):
+    """Keep the built DataFrame of an answer per set of arguments until the
+    next reload: asking again re-executes the same plan over the cached
+    cubes without re-analysing it."""
+    @functools.wraps(method)
+    def wrapper(self, *args, **kwargs):
+        key = (method.__name__, args, tuple(sorted(kwargs.items())))
+        if key not in self._plans:
+            self._plans[key] = method(self, *args, **kwargs)
+        return self._plans[key]
+    return wrapper
+
+
 class Answers:
     def __init__(self, warehouse: Warehouse, cache: bool = True):
         self.warehouse = warehouse
@@ -30,9 +49,11 @@ class Answers:
         for df in self._cubes.values():
             df.unpersist()
         self._cubes = {}
+        self._plans = {}
         self._hotspots = self.warehouse.wait_hotspots()
         if self.cache:
-            self._hotspots = self._hotspots.persist(StorageLevel.MEMORY_AND_DISK)
+            # At most k rows by construction.
+            self._hotspots = self._hotspots.coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
         # Month windows depend only on which months a cube holds, which
         # changes only with a refresh: resolve them once here.
         self._months = {}
@@ -48,19 +69,24 @@ class Answers:
         if name not in self._cubes:
             df = self.warehouse.cube(name)
             if self.cache:
+                if df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
+                    df = df.coalesce(1)
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._cubes[name] = df
         return self._cubes[name]
 
     # The five questions.
+    @planned
     def surge_hotspots(self, k: int = 100) -> DataFrame:
         months = self.months("surge_cube")
         return questions.surge_hotspots(self.cube("surge_cube"), k=k,
                                         month=months[-1] if months else "")
 
+    @planned
     def worst_wait_zones(self) -> DataFrame:
         return questions.worst_wait_zones(self._hotspots)
 
+    @planned
     def shared_match_rate(self, lookback_days: int = 90, min_requests: int = 500,
                           k: int = 20) -> DataFrame:
         months = self.months("shared_cube")
@@ -68,9 +94,11 @@ class Answers:
                                            min_requests, k,
                                            end_month=months[-1] if months else "")
 
+    @planned
     def driver_pay_share(self) -> DataFrame:
         return questions.driver_pay_share(self.cube("pay_cube"))
 
+    @planned
     def rush_hour_shift(self, min_size: int = 100, k: int = 10) -> DataFrame:
         monthly = self.cube("rush_cube").drop("filename")
         months = self.months("rush_cube")
@@ -78,19 +106,23 @@ class Answers:
         return questions.rush_hour_shift(monthly, min_size=min_size, k=k, split=split)
 
     # Clock-based answers from the daily cubes.
+    @planned
     def wait_percentiles_grid(self, as_of=windows.DEFAULT_AS_OF, days: int = 30) -> DataFrame:
         return windows.wait_percentiles_from_histogram(self.cube("daily_wait_histogram"),
                                                        as_of, days)
 
+    @planned
     def shared_match_rate_as_of(self, as_of=windows.DEFAULT_AS_OF, days: int = 90,
                                 min_requests: int = 500, k: int = 20) -> DataFrame:
         lo, hi = windows.trailing_days(as_of, days)
         return windows.shared_rate_from_daily(self.cube("daily_shared_cube"), lo, hi,
                                               min_requests, k)
 
+    @planned
     def rush_hour_shift_exact(self, window=windows.RUSH_WINDOW, k: int = 10) -> DataFrame:
         return windows.rush_hour_shift_from_histogram(self.cube("daily_duration_histogram"),
                                                       window, k)
 
+    @planned
     def wait_percentiles_sketch(self, as_of=windows.DEFAULT_AS_OF, days: int = 30) -> DataFrame:
         return sketches.wait_grid_from_sketches(self.cube("daily_wait_sketch"), as_of, days)
