@@ -9,7 +9,8 @@ Layout::
 A refresh computes a month's new rows first and only then overwrites that
 month (Spark's dynamic partition overwrite), so a failed refresh leaves the
 old month in place.  A month whose new contribution is empty is overwritten
-with an empty folder.  The ledger is append-only: every run writes the whole
+with an empty folder; stored rows carry the id of the write that made them,
+which is how a refresh tells written months from untouched ones.  The ledger is append-only: every run writes the whole
 ledger under a new run number and readers take the greatest run, so a crash
 before the ledger write leaves the previous ledger (and the drop pending).
 There is one writer per warehouse; readers re-read after a refresh.
@@ -17,12 +18,16 @@ There is one writer per warehouse; readers re-read after a refresh.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcube import schemas
 
+# Column stamping each stored row with the id of the write that produced it.
+WRITE_STAMP = "write_stamp"
+
 # Cube name -> stored schema (month is the partition column).
 CUBE_SCHEMAS = {
     "fare_distribution": schemas.FARE_DISTRIBUTION,
@@ -97,22 +102,27 @@ class Warehouse:
 
         Months are overwritten only after their rows exist; months of the
         list with no rows are overwritten empty; other months are untouched.
+        Rows are stamped with this write's id, so one narrow read of the
+        stamp column (pruned to these months) shows which months received
+        rows, without keeping the cube's output around.
         """
         schema = CUBE_SCHEMAS[name]
-        rows = rows.select(*schema.fieldNames())
-        rows = rows.where(F.col("month").isin(*months)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            present = {r[0] for r in rows.select("month").distinct().collect()}
-            if present:
-                (rows.write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("month").parquet(self.cube_path(name)))
-            data_schema = schemas.T.StructType([f for f in schema.fields if f.name != "month"])
-            for month in sorted(set(months) - present):
-                empty = self.spark.createDataFrame([], data_schema)
-                empty.write.mode("overwrite").parquet(f"{self.cube_path(name)}/month={month}")
-        finally:
-            rows.unpersist()
+        stamp = time.time_ns()
+        (rows.select(*schema.fieldNames())
+         .where(F.col("month").isin(*months))
+         .withColumn(WRITE_STAMP, F.lit(stamp).cast("long"))
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(self.cube_path(name)))
+        stamped = self._read(self.cube_path(name), schemas.struct_of(
+            (WRITE_STAMP, schemas.L), ("month", schemas.S)))
+        written = {r[0] for r in stamped.where(F.col("month").isin(*months)
+                                               & (F.col(WRITE_STAMP) == stamp))
+                   .select("month").distinct().collect()}
+        data_schema = schemas.T.StructType([f for f in schema.fields if f.name != "month"])
+        for month in sorted(set(months) - written):
+            empty = self.spark.createDataFrame([], data_schema)
+            empty.write.mode("overwrite").parquet(f"{self.cube_path(name)}/month={month}")
 
     def replace_wait_hotspots(self, rows: DataFrame) -> None:
         rows.select(*schemas.WAIT_HOTSPOTS.fieldNames()).write.mode("overwrite").parquet(
