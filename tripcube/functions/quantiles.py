@@ -55,8 +55,11 @@ def order_bucket(v: Column) -> Column:
 
 
 # Groups with at most this many values are merged in one task by Spark's
-# exact ``percentile`` aggregate (its buffer is bounded by the group size).
-SMALL_GROUP_MAX = 200_000
+# exact ``percentile`` aggregate.  Its buffer grows with the group's distinct
+# values (tens of bytes each), and a task keeps at most 128 buffers before
+# falling back to sort-based aggregation, so this bounds a task's share to
+# roughly half a gigabyte.
+SMALL_GROUP_MAX = 50_000
 # At most this many large groups are broadcast to split the input.
 MAX_LARGE_GROUPS = 100_000
 

@@ -34,9 +34,6 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        # One JVM with ample heap: keep exact-percentile buffers in the hash
-        # aggregate instead of falling back to sorting after 128 groups.
-        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "65536")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
