@@ -16,6 +16,8 @@ STATEMENTS = oracle_queries()
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_matches_duckdb(spark, test_data_root, folder, name):
     data_dir = os.path.join(test_data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables under TEST_DATA_DIR")
     df = getattr(jobs, name)(spark, data_dir)
     got = [tuple(r) for r in df.collect()]
     cols, expected = duckdb_rows(data_dir, STATEMENTS[name])

@@ -46,6 +46,8 @@ EXACT = {
 @pytest.mark.parametrize("name", sorted(EXACT))
 def test_sketch_within_rank_bound(spark, test_data_root, folder, name):
     data_dir = os.path.join(test_data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables under TEST_DATA_DIR")
     keys, probs, cols, count_col, sql = EXACT[name]
     got = {tuple(r[k] for k in keys): r for r in getattr(jobs, name)(spark, data_dir).collect()}
     _, exact = duckdb_rows(data_dir, sql)
