@@ -119,8 +119,7 @@ def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     """Write a cube partitioned by month into a fresh warehouse folder under
     the session's shared checkpoint root, and return it read back."""
     wh = Warehouse(spark, shared_dir(spark, name))
-    months = [r[0] for r in rows.select("month").distinct().collect()]
-    wh.replace_months(name, rows, months)
+    wh.replace_months(name, rows, None)
     return wh.cube(name)
 
 

@@ -97,23 +97,27 @@ class Warehouse:
         return -1 if latest is None else int(latest)
 
     # ----------------------------------------------------------- writes
-    def replace_months(self, name: str, rows: DataFrame, months: list[str]) -> None:
+    def replace_months(self, name: str, rows: DataFrame, months: list[str] | None) -> None:
         """Make ``rows`` the whole content of ``months`` in cube ``name``.
 
         Months are overwritten only after their rows exist; months of the
         list with no rows are overwritten empty; other months are untouched.
+        ``months=None`` writes every month the rows hold (a fresh cube).
         Rows are stamped with this write's id, so one narrow read of the
         stamp column (pruned to these months) shows which months received
         rows, without keeping the cube's output around.
         """
         schema = CUBE_SCHEMAS[name]
         stamp = time.time_ns()
-        (rows.select(*schema.fieldNames())
-         .where(F.col("month").isin(*months))
-         .withColumn(WRITE_STAMP, F.lit(stamp).cast("long"))
+        rows = rows.select(*schema.fieldNames())
+        if months is not None:
+            rows = rows.where(F.col("month").isin(*months))
+        (rows.withColumn(WRITE_STAMP, F.lit(stamp).cast("long"))
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(self.cube_path(name)))
+        if months is None:
+            return
         stamped = self._read(self.cube_path(name), schemas.struct_of(
             (WRITE_STAMP, schemas.L), ("month", schemas.S)))
         written = {r[0] for r in stamped.where(F.col("month").isin(*months)
