@@ -36,3 +36,15 @@ def test_low_thresholds_give_rows(spark, served):
     _, answers = served
     assert answers.shared_match_rate(min_requests=5).count() > 0
     assert answers.rush_hour_shift(min_size=10).count() > 0
+
+
+def test_low_thresholds_match_between_served_and_computed(spark, served):
+    data_dir, answers = served
+    pairs = [(answers.shared_match_rate(min_requests=5),
+              jobs.shared_match_rate(spark, data_dir, min_requests=5)),
+             (answers.rush_hour_shift(min_size=10), jobs.rush_hour_shift(spark, data_dir, min_size=10))]
+    for got, expected in pairs:
+        got_rows = [tuple(r) for r in got.collect()]
+        assert got_rows
+        ok, why = same_rows(got_rows, [tuple(r) for r in expected.collect()])
+        assert ok, why

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tripcube.functions.expressions import MONTH_PATTERN
 from tripcube.operators import cubes
-from tripcube.operators.joins import ZoneRoles
+from tripcube.operators.filters import shared_requests as shared_requests_only
+from tripcube.operators.joins import ZoneRoles, with_both_zones
 from tripcube.plans import audits, questions, refresh, sketches, windows
 from tripcube.session import shared_dir
 from tripcube.sources import tables
@@ -68,25 +69,51 @@ class Inputs:
         """Each file's current version, tagged with filename and month."""
         return tag_source(current_versions(self.trip_records))
 
+    def file_months(self) -> list[str]:
+        """Months named by the drop files, newest first (file metadata)."""
+        names = self.trip_records.select("source_file").distinct().collect()
+        return sorted({m for m in (trip_month(r[0]) for r in names) if m}, reverse=True)
+
+
+# A month value no row carries: an empty window when no month qualifies.
+NO_MONTH = "-"
+
+
+def latest_month_with_rows(rows: DataFrame, months: list[str]) -> str | None:
+    """The newest of ``months`` (newest first) in which ``rows`` has a row.
+    Usually answered by the first check, which stops at the first row."""
+    for month in months:
+        if rows.where(F.col("month") == month).limit(1).count():
+            return month
+    return None
+
+
+def months_with_rows(rows: DataFrame) -> list[str]:
+    """Sorted months holding rows (one partially aggregated pass)."""
+    return sorted(r[0] for r in rows.select("month").distinct().collect() if r[0] is not None)
+
 
 # ------------------------------------------------------------ the questions
 def surge_hotspots(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Top-k fare-per-mile cells of the latest month (median per cell)."""
     src = Inputs(spark, data_dir)
     trips = src.current_trips()
-    latest = cubes.fare_rows(trips, src.roles).agg({"month": "max"}).scalar()
-    return questions.surge_hotspots(
-        cubes.surge_cube(trips.where(trips.month == latest), src.roles), k=k
-    )
+    latest = latest_month_with_rows(cubes.fare_rows(trips, src.roles), src.file_months())
+    month_trips = trips.where(F.col("month") == F.lit(latest))
+    return questions.surge_hotspots(cubes.surge_cube(month_trips, src.roles), k=k,
+                                    month=latest or NO_MONTH)
 
 
 def worst_wait_zones(spark: SparkSession, data_dir: str, lookback_days: int = 30,
                      hour: int = 8, k: int = 25) -> DataFrame:
     """The k zones with the worst p90 wait at 8 AM over a month lookback."""
     src = Inputs(spark, data_dir)
-    hist = cubes.wait_distribution(src.current_trips(), src.roles)
+    trips = src.current_trips()
+    end = latest_month_with_rows(cubes.wait_rows(trips, src.roles), src.file_months())
+    hist = cubes.wait_distribution(trips, src.roles)
     return questions.worst_wait_zones(
-        cubes.wait_hotspots(hist, lookback_days=lookback_days, hour=hour, k=k)
+        cubes.wait_hotspots(hist, lookback_days=lookback_days, hour=hour, k=k,
+                            end_month=end or NO_MONTH)
     )
 
 
@@ -94,10 +121,12 @@ def shared_match_rate(spark: SparkSession, data_dir: str, lookback_days: int = 9
                       min_requests: int = 500, k: int = 20) -> DataFrame:
     """Zone pairs with the highest shared-ride match rate over a lookback."""
     src = Inputs(spark, data_dir)
-    return questions.shared_match_rate(
-        cubes.shared_cube(src.current_trips(), src.roles),
-        lookback_days=lookback_days, min_requests=min_requests, k=k,
-    )
+    trips = src.current_trips()
+    requests = with_both_zones(shared_requests_only(trips), src.roles)
+    end = latest_month_with_rows(requests, src.file_months())
+    shared = cubes.shared_cube(trips, src.roles)
+    return questions.shared_match_rate(shared, lookback_days=lookback_days,
+                                       min_requests=min_requests, k=k, end_month=end or NO_MONTH)
 
 
 def driver_pay_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +139,11 @@ def rush_hour_shift(spark: SparkSession, data_dir: str, min_size: int = 100,
                     k: int = 10) -> DataFrame:
     """Borough pairs whose rush-hour duration shifted most between halves."""
     src = Inputs(spark, data_dir)
-    monthly = cubes.rush_cube(src.current_trips(), src.roles, by=("month",))
-    return questions.rush_hour_shift(monthly, min_size=min_size, k=k)
+    trips = src.current_trips()
+    months = months_with_rows(cubes.rush_rows(trips, src.roles))
+    monthly = cubes.rush_cube(trips, src.roles, by=("month",))
+    split = months[len(months) // 2] if months else NO_MONTH
+    return questions.rush_hour_shift(monthly, min_size=min_size, k=k, split=split)
 
 
 # ------------------------------------------------------------------ cubes

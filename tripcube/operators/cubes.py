@@ -138,14 +138,15 @@ def daily_wait_sketches(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
 
 
 def wait_hotspots(hist: DataFrame, lookback_days: int = 30, hour: int = 8,
-                  k: int = 25) -> DataFrame:
+                  k: int = 25, end_month: str | None = None) -> DataFrame:
     """The worst ``k`` pickup zones by p90 wait at ``hour`` over the files of
     a month lookback, with the window's bounds.
 
     ``hist`` is a wait histogram with month, pickup_zone, hour_of_day,
     wait_seconds and n.  The window ends at the greatest month with any wait
-    and starts at the month holding its first day minus ``lookback_days``."""
-    end_month = hist.agg(F.max("month")).scalar()
+    and starts at the month holding its first day minus ``lookback_days``;
+    a caller that already knows the end month passes it."""
+    end_month = F.lit(end_month) if end_month else hist.agg(F.max("month")).scalar()
     start_month = lookback_start_month(end_month, lookback_days)
     pooled = hist.where(
         (F.col("hour_of_day") == hour) & F.col("month").between(start_month, end_month)
