@@ -23,7 +23,13 @@ from tripcube.session import shared_dir
 from tripcube.sources import tables
 from tripcube.sources import trips as trip_source
 from tripcube.sources.listings import list_drops as listed_drops
-from tripcube.sources.trips import current_versions, tag_source
+from tripcube.sources.trips import (
+    MAX_INLINE_VERSIONS,
+    current_versions,
+    latest_versions,
+    restrict_to_versions,
+    tag_source,
+)
 from tripcube.sources.warehouse import Warehouse
 from tripcube.sources.zones import scan_zones as zone_columns
 from tripcube.streaming import listings as listing_streams
@@ -38,6 +44,7 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
         self._roles = None
+        self._current = None
 
     @property
     def trip_records(self) -> DataFrame:
@@ -65,14 +72,26 @@ class Inputs:
             self._roles = ZoneRoles(self.zones)
         return self._roles
 
+    def current_version_rows(self) -> list:
+        """(source_file, published_at) of each file's current version,
+        fetched once: one row per drop file."""
+        if self._current is None:
+            self._current = latest_versions(self.trip_records).collect()
+        return self._current
+
     def current_trips(self) -> DataFrame:
         """Each file's current version, tagged with filename and month."""
-        return tag_source(current_versions(self.trip_records))
+        rows = self.current_version_rows()
+        if len(rows) > MAX_INLINE_VERSIONS:
+            return tag_source(current_versions(self.trip_records))
+        versions = self.spark.createDataFrame(rows, "source_file string, published_at timestamp_ntz")
+        return tag_source(restrict_to_versions(self.trip_records, versions,
+                                               ["source_file", "published_at"]))
 
     def file_months(self) -> list[str]:
         """Months named by the drop files, newest first (file metadata)."""
-        names = self.trip_records.select("source_file").distinct().collect()
-        return sorted({m for m in (trip_month(r[0]) for r in names) if m}, reverse=True)
+        names = [r["source_file"] for r in self.current_version_rows()]
+        return sorted({m for m in map(trip_month, names) if m}, reverse=True)
 
 
 # A month value no row carries: an empty window when no month qualifies.
