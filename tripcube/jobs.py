@@ -88,6 +88,11 @@ class Inputs:
         return tag_source(restrict_to_versions(self.trip_records, versions,
                                                ["source_file", "published_at"]))
 
+    def files_of_month(self, month: str | None) -> list[str]:
+        """Current drop files named with ``month``."""
+        return [r["source_file"] for r in self.current_version_rows()
+                if trip_month(r["source_file"]) == month]
+
     def file_months(self) -> list[str]:
         """Months named by the drop files, newest first (file metadata)."""
         names = [r["source_file"] for r in self.current_version_rows()]
@@ -118,7 +123,8 @@ def surge_hotspots(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
     src = Inputs(spark, data_dir)
     trips = src.current_trips()
     latest = latest_month_with_rows(cubes.fare_rows(trips, src.roles), src.file_months())
-    month_trips = trips.where(F.col("month") == F.lit(latest))
+    # Selecting the month's files by name lets the scan skip other drops.
+    month_trips = trips.where(F.col("filename").isin(*src.files_of_month(latest)))
     return questions.surge_hotspots(cubes.surge_cube(month_trips, src.roles), k=k,
                                     month=latest or NO_MONTH)
 
