@@ -56,3 +56,15 @@ def test_serving_prunes_month_partitions(spark, data_dir, scratch):
     assert "PartitionFilters" in plan and "month" in plan
     assert "TakeOrderedAndProject" in plan
     assert "trip_records" not in plan
+
+
+def test_cached_serving_plans_no_shuffle(spark, data_dir, scratch):
+    src = jobs.Inputs(spark, data_dir)
+    wh = Warehouse(spark, scratch)
+    refresh.rebuild_all(wh, src.bucket_listings, src.trip_records, src.roles)
+    answers = Answers(wh)
+    for name in ("surge_hotspots", "shared_match_rate", "driver_pay_share", "rush_hour_shift",
+                 "worst_wait_zones"):
+        plan = plan_of(getattr(answers, name)())
+        assert "Exchange" not in plan, name
+        assert "InMemoryTableScan" in plan, name
