@@ -117,3 +117,23 @@ def test_streaming_refresh_resumes_and_matches_rebuild(spark, scratch):
     for cube in ("surge_cube", "pay_cube", "shared_cube", "rush_cube", "daily_wait_histogram"):
         assert same_rows([tuple(r) for r in wh.cube(cube).collect()],
                          [tuple(r) for r in full.cube(cube).collect()])[0], cube
+
+
+def test_long_running_refresh_picks_up_a_new_snapshot(spark, scratch):
+    sep = rows_for("2024-09", '"s"', dt.datetime(2024, 10, 1), 5.0)
+    records = trips_df(spark, sep)
+    roles = ZoneRoles(scan_zones(zones_df(spark)))
+    inbox = f"{scratch}/listings"
+    write_listing(spark, inbox, 1, [("x_2024-08.parquet", '"x"')])
+    wh = Warehouse(spark, f"{scratch}/wh")
+    query = listing_streams.start_streaming_refresh(listing_stream(spark, inbox), wh, records,
+                                                    roles, f"{scratch}/ckpt", every="1 second")
+    try:
+        query.processAllAvailable()
+        write_listing(spark, inbox, 2, [(FILE.format("2024-09"), '"s"')])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {r.filename for r in wh.ledger().collect()} == {"x_2024-08.parquet",
+                                                          FILE.format("2024-09")}
+    assert wh.cube("pay_cube").count() == 1

@@ -11,7 +11,7 @@ from tripcube.operators.joins import ZoneRoles
 from tripcube.plans.refresh import apply_pending
 from tripcube.sources.listings import distinct_listing, is_drop
 from tripcube.sources.warehouse import Warehouse
-from tripcube.streaming.sources import run_to_end
+from tripcube.streaming.sources import run_to_end, start_every
 
 EVENTS = schemas.struct_of(
     ("snapshot_id", schemas.L), ("listed_at", schemas.TS), ("object_key", schemas.S),
@@ -144,3 +144,11 @@ def run_streaming_refresh(listings: DataFrame, warehouse: Warehouse, records: Da
     sink = StreamingRefresh(warehouse, records, roles)
     run_to_end(listings.writeStream.foreachBatch(sink), checkpoint)
     return warehouse.ledger()
+
+
+def start_streaming_refresh(listings: DataFrame, warehouse: Warehouse, records: DataFrame,
+                            roles: ZoneRoles, checkpoint: str, every: str = "30 seconds"):
+    """Keep the warehouse current for as long as the query runs, checking
+    for new listing snapshots every ``every``."""
+    return start_every(listings.writeStream.foreachBatch(
+        StreamingRefresh(warehouse, records, roles)), checkpoint, every)

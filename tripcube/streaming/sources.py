@@ -34,3 +34,9 @@ def run_to_end(writer, checkpoint: str):
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def start_every(writer, checkpoint: str, every: str = "30 seconds"):
+    """Start a long-running query that checks for new files on a fixed
+    interval; returns the running StreamingQuery."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
