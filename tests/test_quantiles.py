@@ -1,4 +1,4 @@
-"""Exact percentiles against a brute-force reference, the order-preserving
+"""Exact percentiles against a brute-force computation, the order-preserving
 bucket, and the rank bound of the mergeable sketches."""
 
 import math

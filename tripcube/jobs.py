@@ -37,7 +37,7 @@ from tripcube.streaming.sources import listing_stream, trip_stream
 
 
 def trip_month(filename: str) -> str | None:
-    """The YYYY-MM in a drop name, computed on the driver for a short list."""
+    """The YYYY-MM in a drop name, computed in Python for a short list."""
     m = re.search(MONTH_PATTERN, filename)
     return m.group(0) if m else None
 
