@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripcube.functions.quantiles import (
+    LEVEL_BITS,
     exact_percentiles,
     kll_merge,
     kll_quantile,
@@ -71,9 +72,16 @@ def test_order_bucket_never_inverts_order(spark):
         rng.lognormal(0, 5, 3000), -rng.lognormal(0, 5, 3000), [0.0, -0.0, 1e-300, -1e-300,
                                                                  1e300, 2.0, 4.0, 8.0]])
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    rows = df.select("v", order_bucket(F.col("v")).alias("b")).orderBy("v").collect()
-    buckets = [r.b for r in rows]
-    assert buckets == sorted(buckets)
+    cols = [order_bucket(F.col("v"), bits).alias(f"b{bits}") for bits in LEVEL_BITS]
+    rows = df.select("v", *cols).orderBy("v").collect()
+    for bits in LEVEL_BITS:
+        buckets = [r[f"b{bits}"] for r in rows]
+        assert buckets == sorted(buckets)
+    # Finer buckets nest inside coarser ones: equal fine buckets share the coarse one.
+    for coarse, fine in zip(LEVEL_BITS, LEVEL_BITS[1:]):
+        seen = {}
+        for r in rows:
+            assert seen.setdefault(r[f"b{fine}"], r[f"b{coarse}"]) == r[f"b{coarse}"]
 
 
 def test_kll_rank_bound_and_merge(spark):

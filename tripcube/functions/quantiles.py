@@ -7,20 +7,23 @@ values around one rank of each group.  Spark's ``percentile`` aggregate
 merges every distinct value of a group into one buffer in one task, which a
 hot group (an airport zone can hold a tenth of all trips) cannot afford.
 
-:func:`exact_percentiles` instead works in two narrowing passes:
-
-1. Every value gets an order-preserving *log bucket* (about 0.1 % wide, at
-   most a few hundred thousand per group over the whole double range).
-   A histogram of (group, bucket, value) is built with partial aggregation
-   and shuffled on all three columns, so a hot group spreads over the
-   cluster.  Cumulative bucket counts per group (bounded by the number of
-   buckets, not the data) locate the bucket holding each wanted rank.
-2. Only the targeted buckets are re-read; their distinct values are ranked
-   within (group, bucket) and the values at the wanted ranks are picked and
-   interpolated.
-
-Every shuffle is keyed so that no single task sees more than one bucket of
-one group, and every intermediate table is bounded by groups x buckets.
+:func:`exact_percentiles` first measures group sizes.  Groups proven small
+(at most ``SMALL_GROUP_MAX`` values) are merged by Spark's ``percentile``,
+whose buffer is then bounded.  Larger groups go through a radix-style
+select over order-preserving log buckets:
+
+1. Distinct values are counted per (group, value), shuffled on both, so a
+   hot group spreads over the cluster.
+2. At each of a few nested bucket scales, sub-buckets of the buckets still
+   in play are counted and cumulated per (group, parent bucket) - at most
+   2**10 of them - which locates the bucket holding each wanted rank; only
+   values in those buckets go on to the next scale.
+3. At the finest scale a bucket spans a relative width of 2**-42, so it
+   holds at most a few thousand distinct doubles; those are ranked directly.
+
+Every window therefore sees a bounded number of rows whatever the data
+size or skew, and every intermediate table is bounded by groups times
+buckets.
 """
 
 from __future__ import annotations
@@ -30,19 +33,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets per factor e of the value: bucket width is e**(1/1024) - 1, ~0.1 %.
-LOG_BUCKETS_PER_E = 1024
+# Bucket scales of the successive narrowing passes, as powers of two per
+# factor e of the value.  A bucket at one scale splits into at most 2**10
+# (last step 2**8) buckets at the next, and a bucket at the finest scale
+# (relative width 2**-42) holds at most a few thousand distinct doubles.
+LEVEL_BITS = (4, 14, 24, 34, 42)
 # Offset that keeps positive, zero and negative buckets apart and ordered:
-# |ln(v)| * 1024 < 765000 for every finite double.
-_SIGN_OFFSET = 1 << 21
+# |ln(v)| * 2**42 < 2**52 for every finite double.
+_SIGN_OFFSET = 1 << 52
 
 
-def order_bucket(v: Column) -> Column:
-    """Order-preserving integer bucket of a double: v1 <= v2 implies
-    bucket(v1) <= bucket(v2).  ``Math.log`` is semi-monotonic and scaling by a
-    power of two is exact, so floor(ln(v) * 1024) never inverts an order."""
+def order_bucket(v: Column, bits: int = 10) -> Column:
+    """Order-preserving integer bucket of a double at scale 2**bits per
+    factor e: v1 <= v2 implies bucket(v1) <= bucket(v2).  ``Math.log`` is
+    semi-monotonic and scaling by a power of two is exact, so
+    floor(ln(v) * 2**bits) never inverts an order, and the buckets of a finer
+    scale nest exactly inside those of a coarser one."""
     inf = float("inf")
-    k = float(LOG_BUCKETS_PER_E)
+    k = float(2 ** bits)
     return (
         F.when(F.isnan(v), F.lit(3 * _SIGN_OFFSET))
         .when(v == F.lit(inf), F.lit(2 * _SIGN_OFFSET + 1))
@@ -136,29 +144,13 @@ def _finish(values: DataFrame, keys, probs, names, count_name) -> DataFrame:
 
 
 def _bucketed(base: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """Order statistics around each wanted rank via log buckets (see the
-    module docstring); returns _g, _total and _q{i}_{0,1} columns."""
-    base = base.withColumn("_b", order_bucket(F.col("_v")))
-
-    # Pass 0: exact histogram of distinct values.  Shuffled on (group,
-    # bucket, value): a hot group spreads over every reducer.
-    hist = base.groupBy("_g", "_b", "_v").agg(F.sum("_w").alias("_c"))
-
-    # Pass 1: bucket counts, cumulated per group (bounded by the buckets).
-    # One ordered window gives both the running and the group total.
-    buckets = hist.groupBy("_g", "_b").agg(F.sum("_c").alias("_c"))
-    by_bucket = Window.partitionBy("_g").orderBy("_b")
-    running = by_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    whole = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    buckets = buckets.select(
-        "_g",
-        "_b",
-        (F.sum("_c").over(running) - F.col("_c")).alias("_start"),
-        F.sum("_c").over(running).alias("_end"),
-        F.sum("_c").over(whole).alias("_total"),
-    )
-
-    # Wanted 0-based ranks: floor and ceil of q * (n - 1) for every q.
+    """Order statistics around each wanted rank by successive narrowing
+    (see the module docstring); returns _g, _total and _q{i}_{0,1}."""
+    # Distinct values with their counts, shuffled on (group, value): a hot
+    # group spreads over every reducer.
+    rows = base.groupBy("_g", "_v").agg(F.sum("_w").alias("_c")).withColumn(
+        "_p", F.lit(0).cast("long"))
+    totals = rows.groupBy("_g").agg(F.sum("_c").alias("_total"))
     wanted = []
     for i, q in enumerate(probs):
         pos = F.lit(float(q)) * (F.col("_total") - 1).cast("double")
@@ -166,46 +158,45 @@ def _bucketed(base: DataFrame, probs: Sequence[float]) -> DataFrame:
                                F.floor(pos).alias("r")))
         wanted.append(F.struct(F.lit(i).alias("i"), F.lit(1).alias("side"),
                                F.ceil(pos).alias("r")))
-    targets = (
-        buckets.select("_g", "_b", "_start", "_end", "_total",
-                       F.explode(F.array(*wanted)).alias("t"))
-        .where((F.col("t.r") >= F.col("_start")) & (F.col("t.r") < F.col("_end")))
-        .select(
-            "_g",
-            "_b",
-            "_total",
-            F.col("t.i").alias("_i"),
-            F.col("t.side").alias("_side"),
-            (F.col("t.r") - F.col("_start")).alias("_local"),
-        )
-    )
-
-    # Pass 2: rank the distinct values of the targeted buckets only.  The
-    # semi-join leaves them partitioned by (group, bucket), which the window
-    # and the final join reuse without another shuffle.
-    in_bucket = hist.join(targets, ["_g", "_b"], "left_semi")
-    by_value = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    ranked = in_bucket.select(
-        "_g",
-        "_b",
-        "_v",
+    targets = totals.select("_g", "_total", F.explode(F.array(*wanted)).alias("t")).select(
+        "_g", "_total", F.col("t.i").alias("_i"), F.col("t.side").alias("_side"),
+        F.col("t.r").alias("_r"), F.lit(0).cast("long").alias("_p"))
+
+    for bits in LEVEL_BITS:
+        # Count each sub-bucket of the targeted buckets (at most 2**10 per
+        # parent bucket, ~24k per group at the first scale) and find the one
+        # holding each wanted rank.
+        rows = rows.withColumn("_b", order_bucket(F.col("_v"), bits))
+        counts = rows.groupBy("_g", "_p", "_b").agg(F.sum("_c").alias("_n"))
+        running = Window.partitionBy("_g", "_p").orderBy("_b").rowsBetween(
+            Window.unboundedPreceding, 0)
+        spans = counts.select("_g", "_p", "_b",
+                              (F.sum("_n").over(running) - F.col("_n")).alias("_start"),
+                              F.sum("_n").over(running).alias("_end"))
+        targets = targets.join(spans, ["_g", "_p"]).where(
+            (F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end"))).select(
+            "_g", "_total", "_i", "_side", (F.col("_r") - F.col("_start")).alias("_r"),
+            F.col("_b").alias("_p"))
+        rows = rows.select("_g", F.col("_b").alias("_p"), "_v", "_c").join(
+            targets.select("_g", "_p"), ["_g", "_p"], "left_semi")
+
+    # Rank the few distinct values left in each finest targeted bucket.
+    by_value = Window.partitionBy("_g", "_p").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, 0)
+    ranked = rows.select(
+        "_g", "_p", "_v",
         (F.sum("_c").over(by_value) - F.col("_c")).alias("_vstart"),
         F.sum("_c").over(by_value).alias("_vend"),
     )
-    picked = targets.join(ranked, ["_g", "_b"]).where(
-        (F.col("_local") >= F.col("_vstart")) & (F.col("_local") < F.col("_vend"))
-    )
+    picked = targets.join(ranked, ["_g", "_p"]).where(
+        (F.col("_r") >= F.col("_vstart")) & (F.col("_r") < F.col("_vend")))
 
     aggs = [F.max("_total").alias("_total")]
     for i in range(len(probs)):
         for side in (0, 1):
             aggs.append(
-                F.max(
-                    F.when((F.col("_i") == i) & (F.col("_side") == side), F.col("_v"))
-                ).alias(f"_q{i}_{side}")
-            )
+                F.max(F.when((F.col("_i") == i) & (F.col("_side") == side), F.col("_v")))
+                .alias(f"_q{i}_{side}"))
     return picked.groupBy("_g").agg(*aggs)
 
 
