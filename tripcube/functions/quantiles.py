@@ -33,6 +33,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripcube.session import checkpoint_root
+
 # Bucket scales of the successive narrowing passes, as powers of two per
 # factor e of the value.  A bucket at one scale splits into at most 2**10
 # (last step 2**8) buckets at the next, and a bucket at the finest scale
@@ -146,10 +148,14 @@ def _finish(values: DataFrame, keys, probs, names, count_name) -> DataFrame:
 def _bucketed(base: DataFrame, probs: Sequence[float]) -> DataFrame:
     """Order statistics around each wanted rank by successive narrowing
     (see the module docstring); returns _g, _total and _q{i}_{0,1}."""
+    # Each narrowing pass reads the previous pass twice (its counts and its
+    # rows), so every pass is checkpointed to the shared checkpoint folder:
+    # plans stay shallow and a lost executor does not recompute the chain.
+    checkpoint_root(base.sparkSession)
     # Distinct values with their counts, shuffled on (group, value): a hot
     # group spreads over every reducer.
     rows = base.groupBy("_g", "_v").agg(F.sum("_w").alias("_c")).withColumn(
-        "_p", F.lit(0).cast("long"))
+        "_p", F.lit(0).cast("long")).checkpoint()
     totals = rows.groupBy("_g").agg(F.sum("_c").alias("_total"))
     wanted = []
     for i, q in enumerate(probs):
@@ -176,9 +182,9 @@ def _bucketed(base: DataFrame, probs: Sequence[float]) -> DataFrame:
         targets = targets.join(spans, ["_g", "_p"]).where(
             (F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end"))).select(
             "_g", "_total", "_i", "_side", (F.col("_r") - F.col("_start")).alias("_r"),
-            F.col("_b").alias("_p"))
+            F.col("_b").alias("_p")).checkpoint()
         rows = rows.select("_g", F.col("_b").alias("_p"), "_v", "_c").join(
-            targets.select("_g", "_p"), ["_g", "_p"], "left_semi")
+            targets.select("_g", "_p"), ["_g", "_p"], "left_semi").checkpoint()
 
     # Rank the few distinct values left in each finest targeted bucket.
     by_value = Window.partitionBy("_g", "_p").orderBy("_v").rowsBetween(
