@@ -6,6 +6,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tripcube.functions.quantiles import (
@@ -96,3 +98,23 @@ def test_kll_rank_bound_and_merge(spark):
     lo = values[max(1, math.floor(0.49 * n)) - 1]
     hi = values[min(n, math.ceil(0.51 * n)) - 1]
     assert lo <= q <= hi
+
+
+VALUES = st.one_of(st.none(), st.sampled_from([0.0, -1.5, 2.25, 1e-9, 7.0]),
+                   st.floats(min_value=-1e6, max_value=1e6, allow_nan=False))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), VALUES), min_size=1, max_size=60),
+       st.sampled_from([0, 1_000]))
+def test_random_groups_match_brute_force(spark, rows, small_group_max):
+    df = spark.createDataFrame(rows, "k string, v double")
+    out = {r.k: r for r in exact_percentiles(df, ["k"], "v", [0.25, 0.5, 0.9],
+                                             ["a", "b", "c"],
+                                             small_group_max=small_group_max).collect()}
+    keys = {k for k, v in rows if v is not None}
+    assert set(out) == keys
+    for key in keys:
+        values = [v for k, v in rows if k == key and v is not None]
+        for q, name in ((0.25, "a"), (0.5, "b"), (0.9, "c")):
+            assert out[key][name] == pytest.approx(brute(values, q), rel=1e-9, abs=1e-9)
