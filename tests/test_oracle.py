@@ -45,3 +45,19 @@ def test_hot_groups_take_the_bucketed_path(spark, test_data_root, monkeypatch, n
     _, expected = duckdb_rows(data_dir, STATEMENTS[name])
     ok, why = same_rows(got, expected)
     assert ok, why
+
+
+@pytest.mark.parametrize("name", ["surge_hotspots", "daily_wait_histogram", "resolve_windows",
+                                  "streaming_pay_cube", "rush_hour_shift_exact"])
+def test_answers_do_not_depend_on_the_session_time_zone(spark, test_data_root, name):
+    """Timestamps are zone-less: a session in another zone gives the same rows."""
+    data_dir = os.path.join(test_data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [tuple(r) for r in getattr(jobs, name)(spark, data_dir).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    _, expected = duckdb_rows(data_dir, STATEMENTS[name])
+    ok, why = same_rows(got, expected)
+    assert ok, why

@@ -10,13 +10,14 @@ push into the scan; only if it were ever very large does it become a join.
 
 from __future__ import annotations
 
+import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcube import schemas
-from tripcube.functions.expressions import month_from_filename
+from tripcube.functions.expressions import month_from_filename, ntz_literal
 from tripcube.sources.listings import version_tag
 
 # Up to this many versions are inlined as a pushed-down scan filter.
@@ -51,13 +52,22 @@ def restrict_to_versions(trips: DataFrame, versions: DataFrame, cols: list[str])
     clauses: list[Column] = []
     for row in rows:
         parts = [
-            F.col(c).isNull() if row[c] is None else (F.col(c) == F.lit(row[c]))
+            F.col(c).isNull() if row[c] is None else (F.col(c) == _literal(row[c]))
             for c in cols
         ]
         clauses.append(reduce(lambda a, b: a & b, parts))
     return trips.where(reduce(lambda a, b: a | b, clauses))
 
 
+def _literal(value) -> Column:
+    """A literal equal to a collected value.  Timestamps here are zone-less,
+    so they are rebuilt from their wall-clock text rather than through any
+    session or system time zone."""
+    if isinstance(value, datetime.datetime):
+        return ntz_literal(value)
+    return F.lit(value)
+
+
 def current_versions(trips: DataFrame) -> DataFrame:
     """Rows of each file's current version, repeated rows kept."""
     return restrict_to_versions(trips, latest_versions(trips), ["source_file", "published_at"])
