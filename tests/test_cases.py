@@ -197,3 +197,14 @@ def test_rush_shift_exact_uses_true_median_per_half(spark):
     out = windows.rush_hour_shift_exact(tagged(spark, rows), roles(spark)).collect()
     assert [(r.med_1, r.med_2, r.size_1, r.size_2) for r in out] == [(250.0, 1000.0, 4, 1)]
     assert out[0].pct_change == 300.0
+
+
+def test_completed_months_boundaries():
+    months = ["2024-09", "2024-10", "2024-11", "2024-12", "bad-99"]
+    assert windows.completed_months(months, dt.datetime(2024, 12, 1)) == [
+        "2024-11", "2024-10", "2024-09"]
+    assert windows.completed_months(months, dt.datetime(2024, 11, 30, 23, 59)) == [
+        "2024-10", "2024-09"]
+    assert windows.completed_months(months, dt.datetime(2025, 1, 1)) == [
+        "2024-12", "2024-11", "2024-10", "2024-09"]
+    assert windows.completed_months(months, dt.datetime(2024, 9, 30)) == []

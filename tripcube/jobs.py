@@ -396,8 +396,11 @@ def surge_hotspots_as_of(spark: SparkSession, data_dir: str, as_of=windows.DEFAU
                          min_trips: int = 200, k: int = 100) -> DataFrame:
     """Surge hotspots of the latest complete month with a minimum count."""
     src = Inputs(spark, data_dir)
-    return windows.surge_hotspots_as_of(src.trip_records, src.current_trips(), src.roles,
-                                        as_of, min_trips, k)
+    ended = windows.completed_months(src.file_months(), as_of)
+    # Only the completed month's drops are read (selected by file name).
+    trips = src.current_trips().where(
+        F.col("filename").isin(*src.files_of_month(ended[0] if ended else None)))
+    return windows.surge_hotspots_as_of(src.trip_records, trips, src.roles, as_of, min_trips, k)
 
 
 def wait_percentiles_as_of(spark: SparkSession, data_dir: str, as_of=windows.DEFAULT_AS_OF,

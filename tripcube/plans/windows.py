@@ -9,6 +9,7 @@ midpoint of a configured window.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,23 @@ def trailing_days(as_of, days: int) -> tuple[dt.date, dt.date]:
     return d - dt.timedelta(days=days), d
 
 
+def completed_months(months: list[str], as_of) -> list[str]:
+    """Months (YYYY-MM, any order) whose last day has ended at or before
+    as_of, newest first."""
+    ts = _as_of(as_of)
+    done = []
+    for m in months:
+        if not re.fullmatch(r"\d{4}-\d{2}", m or ""):
+            continue
+        year, month = int(m[:4]), int(m[5:7])
+        if not 1 <= month <= 12:
+            continue
+        end = dt.datetime(year + month // 12, month % 12 + 1, 1)
+        if end <= ts:
+            done.append(m)
+    return sorted(done, reverse=True)
+
+
 def completed_month(trips: DataFrame, as_of) -> F.Column:
     """Greatest file month whose last day has ended at or before as_of (a
     scalar column; NULL if none)."""
