@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -8,10 +7,7 @@ from tripcube.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=4, app_name="tripcube-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tripcube-test-"))
-    yield session
+    yield local_session(cores=4, shuffle_partitions=4, app_name="tripcube-tests")
 
 
 @pytest.fixture(scope="session")

@@ -3,8 +3,8 @@ folder where jobs keep durable state (cubes, ledgers, stream checkpoints).
 
 On a cluster the shared folder is whatever ``spark.checkpoint.dir`` names;
 a job never invents a machine-local folder there.  Only when the setting is
-absent (a laptop, a test) does :func:`shared_dir` create one and record it in
-the session so later calls agree.
+absent (a laptop, a test) does :func:`checkpoint_root` create one and set it
+on the context so later calls agree.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -41,19 +41,21 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.  A local session without one
-    gets a private folder; a cluster session must name a shared one."""
+    """The session's shared checkpoint folder: what ``spark.checkpoint.dir``
+    names, else the context's own checkpoint folder.  A local session with
+    neither gets a private folder, set once on the context so that later
+    calls agree; a cluster session must name a shared one."""
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    if root:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
+        return root
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="tripcube-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
-    return root
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripcube-"))
+    return context.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:
@@ -67,3 +69,11 @@ def _join(root: str, rel: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + rel
     return os.path.join(root, rel)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back: later steps read
+    finished files, whatever happens to the executors that made them."""
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
