@@ -11,8 +11,8 @@ key is compared by short sketches inside the join, and what passes is verified
 on the full sets.
 
 Equal sets are joined into one class before anything else.  Near copies meet
-the first document of their key, which finds large groups with one comparison
-a document; after that only documents of different components are compared.
+the most copied document of their key, which finds large groups with one
+comparison a document; after that only documents of different components are compared.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ ORDERS_PER_FILTER = 4
 MISS = 1e-9
 #: Two bits of the first shingle under each of 128 orders make a sketch.
 SKETCH_WORDS = 4
+PART_ROWS = 100
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -155,13 +156,17 @@ def _alike(rule: Rule, a: str, b: str) -> Column:
     return (differ <= places - least) & (100 * F.least(n, m) >= rule.percent * F.greatest(n, m))
 
 
+def _similar(rule: Rule, a: Column, b: Column) -> Column:
+    both = F.size(F.array_intersect(a, b))
+    return 100 * both >= rule.percent * (F.size(a) + F.size(b) - both)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(left, "a").join(right, "b")
-            .where(100 * both >= rule.percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
+            .where(_similar(rule, F.col("of_a"), F.col("of_b"))).select("a", "b"))
 
 
 def similar_classes(docs: DataFrame, rule: Rule = Rule(), id_column: str = "doc_id",
@@ -192,9 +197,11 @@ def similar_classes(docs: DataFrame, rule: Rule = Rule(), id_column: str = "doc_
     equal = ["n", "set_a", "set_b"]
     nodes = stored(drawn.where((F.col("n") > 0) & F.col("id").isNotNull()).groupBy(*equal).agg(
         F.min(F.struct("id", "keys", "sketch")).alias("least"), F.count(F.lit(1)).alias("copies"))
-        .select(F.col("least.id").alias("node"), *equal, "least.keys", "least.sketch"), "similar-nodes")
-    entries = nodes.select(F.explode("keys").alias("key"), F.struct("node", "n", "sketch").alias("doc"))
-    # Keys that two nodes share, with the smallest node of each.
+        .select(F.col("least.id").alias("node"), *equal, "copies", "least.keys", "least.sketch"), "similar-nodes")
+    entries = nodes.select(F.explode("keys").alias("key"), F.struct(
+        (-F.col("copies")).alias("order"), "node", "n", "sketch").alias("doc"))
+    # Keys that two nodes share, each with the text that most rows have: near
+    # copies are more like what they were made from than like each other.
     shared = stored(entries.groupBy("key").agg(F.min("doc").alias("head"), F.count(F.lit(1)).alias("members"))
                     .where("members > 1").drop("members"), "similar-keys")
     met = stored(entries.join(shared, "key"), "similar-met")
@@ -206,20 +213,30 @@ def similar_classes(docs: DataFrame, rule: Rule = Rule(), id_column: str = "doc_
                .where((F.col("x.node") != F.col("y.node")) & _alike(rule, "x", "y")).select(*pair).distinct())
     links = stored(_verified(starred, sets, rule), "similar-links")
     group = components(links, "similar-groups")
-    # What is left: pairs of different groups that share a key.  Each has a
-    # document outside its key's largest group.
-    grouped = stored(met.withColumn("node", F.col("doc.node")).join(group, "node", "left")
-                     .select("key", "doc", F.coalesce("component", "node").alias("group")), "similar-grouped")
-    main = (grouped.groupBy("key", "group").agg(F.count(F.lit(1)).alias("members"))
-            .groupBy("key").agg(F.max(F.struct("members", "group")).alias("main"), F.count(F.lit(1)).alias("groups"))
-            .where("groups > 1").select("key", "main.group"))
-    outside = grouped.join(main.withColumnRenamed("group", "main"), "key").where("group != main")
-    x = outside.select("key", F.col("doc").alias("x"), F.col("group").alias("x_group"), "main")
-    y = grouped.select("key", F.col("doc").alias("y"), F.col("group").alias("y_group"))
-    once = (F.col("y_group") == F.col("main")) | (F.col("x.node") < F.col("y.node"))
-    rest = (x.join(y, (x["key"] == y["key"]) & (F.col("x_group") != F.col("y_group")) & once & _alike(rule, "x", "y"))
-            .select(*pair).distinct())
-    more = stored(_verified(rest, sets, rule), "similar-rest")
+    # What is left: pairs of different groups that met the same head.  Each has
+    # a document outside that head's largest group.
+    grouped = stored(met.select(F.col("head.node").alias("head"), "doc").distinct()
+                     .withColumn("node", F.col("doc.node")).join(group, "node", "left")
+                     .select("head", "node", "doc", F.coalesce("component", "node").alias("group")), "similar-grouped")
+    main = (grouped.groupBy("head", "group").agg(F.count(F.lit(1)).alias("members"))
+            .groupBy("head").agg(F.max(F.struct("members", "group")).alias("main"), F.count(F.lit(1)).alias("groups"))
+            .where("groups > 1").select("head", F.col("main.group").alias("main")))
+    outside = grouped.join(main, "head").where("group != main")
+    near = (F.col("x.head") == F.col("y.head")) & (F.col("x.group") != F.col("y.group")) & _alike(rule, "x.doc", "y.doc")
+    # Full sets go only to documents whose sketch is near that of another, and
+    # the join itself compares them, so that nothing but links comes out.
+    outer = stored(outside.alias("x").join(grouped.alias("y"), near, "left_semi"), "similar-outer")
+    inner = stored(grouped.alias("x").join(outer.alias("y"), near, "left_semi"), "similar-inner")
+    # A head's documents outside are dealt to parts of about PART_ROWS, each of
+    # which meets all the others.
+    parts = stored(outer.groupBy("head").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts")), "similar-parts")
+    x = (outer.join(parts, "head").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+         .join(sets, "node").alias("x"))
+    y = (inner.join(parts, "head").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+         .join(sets, "node").alias("y"))
+    once = (F.col("y.group") == F.col("x.main")) | (F.col("x.node") < F.col("y.node"))
+    more = stored(x.join(y, near & (F.col("x.part") == F.col("y.part")) & once & _similar(rule, F.col("x.shingles"), F.col("y.shingles")))
+                  .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "similar-rest")
     # Rows with the same set, or the same id, belong together as well.
     same = (drawn.where(F.col("n") > 0).join(nodes.select("node", *equal), equal)
             .select(F.col("node").alias("a"), F.col("id").alias("b")).where("a != b"))
