@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcube.llm import mixing, packing, quality, secrets, similar
+from tripcube.llm import language, licenses, mixing, neighbours, packing, quality, secrets, similar, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,38 @@ def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, tokenised and packed into sequences of 4,096 tokens."""
     return packing.pack(table(spark, data_dir, "documents"), vocabulary_file())
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; the model has not seen the
+    held-out quarter of them."""
+    docs = table(spark, data_dir, "documents")
+    model = language.train(docs)
+    return (docs.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"),
+                        language.language(model, F.col("text")).alias("found"))
+            .select("doc_id", "held_out", "found.*"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document: counts, labels and how near the
+    best one is to its wording."""
+    found = (table(spark, data_dir, "documents")
+             .select("doc_id", licenses.license_notices(F.col("text")).alias("found")).select("doc_id", "found.*"))
+    base = F.filter("places", lambda p: p["base"])
+    starts = F.transform(base, lambda p: p["first_word"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    return found.select("doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(base).alias("base_labels"), labels(F.col("places")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("places", lambda p: p["likeness"])), F.lit(0.0)).alias("score"),
+                        "places")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, then read the archives and say how each was kept."""
+    return warc.archived_pages(table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest rows to every 20th id among all embeddings."""
+    return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
