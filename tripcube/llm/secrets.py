@@ -38,7 +38,8 @@ NAMES_LIKE = (b"pwd", b"pass", b"auth", b"bearer", b"credential", b"private_key"
 ALPHABETS = (b"0123456789abcdef", b"0123456789ABCDEF", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
              b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
 
-TOKEN = re.compile(rb"(?=[A-Za-z+/_.=~-]*[0-9])(?=[0-9+/_.=~-]*[A-Za-z])[A-Za-z0-9+/_.=~-]{8,}")
+# Tried only where a token begins, so that long strings take linear time.
+TOKEN = re.compile(rb"(?<![A-Za-z0-9+/_.=~-])(?=[A-Za-z+/_.=~-]*[0-9])(?=[0-9+/_.=~-]*[A-Za-z])[A-Za-z0-9+/_.=~-]{8,}")
 WORD = re.compile(rb"[A-Za-z\x80-\xff]+")
 OUTSIDE, BEGIN, INSIDE = range(3)
 FEATURES = 1 << 12
