@@ -4,6 +4,8 @@ only, an emptied month is cleared, and a bad drop stays pending."""
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tripcube.compare import same_rows
@@ -124,6 +126,49 @@ def test_bad_drop_stays_pending(spark, scratch):
     assert [(r.filename, r.reason) for r in pending] == [(bad[0], "new")]
 
 
+def test_two_drops_of_one_month_survive_a_retry(spark, scratch, monkeypatch):
+    second = "fhvhv_tripdata_2024-09_more.parquet"
+    rows = month_rows("2024-09", '"a"') + [
+        r | {"source_file": second} for r in month_rows("2024-09", '"b"', n=5)]
+    records, roles = setup(spark, rows)
+    wh = Warehouse(spark, scratch)
+    drops = [(FILE.format("2024-09"), '"a"'), (second, '"b"')]
+    original, calls = refresh.rebuild_months, []
+
+    def first_fails(*args):
+        calls.append(args)
+        if len(calls) == 1:
+            raise RuntimeError("storage is away for a moment (made up for the test)")
+        return original(*args)
+
+    monkeypatch.setattr(refresh, "rebuild_months", first_fails)
+    pending = spark.createDataFrame(drops, "filename string, etag string")
+    assert refresh.apply_pending(wh, records, roles, pending) == drops
+    assert {r.filename for r in wh.cube("pay_cube").collect()} == {name for name, _ in drops}
+
+
+def test_failures_are_raised_and_leave_the_lookup_unrecorded(spark, scratch, monkeypatch):
+    records, roles = setup(spark, month_rows("2024-09", '"a"') + month_rows("2024-10", '"b"'))
+    wh = Warehouse(spark, scratch)
+    lookup = spark.createDataFrame([("taxi_zone_lookup.csv", '"z"')], "filename string, etag string")
+    pending = spark.createDataFrame([(FILE.format(m), e) for m, e in (("2024-09", '"a"'), ("2024-10", '"b"'))],
+                                    "filename string, etag string")
+    original, broken = refresh.rebuild_months, {"2024-09", "2024-10"}
+
+    def failing(warehouse, recs, rls, versions, months):
+        if broken & set(months):
+            raise RuntimeError("unreadable drop (made up for the test)")
+        return original(warehouse, recs, rls, versions, months)
+
+    monkeypatch.setattr(refresh, "rebuild_months", failing)
+    with pytest.raises(refresh.RefreshError):
+        refresh.apply_pending(wh, records, roles, pending)
+    broken.remove("2024-09")
+    with pytest.raises(refresh.RefreshError):
+        refresh.apply_pending(wh, records, roles, pending, lookup, all_or_error=True)
+    assert [r.filename for r in wh.ledger().collect()] == [FILE.format("2024-09")]
+
+
 def test_upsert_keeps_unlisted_and_is_idempotent(spark):
     from tripcube import schemas
     ledger = spark.createDataFrame(

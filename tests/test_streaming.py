@@ -4,7 +4,7 @@ they arrive last, and listing streams resume after the last snapshot."""
 
 import datetime as dt
 
-from tripcube import schemas
+from tripcube import jobs, schemas
 from tripcube.compare import same_rows
 from tripcube.operators import cubes
 from tripcube.operators.joins import ZoneRoles
@@ -16,7 +16,7 @@ from tripcube.streaming import listings as listing_streams
 from tripcube.streaming import trips as trip_streams
 from tripcube.streaming.sources import listing_stream, trip_stream
 
-from .builders import FILE, trip, trips_df, zones_df
+from .builders import FILE, trip, trips_df, write_tables, zones_df
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -137,3 +137,17 @@ def test_long_running_refresh_picks_up_a_new_snapshot(spark, scratch):
     assert {r.filename for r in wh.ledger().collect()} == {"x_2024-08.parquet",
                                                           FILE.format("2024-09")}
     assert wh.cube("pay_cube").count() == 1
+
+
+def test_correction_without_shared_requests_removes_the_old_version(spark, scratch):
+    old = rows_for("2024-10", '"old"', dt.datetime(2024, 11, 1), 10.0)
+    new = [r | {"shared_request_flag": "N", "request_datetime": None}
+           for r in rows_for("2024-10", '"new"', dt.datetime(2025, 1, 2), 30.0)]
+    sep = rows_for("2024-09", '"s"', dt.datetime(2024, 10, 1), 5.0)
+    # Tables written by Spark are folders of part files.
+    folder = write_tables(spark, scratch, old + new + sep)
+    for streamed, batch in ((jobs.streaming_shared_cube, jobs.shared_cube),
+                            (jobs.streaming_pay_cube, jobs.pay_cube),
+                            (jobs.streaming_daily_wait_histogram, jobs.daily_wait_histogram)):
+        expected = [tuple(r) for r in batch(spark, folder).collect()]
+        assert expected and same_rows([tuple(r) for r in streamed(spark, folder).collect()], expected)[0]

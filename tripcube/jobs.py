@@ -328,7 +328,7 @@ def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     starting from the recorded ledger; returns the final ledger."""
     src = Inputs(spark, data_dir)
     wh = _restored_warehouse(src, "stream-refresh")
-    stream = listing_stream(spark, data_dir, "bucket_listings.parquet")
+    stream = listing_stream(spark, f"{data_dir}/bucket_listings.parquet")
     return listing_streams.run_streaming_refresh(
         stream, wh, src.trip_records, src.roles, f"{wh.root}/checkpoint")
 
@@ -353,7 +353,7 @@ def listing_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects added, republished or removed between consecutive listings,
     from the listing stream."""
     out = shared_dir(spark, "listing-events")
-    stream = listing_stream(spark, data_dir, "bucket_listings.parquet")
+    stream = listing_stream(spark, f"{data_dir}/bucket_listings.parquet")
     return listing_streams.run_listing_change_events(stream, out)
 
 
@@ -476,7 +476,7 @@ def streaming_pay_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay cube maintained from the stream of trip rows."""
     out = shared_dir(spark, "stream-pay")
     return trip_streams.run_streaming_pay_cube(
-        trip_stream(spark, data_dir, "trip_records.parquet"), out)
+        trip_stream(spark, f"{data_dir}/trip_records.parquet"), out)
 
 
 def streaming_shared_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,7 +484,7 @@ def streaming_shared_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Inputs(spark, data_dir)
     out = shared_dir(spark, "stream-shared")
     return trip_streams.run_streaming_shared_cube(
-        trip_stream(spark, data_dir, "trip_records.parquet"), src.roles, out)
+        trip_stream(spark, f"{data_dir}/trip_records.parquet"), src.roles, out)
 
 
 def streaming_daily_wait_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,4 +492,4 @@ def streaming_daily_wait_histogram(spark: SparkSession, data_dir: str) -> DataFr
     src = Inputs(spark, data_dir)
     out = shared_dir(spark, "stream-wait")
     return trip_streams.run_streaming_daily_wait_histogram(
-        trip_stream(spark, data_dir, "trip_records.parquet"), src.roles, out)
+        trip_stream(spark, f"{data_dir}/trip_records.parquet"), src.roles, out)

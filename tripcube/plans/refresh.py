@@ -10,6 +10,7 @@ refreshing in any arrival order gives the same cubes.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -44,6 +45,13 @@ CUBE_BUILDERS: dict[str, Callable] = {
 }
 
 
+log = logging.getLogger(__name__)
+
+
+class RefreshError(RuntimeError):
+    """Drops could not be rebuilt and are still pending."""
+
+
 # ------------------------------------------------------------ detection
 def detect_changes(drops: DataFrame, ledger: DataFrame) -> DataFrame:
     """Listed drops that need work: 'new' when the ledger lacks the name,
@@ -198,43 +206,56 @@ def rebuild_wait_cache(warehouse: Warehouse, lookback_days: int = 30, hour: int
 
 
 def apply_pending(warehouse: Warehouse, records: DataFrame, roles: ZoneRoles,
-                  pending: DataFrame, extra_ledger_rows: DataFrame | None = None) -> list:
+                  pending: DataFrame, extra_ledger_rows: DataFrame | None = None,
+                  all_or_error: bool = False) -> list:
     """Process pending drops (filename, etag): rebuild their months in every
     cube, rebuild the wait cache, then record them in the ledger.
 
     Returns the drops recorded.  Nothing pending writes nothing.  If the
     batch fails, each drop is retried alone so one bad drop does not hold
-    back the others; a drop that still fails stays pending."""
+    back the others; a drop that still fails is logged and stays pending.
+    Raises RefreshError if no drop succeeds, or, with ``all_or_error``, if
+    any fails; what succeeded is recorded first.  ``extra_ledger_rows`` (the
+    zone lookup's version) are recorded only once every drop is rebuilt."""
     wanted = [(r.filename, r.etag) for r in pending.select("filename", "etag").collect()]
     if not wanted:
         return []
     spark = warehouse.spark
     ledger = warehouse.ledger()
 
-    def run(drops):
-        batch = spark.createDataFrame(drops, "filename string, etag string")
-        months = sorted({r[0] for r in batch.select(
+    def frame(drops):
+        return spark.createDataFrame(drops, "filename string, etag string")
+
+    def run(drops, before):
+        # Months hold the drops rebuilt so far, too.
+        known = upsert_ledger(ledger, frame(before)) if before else ledger
+        months = sorted({r[0] for r in frame(drops).select(
             month_from_filename("filename")).collect() if r[0] is not None})
-        rebuild_months(warehouse, records, roles, month_versions(ledger, batch), months)
+        rebuild_months(warehouse, records, roles, month_versions(known, frame(drops)), months)
 
+    failed = {}
     try:
-        run(wanted)
+        run(wanted, [])
         done = wanted
-    except Exception:
+    except Exception as batch_error:
+        log.warning("refresh of %d drops failed, retrying one by one: %s", len(wanted), batch_error)
         done = []
         for drop in wanted:
             try:
-                run([drop])
+                run([drop], done)
                 done.append(drop)
-            except Exception:
-                continue
-    if not done:
-        return []
-    rebuild_wait_cache(warehouse)
-    batch = spark.createDataFrame(done, "filename string, etag string")
-    if extra_ledger_rows is not None:
-        batch = batch.unionByName(extra_ledger_rows.select("filename", "etag"))
-    warehouse.append_ledger(upsert_ledger(ledger, batch))
+            except Exception as error:
+                log.error("drop %s (%s) failed and stays pending: %s", *drop, error)
+                failed[drop] = error
+    if done:
+        rebuild_wait_cache(warehouse)
+        batch = frame(done)
+        if extra_ledger_rows is not None and not failed:
+            batch = batch.unionByName(extra_ledger_rows.select("filename", "etag"))
+        warehouse.append_ledger(upsert_ledger(ledger, batch))
+    if failed and (all_or_error or not done):
+        names = ", ".join(name for name, _ in failed)
+        raise RefreshError(f"drops not refreshed: {names}") from next(iter(failed.values()))
     return done
 
 

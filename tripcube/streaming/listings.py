@@ -136,7 +136,8 @@ class StreamingRefresh:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         pending = pending_in_batch(batch, self.warehouse.ledger())
-        apply_pending(self.warehouse, self.records, self.roles, pending)
+        # An error keeps the batch uncommitted, so the next start retries it.
+        apply_pending(self.warehouse, self.records, self.roles, pending, all_or_error=True)
 
 
 def run_streaming_refresh(listings: DataFrame, warehouse: Warehouse, records: DataFrame,

@@ -65,18 +65,28 @@ def run_streaming_pay_cube(stream: DataFrame, out_dir: str) -> DataFrame:
         *schemas.PAY_CUBE.fieldNames())
 
 
+def _seen_versions(stream: DataFrame) -> DataFrame:
+    """A row that counts nothing for every row, whatever filters drop."""
+    return stream.select(*VERSION, F.lit(0).alias("n"))
+
+
 def _finish_shared(df: DataFrame) -> DataFrame:
-    return df.select(F.col("source_file").alias("filename"),
+    return df.where("shared_requests > 0").select(F.col("source_file").alias("filename"),
                      month_from_filename("source_file").alias("month"),
                      "pickup_zone", "dropoff_zone", "shared_requests", "shared_matches")
 
 
 def run_streaming_shared_cube(stream: DataFrame, roles: ZoneRoles, out_dir: str) -> DataFrame:
     """Shared requests and matches per drop and zone-name pair, maintained
-    as rows stream in (stream-static join with the broadcast lookup)."""
-    kept = with_both_zones(shared_requests(stream), roles)
-    agg = kept.groupBy(*VERSION, "pickup_zone", "dropoff_zone").agg(
-        F.count(F.lit(1)).alias("shared_requests"),
+    as rows stream in (stream-static join with the broadcast lookup).
+
+    Versions are known from all rows, so a correction without shared requests
+    still replaces the version before it."""
+    kept = with_both_zones(shared_requests(stream), roles).select(
+        *VERSION, "pickup_zone", "dropoff_zone", "shared_match_flag", F.lit(1).alias("n"))
+    agg = kept.unionByName(_seen_versions(stream), allowMissingColumns=True).groupBy(
+        *VERSION, "pickup_zone", "dropoff_zone").agg(
+        F.sum("n").alias("shared_requests"),
         F.count_if(flag_is("shared_match_flag")).alias("shared_matches"))
     path = f"{out_dir}/shared_cube"
     run_to_end(agg.writeStream.outputMode("complete").foreachBatch(
@@ -155,11 +165,12 @@ def run_streaming_daily_wait_histogram(stream: DataFrame, roles: ZoneRoles,
     many, so the query runs in update mode and keeps only changed groups per
     batch; no row is dropped for arriving late."""
     rows = _with_version(stream, roles)
-    agg = rows.groupBy(*WAIT_KEY).agg(F.count(F.lit(1)).alias("n"))
+    rows = rows.withColumn("n", F.lit(1)).unionByName(_seen_versions(stream), allowMissingColumns=True)
+    agg = rows.groupBy(*WAIT_KEY).agg(F.sum("n").alias("n"))
     path = f"{out_dir}/histogram"
     run_to_end(agg.writeStream.outputMode("update").foreachBatch(
         AppendUpdates(path, compact_every)), f"{out_dir}/checkpoint")
-    hist = _keep_current(latest_values(stream.sparkSession, path))
+    hist = _keep_current(latest_values(stream.sparkSession, path)).where("n > 0")
     return hist.select(*schemas.DAILY_WAIT_HISTOGRAM.fieldNames())
 
 
