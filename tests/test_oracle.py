@@ -33,13 +33,7 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("name", ["surge_cube", "rush_cube", "worst_wait_zones",
                                   "wait_percentiles_grid", "rush_hour_shift_exact"])
-def test_hot_groups_take_the_bucketed_path(spark, test_data_root, monkeypatch, name):
-    """With a tiny small-group bound the busiest groups go through the
-    bucketed method and the rest through the in-group merge; the answer is
-    the same."""
-    from tripcube.functions import quantiles
-
-    monkeypatch.setattr(quantiles, "SMALL_GROUP_MAX", 20)
+def test_percentiles_of_busy_groups_match_duckdb(spark, test_data_root, name):
     data_dir = os.path.join(test_data_root, "sf0.01")
     got = [tuple(r) for r in getattr(jobs, name)(spark, data_dir).collect()]
     _, expected = duckdb_rows(data_dir, STATEMENTS[name])

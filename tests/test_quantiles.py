@@ -11,7 +11,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tripcube.functions.quantiles import (
-    LEVEL_BITS,
     exact_percentiles,
     kll_merge,
     kll_quantile,
@@ -27,8 +26,7 @@ def brute(values, q):
     return v[lo] + (pos - lo) * (v[hi] - v[lo])
 
 
-@pytest.mark.parametrize("small_group_max", [0, 100, 10_000_000])
-def test_exact_percentiles_match_brute_force(spark, small_group_max):
+def test_exact_percentiles_match_brute_force(spark):
     rng = random.Random(7)
     rows = []
     sizes = {"one": 1, "two": 2, None: 50, "big": 3000, "ties": 400}
@@ -43,8 +41,7 @@ def test_exact_percentiles_match_brute_force(spark, small_group_max):
             rows.append((key, v))
     rows += [("two", None), (None, None)]
     df = spark.createDataFrame(rows, "k string, v double")
-    pct = exact_percentiles(df, ["k"], "v", [0.5, 0.9], ["p50", "p90"],
-                            small_group_max=small_group_max)
+    pct = exact_percentiles(df, ["k"], "v", [0.5, 0.9], ["p50", "p90"])
     out = {r.k: r for r in pct.collect()}
     assert set(out) == set(sizes)
     for key in sizes:
@@ -54,13 +51,11 @@ def test_exact_percentiles_match_brute_force(spark, small_group_max):
         assert out[key].p90 == pytest.approx(brute(values, 0.9), rel=1e-12, abs=1e-12)
 
 
-@pytest.mark.parametrize("small_group_max", [0, 10_000_000])
-def test_weighted_histogram_equals_raw_values(spark, small_group_max):
+def test_weighted_histogram_equals_raw_values(spark):
     hist = spark.createDataFrame(
         [("a", 1.0, 1), ("a", 2.0, 3), ("a", 3.0, 1), ("a", 10.0, 1), ("a", 11.0, 1),
          ("a", 12.0, 1)], "k string, v double, n long")
-    r = exact_percentiles(hist, ["k"], "v", [0.5, 0.9], ["p50", "p90"], weight="n",
-                          small_group_max=small_group_max).collect()[0]
+    r = exact_percentiles(hist, ["k"], "v", [0.5, 0.9], ["p50", "p90"], weight="n").collect()[0]
     raw = [1, 2, 2, 2, 3, 10, 11, 12]
     assert r.n == 8
     assert r.p50 == pytest.approx(brute(raw, 0.5))
@@ -68,19 +63,34 @@ def test_weighted_histogram_equals_raw_values(spark, small_group_max):
     assert r.p50 == pytest.approx(2.5) and r.p90 == pytest.approx(11.3)
 
 
+def test_a_hot_group_is_ranked_from_one_scan(spark):
+    # 200,000 values in one group, 3 in the other: v = i / 7 for i < 200,000.
+    hot = spark.range(200_000).select(F.lit("hot").alias("k"), (F.col("id") / 7).alias("v"))
+    cold = spark.createDataFrame([("cold", 1.0), ("cold", 2.0), ("cold", 9.0)], "k string, v double")
+    pct = exact_percentiles(hot.union(cold), ["k"], "v", [0.5, 0.9], ["p50", "p90"])
+    out = {r.k: r for r in pct.collect()}
+    assert (out["hot"].n, out["cold"].n) == (200_000, 3)
+    assert out["hot"].p50 == pytest.approx(99_999.5 / 7)
+    assert out["hot"].p90 == pytest.approx(179_999.1 / 7)
+    assert (out["cold"].p50, out["cold"].p90) == (2.0, pytest.approx(7.6))
+    # The steps share the shuffle of (group, value) counts.
+    assert "ReusedExchange" in pct._jdf.queryExecution().executedPlan().toString()
+
+
 def test_order_bucket_never_inverts_order(spark):
     rng = np.random.default_rng(3)
     values = np.concatenate([
         rng.lognormal(0, 5, 3000), -rng.lognormal(0, 5, 3000), [0.0, -0.0, 1e-300, -1e-300,
                                                                  1e300, 2.0, 4.0, 8.0]])
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    cols = [order_bucket(F.col("v"), bits).alias(f"b{bits}") for bits in LEVEL_BITS]
+    scales = (4, 10, 24, 42)
+    cols = [order_bucket(F.col("v"), bits).alias(f"b{bits}") for bits in scales]
     rows = df.select("v", *cols).orderBy("v").collect()
-    for bits in LEVEL_BITS:
+    for bits in scales:
         buckets = [r[f"b{bits}"] for r in rows]
         assert buckets == sorted(buckets)
     # Finer buckets nest inside coarser ones: equal fine buckets share the coarse one.
-    for coarse, fine in zip(LEVEL_BITS, LEVEL_BITS[1:]):
+    for coarse, fine in zip(scales, scales[1:]):
         seen = {}
         for r in rows:
             assert seen.setdefault(r[f"b{fine}"], r[f"b{coarse}"]) == r[f"b{coarse}"]
@@ -105,13 +115,11 @@ VALUES = st.one_of(st.none(), st.sampled_from([0.0, -1.5, 2.25, 1e-9, 7.0]),
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), VALUES), min_size=1, max_size=60),
-       st.sampled_from([0, 1_000]))
-def test_random_groups_match_brute_force(spark, rows, small_group_max):
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), VALUES), min_size=1, max_size=60))
+def test_random_groups_match_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "k string, v double")
     out = {r.k: r for r in exact_percentiles(df, ["k"], "v", [0.25, 0.5, 0.9],
-                                             ["a", "b", "c"],
-                                             small_group_max=small_group_max).collect()}
+                                             ["a", "b", "c"]).collect()}
     keys = {k for k, v in rows if v is not None}
     assert set(out) == keys
     for key in keys:

@@ -7,23 +7,16 @@ values around one rank of each group.  Spark's ``percentile`` aggregate
 merges every distinct value of a group into one buffer in one task, which a
 hot group (an airport zone can hold a tenth of all trips) cannot afford.
 
-:func:`exact_percentiles` first measures group sizes.  Groups proven small
-(at most ``SMALL_GROUP_MAX`` values) are merged by Spark's ``percentile``,
-whose buffer is then bounded.  Larger groups go through a radix-style
-select over order-preserving log buckets:
+:func:`exact_percentiles` treats groups of every size alike:
 
 1. Distinct values are counted per (group, value), shuffled on both, so a
    hot group spreads over the cluster.
-2. At each of a few nested bucket scales, sub-buckets of the buckets still
-   in play are counted and cumulated per (group, parent bucket) - at most
-   2**10 of them - which locates the bucket holding each wanted rank; only
-   values in those buckets go on to the next scale.
-3. At the finest scale a bucket spans a relative width of 2**-42, so it
-   holds at most a few thousand distinct doubles; those are ranked directly.
-
-Every window therefore sees a bounded number of rows whatever the data
-size or skew, and every intermediate table is bounded by groups times
-buckets.
+2. Those counts are added up per order-preserving log bucket.  Cumulated over
+   a group's buckets they tell which bucket holds each wanted rank.
+3. Only the distinct values of those buckets are ranked, one bucket at a time.
+
+The input is read once: the second and third step share the first one's
+shuffle.
 """
 
 from __future__ import annotations
@@ -33,19 +26,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcube.session import checkpoint_root
-
-# Bucket scales of the successive narrowing passes, as powers of two per
-# factor e of the value.  A bucket at one scale splits into at most 2**10
-# (last step 2**8) buckets at the next, and a bucket at the finest scale
-# (relative width 2**-42) holds at most a few thousand distinct doubles.
-LEVEL_BITS = (4, 14, 24, 34, 42)
+# Buckets per factor e of the value, as a power of two: a bucket spans a
+# thousandth of its value.
+BUCKET_BITS = 10
 # Offset that keeps positive, zero and negative buckets apart and ordered:
 # |ln(v)| * 2**42 < 2**52 for every finite double.
 _SIGN_OFFSET = 1 << 52
 
 
-def order_bucket(v: Column, bits: int = 10) -> Column:
+def order_bucket(v: Column, bits: int = BUCKET_BITS) -> Column:
     """Order-preserving integer bucket of a double at scale 2**bits per
     factor e: v1 <= v2 implies bucket(v1) <= bucket(v2).  ``Math.log`` is
     semi-monotonic and scaling by a power of two is exact, so
@@ -64,16 +53,6 @@ def order_bucket(v: Column, bits: int = 10) -> Column:
     )
 
 
-# Groups with at most this many values are merged in one task by Spark's
-# exact ``percentile`` aggregate.  Its buffer grows with the group's distinct
-# values (tens of bytes each), and a task keeps at most 128 buffers before
-# falling back to sort-based aggregation, so this bounds a task's share to
-# roughly half a gigabyte.
-SMALL_GROUP_MAX = 50_000
-# At most this many large groups are broadcast to split the input.
-MAX_LARGE_GROUPS = 100_000
-
-
 def exact_percentiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -82,7 +61,6 @@ def exact_percentiles(
     names: Sequence[str],
     count_name: str | None = "n",
     weight: str | None = None,
-    small_group_max: int | None = None,
 ) -> DataFrame:
     """Exact interpolated percentiles of ``value`` per group of ``keys``.
 
@@ -90,120 +68,46 @@ def exact_percentiles(
     rows ``(keys, value, weight)``.  NULL values are ignored; NULL keys form
     their own group.  Returns one row per group that has a value:
     ``keys + names (+ count_name)``; ``count_name`` is the number of values.
-
-    Group sizes are measured first.  Groups proven small go through Spark's
-    exact ``percentile``; groups over ``small_group_max`` values go through
-    the bucketed method, which never merges a whole group in one task.
     """
-    keys = list(keys)
-    if small_group_max is None:
-        small_group_max = SMALL_GROUP_MAX
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    g = F.struct(*[F.col(k) for k in keys]).alias("_g")
-    base = df.where(F.col(value).isNotNull()).select(
-        g, F.col(value).cast("double").alias("_v"), w.alias("_w")
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .select(F.struct(*keys).alias("_g"), F.col(value).cast("double").alias("_v"), w.alias("_w"))
+        .where(F.col("_w") > 0)
+        .groupBy("_g", "_v").agg(F.sum("_w").alias("_c"))
+        # Never NULL, and declared so: a NULL check on one side of the join
+        # below would keep its sides from sharing the shuffle.
+        .withColumn("_b", F.coalesce(order_bucket(F.col("_v")), F.lit(0)))
     )
-    sizes = base.groupBy("_g").agg(F.sum("_w").alias("_n"))
-    large = sizes.where(F.col("_n") > small_group_max).select("_g")
-    n_large = large.limit(MAX_LARGE_GROUPS + 1).count()
-    if n_large == 0:
-        values = _merged_in_group(base, probs)
-    elif n_large <= MAX_LARGE_GROUPS:
-        hot = F.broadcast(large)
-        values = _merged_in_group(base.join(hot, "_g", "left_anti"), probs).unionByName(
-            _bucketed(base.join(hot, "_g", "left_semi"), probs))
-    else:
-        values = _bucketed(base, probs)
-    return _finish(values, keys, probs, names, count_name)
-
-
-def _merged_in_group(base: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """Interpolated percentiles of groups small enough to merge in one task
-    (the upper order statistic columns stay NULL)."""
-    agg = base.groupBy("_g").agg(
-        F.sum("_w").alias("_total"),
-        F.percentile("_v", [float(q) for q in probs], F.col("_w")).alias("_p"),
+    group = Window.partitionBy("_g")
+    buckets = (
+        counts.groupBy("_g", "_b").agg(F.sum("_c").alias("_in"))
+        .withColumn("_end", F.sum("_in").over(group.orderBy("_b")))
+        .withColumn("_n", F.sum("_in").over(group))
+        .withColumn("_start", F.col("_end") - F.col("_in"))
     )
-    cols = [F.col("_g"), F.col("_total")]
-    for i in range(len(probs)):
-        cols.append(F.col("_p")[i].alias(f"_q{i}_0"))
-        cols.append(F.lit(None).cast("double").alias(f"_q{i}_1"))
-    return agg.select(*cols)
-
-
-def _finish(values: DataFrame, keys, probs, names, count_name) -> DataFrame:
+    places = [F.lit(float(q)) * (F.col("_n") - 1).cast("double") for q in probs]
+    ranks = [rank(place) for place in places for rank in (F.floor, F.ceil)]
+    wanted = F.lit(False)
+    for rank in ranks:
+        wanted = wanted | ((rank >= F.col("_start")) & (rank < F.col("_end")))
+    by_value = Window.partitionBy("_g", "_b").orderBy("_v")
+    ranked = (
+        counts.join(buckets.where(wanted).select("_g", "_b", "_start", "_n"), ["_g", "_b"])
+        .withColumn("_to", F.col("_start") + F.sum("_c").over(by_value))
+        .withColumn("_from", F.col("_to") - F.col("_c"))
+    )
+    found = ranked.groupBy("_g", "_n").agg(*[
+        F.max(F.when((rank >= F.col("_from")) & (rank < F.col("_to")), F.col("_v"))).alias(f"_r{i}")
+        for i, rank in enumerate(ranks)])
     out = [F.col("_g")[k].alias(k) for k in keys]
-    for i, (q, name) in enumerate(zip(probs, names)):
-        pos = F.lit(float(q)) * (F.col("_total") - 1).cast("double")
-        frac = pos - F.floor(pos)
-        lo, hi = F.col(f"_q{i}_0"), F.col(f"_q{i}_1")
-        # Small groups arrive already interpolated (no upper value).
-        out.append(F.when(hi.isNull() | (frac == 0), lo).otherwise(lo + frac * (hi - lo))
-                   .alias(name))
+    for i, (place, name) in enumerate(zip(places, names)):
+        low, high = F.col(f"_r{2 * i}"), F.col(f"_r{2 * i + 1}")
+        between = place - F.floor(place)
+        out.append(F.when(between == 0, low).otherwise(low + between * (high - low)).alias(name))
     if count_name:
-        out.append(F.col("_total").cast("long").alias(count_name))
-    return values.select(*out)
-
-
-def _bucketed(base: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """Order statistics around each wanted rank by successive narrowing
-    (see the module docstring); returns _g, _total and _q{i}_{0,1}."""
-    # Each narrowing pass reads the previous pass twice (its counts and its
-    # rows), so every pass is checkpointed to the shared checkpoint folder:
-    # plans stay shallow and a lost executor does not recompute the chain.
-    checkpoint_root(base.sparkSession)
-    # Distinct values with their counts, shuffled on (group, value): a hot
-    # group spreads over every reducer.
-    rows = base.groupBy("_g", "_v").agg(F.sum("_w").alias("_c")).withColumn(
-        "_p", F.lit(0).cast("long")).checkpoint()
-    totals = rows.groupBy("_g").agg(F.sum("_c").alias("_total"))
-    wanted = []
-    for i, q in enumerate(probs):
-        pos = F.lit(float(q)) * (F.col("_total") - 1).cast("double")
-        wanted.append(F.struct(F.lit(i).alias("i"), F.lit(0).alias("side"),
-                               F.floor(pos).alias("r")))
-        wanted.append(F.struct(F.lit(i).alias("i"), F.lit(1).alias("side"),
-                               F.ceil(pos).alias("r")))
-    targets = totals.select("_g", "_total", F.explode(F.array(*wanted)).alias("t")).select(
-        "_g", "_total", F.col("t.i").alias("_i"), F.col("t.side").alias("_side"),
-        F.col("t.r").alias("_r"), F.lit(0).cast("long").alias("_p"))
-
-    for bits in LEVEL_BITS:
-        # Count each sub-bucket of the targeted buckets (at most 2**10 per
-        # parent bucket, ~24k per group at the first scale) and find the one
-        # holding each wanted rank.
-        rows = rows.withColumn("_b", order_bucket(F.col("_v"), bits))
-        counts = rows.groupBy("_g", "_p", "_b").agg(F.sum("_c").alias("_n"))
-        running = Window.partitionBy("_g", "_p").orderBy("_b").rowsBetween(
-            Window.unboundedPreceding, 0)
-        spans = counts.select("_g", "_p", "_b",
-                              (F.sum("_n").over(running) - F.col("_n")).alias("_start"),
-                              F.sum("_n").over(running).alias("_end"))
-        targets = targets.join(spans, ["_g", "_p"]).where(
-            (F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end"))).select(
-            "_g", "_total", "_i", "_side", (F.col("_r") - F.col("_start")).alias("_r"),
-            F.col("_b").alias("_p")).checkpoint()
-        rows = rows.select("_g", F.col("_b").alias("_p"), "_v", "_c").join(
-            targets.select("_g", "_p"), ["_g", "_p"], "left_semi").checkpoint()
-
-    # Rank the few distinct values left in each finest targeted bucket.
-    by_value = Window.partitionBy("_g", "_p").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, 0)
-    ranked = rows.select(
-        "_g", "_p", "_v",
-        (F.sum("_c").over(by_value) - F.col("_c")).alias("_vstart"),
-        F.sum("_c").over(by_value).alias("_vend"),
-    )
-    picked = targets.join(ranked, ["_g", "_p"]).where(
-        (F.col("_r") >= F.col("_vstart")) & (F.col("_r") < F.col("_vend")))
-
-    aggs = [F.max("_total").alias("_total")]
-    for i in range(len(probs)):
-        for side in (0, 1):
-            aggs.append(
-                F.max(F.when((F.col("_i") == i) & (F.col("_side") == side), F.col("_v")))
-                .alias(f"_q{i}_{side}"))
-    return picked.groupBy("_g").agg(*aggs)
+        out.append(F.col("_n").alias(count_name))
+    return found.select(*out)
 
 
 # ------------------------------------------------------------ sketches
