@@ -2,17 +2,19 @@
 question, on tiny tables the tests build."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tripcube import jobs
 from tripcube.operators import cubes
 from tripcube.operators.joins import ZoneRoles
 from tripcube.plans import questions, windows
 from tripcube.sources.trips import current_versions, tag_source
 from tripcube.sources.zones import scan_zones
 
-from .builders import trip, trips_df, zones_df
+from .builders import trip, trips_df, write_tables, zones_df
 
 MON = dt.datetime(2024, 12, 2)  # a Monday
 
@@ -208,3 +210,30 @@ def test_completed_months_boundaries():
     assert windows.completed_months(months, dt.datetime(2025, 1, 1)) == [
         "2024-12", "2024-11", "2024-10", "2024-09"]
     assert windows.completed_months(months, dt.datetime(2024, 9, 30)) == []
+
+
+def test_zone_drill_down_shows_the_top_zone_of_the_latest_month(spark, tmp_path):
+    nov = dt.datetime(2024, 11, 4, 8)  # a Monday
+    rows = [trip(base_passenger_fare=f) for f in (4.0, 8.0)]
+    rows += [trip(base_passenger_fare=3.0, pickup=MON.replace(hour=20))]
+    rows += [trip(PULocationID=2, base_passenger_fare=5.0)]
+    rows += [trip("2024-11", PULocationID=2, base_passenger_fare=99.0, pickup=nov)]
+    folder = write_tables(spark, str(tmp_path), rows)
+    cells = [tuple(r) for r in jobs.surge_cells_for_zone(spark, folder).collect()]
+    assert cells == [("Harbor Point", "2024-12", 8, 1, 6.0, 2), ("Harbor Point", "2024-12", 20, 1, 3.0, 1)]
+    older = [tuple(r) for r in jobs.surge_cells_for_zone(spark, folder, month="2024-11").collect()]
+    assert older == [("Mill Yard", "2024-11", 8, 1, 99.0, 1)]
+
+
+def test_zone_drill_down_covers_zones_without_a_name(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path), [trip(PULocationID=5, base_passenger_fare=7.0)])
+    cells = [tuple(r) for r in jobs.surge_cells_for_zone(spark, folder).collect()]
+    assert cells == [(None, "2024-12", 8, 1, 7.0, 1)]
+
+
+@pytest.mark.parametrize("job", [jobs.worst_wait_zones, jobs.shared_match_rate])
+def test_lookbacks_scan_only_their_own_months(spark, tmp_path, job):
+    rows = [trip(month, shared_request_flag="Y") for month in ("2024-12", "2024-11", "2023-03")]
+    plan = job(spark, write_tables(spark, str(tmp_path), rows))._jdf.queryExecution().optimizedPlan().toString()
+    chosen = {tuple(sorted(re.findall(r"20\d\d-\d\d", names))) for names in re.findall(r"source_file#\d+ IN \(([^)]*)\)", plan)}
+    assert ("2024-11", "2024-12") in chosen, plan

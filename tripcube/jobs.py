@@ -8,6 +8,7 @@ file_ledger as Parquet (see :mod:`tripcube.sources.tables`).
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +99,17 @@ class Inputs:
         return [r["source_file"] for r in self.current_version_rows()
                 if trip_month(r["source_file"]) == month]
 
+    def lookback_trips(self, trips: DataFrame, end: str | None, days: int) -> DataFrame:
+        """``trips`` of the drops from the month ``days`` before the first of
+        ``end`` up to ``end``, by file name, so that the scan skips the rest."""
+        try:
+            start = f"{dt.date.fromisoformat(f'{end}-01') - dt.timedelta(days=days):%Y-%m}"
+        except ValueError:  # no month, or none of the calendar: no lookback either
+            return trips.where(F.lit(False))
+        files = [r["source_file"] for r in self.current_version_rows()
+                 if start <= (trip_month(r["source_file"]) or "") <= end]
+        return trips.where(F.col("filename").isin(*files))
+
     def file_months(self) -> list[str]:
         """Months named by the drop files, newest first (file metadata)."""
         names = [r["source_file"] for r in self.current_version_rows()]
@@ -140,7 +152,7 @@ def worst_wait_zones(spark: SparkSession, data_dir: str, lookback_days: int = 30
     src = Inputs(spark, data_dir)
     trips = src.current_trips()
     end = latest_month_with_rows(cubes.wait_rows(trips, src.roles), src.file_months())
-    hist = cubes.wait_distribution(trips, src.roles)
+    hist = cubes.wait_distribution(src.lookback_trips(trips, end, lookback_days), src.roles)
     return questions.worst_wait_zones(
         cubes.wait_hotspots(hist, lookback_days=lookback_days, hour=hour, k=k,
                             end_month=end or NO_MONTH)
@@ -154,7 +166,7 @@ def shared_match_rate(spark: SparkSession, data_dir: str, lookback_days: int = 9
     trips = src.current_trips()
     requests = with_both_zones(shared_requests_only(trips), src.roles)
     end = latest_month_with_rows(requests, src.file_months())
-    shared = cubes.shared_cube(trips, src.roles)
+    shared = cubes.shared_cube(src.lookback_trips(trips, end, lookback_days), src.roles)
     return questions.shared_match_rate(shared, lookback_days=lookback_days,
                                        min_requests=min_requests, k=k, end_month=end or NO_MONTH)
 
@@ -204,12 +216,14 @@ def wait_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, "wait_distribution", cubes.wait_distribution(src.current_trips(), src.roles))
 
 
-def wait_hotspots_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+def wait_hotspots_cache(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
     """The cached worst-wait zones with the window's month bounds."""
     src = Inputs(spark, data_dir)
     wh = Warehouse(spark, shared_dir(spark, "wait_hotspots"))
-    hist = cubes.wait_distribution(src.current_trips(), src.roles)
-    wh.replace_wait_hotspots(cubes.wait_hotspots(hist))
+    trips = src.current_trips()
+    end = latest_month_with_rows(cubes.wait_rows(trips, src.roles), src.file_months())
+    hist = cubes.wait_distribution(src.lookback_trips(trips, end, lookback_days), src.roles)
+    wh.replace_wait_hotspots(cubes.wait_hotspots(hist, lookback_days=lookback_days, end_month=end or NO_MONTH))
     return wh.wait_hotspots()
 
 
@@ -439,14 +453,15 @@ def rush_hour_shift_exact(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 def surge_cells_for_zone(spark: SparkSession, data_dir: str, zone: str | None = None,
                          month: str | None = None) -> DataFrame:
     """Drill-down into one pickup zone's hour and weekday cells.  Without a
-    zone, the zone of the month's top surge hotspot is drilled into."""
+    zone, the zone of the month's top surge hotspot is drilled into; without
+    a month, the latest one."""
     src = Inputs(spark, data_dir)
     trips = src.current_trips()
     if zone is None:
-        top = questions.surge_hotspots(cubes.surge_cube(trips, src.roles), k=1).collect()
-        if not top:
-            return windows.surge_cells_for_zone(trips.where(F.lit(False)), src.roles, "", month)
-        zone = top[0]["pickup_zone"]
+        month = month or latest_month_with_rows(cubes.fare_rows(trips, src.roles), src.file_months()) or NO_MONTH
+        trips = trips.where(F.col("filename").isin(*src.files_of_month(month)))
+        top = questions.surge_hotspots(cubes.surge_cube(trips, src.roles), k=1, month=month).collect()
+        zone = top[0]["pickup_zone"] if top else None
     return windows.surge_cells_for_zone(trips, src.roles, zone, month)
 
 

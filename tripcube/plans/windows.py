@@ -225,14 +225,16 @@ def rush_hour_shift_from_histogram(hist: DataFrame, window=RUSH_WINDOW, k: int =
     return shift_from_half_medians(med, k, min_size, drop_unknown)
 
 
-def surge_cells_for_zone(trips: DataFrame, roles: ZoneRoles, zone: str,
+def surge_cells_for_zone(trips: DataFrame, roles: ZoneRoles, zone: str | None,
                          month: str | None = None) -> DataFrame:
     """Median fare per mile and count for every hour and weekday cell of one
-    zone name in a month (default: the zone's latest month)."""
-    rows = cubes.fare_rows(trips, roles).where(F.col("pickup_zone") == F.lit(zone))
+    zone name in a month (default: the zone's latest month).  None stands for
+    the zones without a name."""
+    zone = F.lit(zone).cast("string")
+    rows = cubes.fare_rows(trips, roles).where(F.col("pickup_zone").eqNullSafe(zone))
     m = F.lit(month) if month else rows.agg(F.max("month")).scalar()
     med = exact_percentiles(rows.where(F.col("month") == m), ["hour_of_day", "day_of_week"],
                             "dpm", [0.5], ["median_dollars_per_mile"], count_name="trip_count")
-    return med.select(F.lit(zone).alias("pickup_zone"), m.alias("month"), "hour_of_day",
+    return med.select(zone.alias("pickup_zone"), m.alias("month"), "hour_of_day",
                       "day_of_week", "median_dollars_per_mile", "trip_count").orderBy(
         "day_of_week", "hour_of_day")
