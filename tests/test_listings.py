@@ -44,9 +44,8 @@ def test_version_history_flags(spark):
 
 def test_change_events_between_consecutive_listings(spark):
     rows = listings(spark, SNAPSHOTS)
-    empty = rows.where("false")
     got = sorted((r.snapshot_id, r.object_key, r.event)
-                 for r in change_events(rows, empty).collect())
+                 for r in change_events(rows).collect())
     assert got == [(1, A, "added"), (1, LOOKUP, "added"), (2, A, "removed"), (3, A, "added"),
                    (4, A, "changed"), (5, A, "changed")]
 

@@ -151,3 +151,26 @@ def test_correction_without_shared_requests_removes_the_old_version(spark, scrat
                             (jobs.streaming_daily_wait_histogram, jobs.daily_wait_histogram)):
         expected = [tuple(r) for r in batch(spark, folder).collect()]
         assert expected and same_rows([tuple(r) for r in streamed(spark, folder).collect()], expected)[0]
+
+
+def test_snapshots_split_over_files_or_late_give_the_same_events(spark, scratch):
+    inbox, out = f"{scratch}/listings", f"{scratch}/ev"
+    a, b, b2 = ("a.parquet", '"1"'), ("b.parquet", '"2"'), ("b.parquet", '"3"')
+    for name, snapshot, objects in (("p1", 1, [a]), ("p2", 3, [a, b2]), ("p3", 1, [b]), ("p4", 2, [a, b])):
+        spark.createDataFrame(listing_rows(snapshot, objects), schemas.BUCKET_LISTINGS).coalesce(
+            1).write.parquet(f"{inbox}/{name}")
+        events = listing_streams.run_listing_change_events(listing_stream(spark, inbox), out)
+    assert sorted((r.snapshot_id, r.object_key, r.etag, r.event) for r in events.collect()) == [
+        (1, *a, "added"), (1, *b, "added"), (3, *b2, "changed")]
+
+
+def test_a_late_older_snapshot_does_not_bring_an_old_version_back(spark, scratch):
+    records = trips_df(spark, rows_for("2024-10", '"old"', dt.datetime(2024, 11, 1), 10.0)
+                       + rows_for("2024-10", '"new"', dt.datetime(2025, 1, 2), 30.0))
+    roles = ZoneRoles(scan_zones(zones_df(spark)))
+    inbox, wh = f"{scratch}/listings", Warehouse(spark, f"{scratch}/wh")
+    for snapshot, etag in ((2, '"new"'), (1, '"old"')):
+        write_listing(spark, inbox, snapshot, [(FILE.format("2024-10"), etag)])
+        ledger = listing_streams.run_streaming_refresh(listing_stream(spark, inbox), wh, records, roles,
+                                                       f"{scratch}/ckpt")
+    assert [r.etag for r in ledger.collect()] == ['"new"']

@@ -18,10 +18,12 @@ from tripcube.functions.expressions import MONTH_PATTERN
 from tripcube.operators import cubes
 from tripcube.operators.filters import shared_requests as shared_requests_only
 from tripcube.operators.joins import ZoneRoles, with_both_zones
-from tripcube.plans import audits, questions, refresh, sketches, windows
+from tripcube.plans import audits, questions, refresh, rollup, sketches, windows
+from tripcube.plans.serving import Answers, all_answers
 from tripcube.session import shared_dir
 from tripcube.sources import tables
 from tripcube.sources import trips as trip_source
+from tripcube.sources.listings import LOOKUP_KEY
 from tripcube.sources.listings import list_drops as listed_drops
 from tripcube.sources.trips import (
     MAX_INLINE_VERSIONS,
@@ -31,6 +33,7 @@ from tripcube.sources.trips import (
     tag_source,
 )
 from tripcube.sources.warehouse import Warehouse
+from tripcube.sources.zones import current_lookup_lines, zones_from_lines
 from tripcube.sources.zones import scan_zones as zone_columns
 from tripcube.streaming import listings as listing_streams
 from tripcube.streaming import trips as trip_streams
@@ -68,6 +71,14 @@ class Inputs:
     def file_ledger(self) -> DataFrame:
         return tables.file_ledger(self.spark, self.data_dir)
 
+    @property
+    def tracked_ledger(self) -> DataFrame:
+        return tables.tracked_ledger(self.spark, self.data_dir)
+
+    @property
+    def lookup_lines(self) -> DataFrame:
+        return tables.lookup_lines(self.spark, self.data_dir)
+
     @property
     def zones(self) -> DataFrame:
         return zone_columns(self.zone_lookup)
@@ -227,6 +238,18 @@ def wait_hotspots_cache(spark: SparkSession, data_dir: str, lookback_days: int =
     return wh.wait_hotspots()
 
 
+def wait_hotspots_from_daily_histogram(spark: SparkSession, data_dir: str, as_of=windows.DEFAULT_AS_OF,
+                                       days: int = 30, hour: int = 8, k: int = 25) -> DataFrame:
+    """The worst-wait cache over trailing pickup days of a clock reading,
+    pooled from the stored daily wait histogram."""
+    src = Inputs(spark, data_dir)
+    wh = Warehouse(spark, shared_dir(spark, "recent-waits"))
+    wh.replace_months("daily_wait_histogram", cubes.daily_wait_histogram(src.current_trips(), src.roles), None)
+    wh.replace_recent_wait_hotspots(windows.wait_hotspots_from_histogram(
+        wh.cube("daily_wait_histogram"), as_of, days, hour, k))
+    return wh.recent_wait_hotspots()
+
+
 def shared_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared requests and matches per drop and zone-name pair."""
     src = Inputs(spark, data_dir)
@@ -245,6 +268,13 @@ def rush_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, "rush_cube", cubes.rush_cube(src.current_trips(), src.roles))
 
 
+def daily_fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact fare-per-mile histogram per pickup date, zone name and hour."""
+    src = Inputs(spark, data_dir)
+    return _stored(spark, "daily_fare_histogram",
+                   cubes.daily_fare_histogram(src.current_trips(), src.roles))
+
+
 def daily_wait_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact wait histogram per pickup date, zone name and hour."""
     src = Inputs(spark, data_dir)
@@ -276,6 +306,11 @@ def scan_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).zones
 
 
+def load_zone_lookup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup as its latest published file states it."""
+    return zones_from_lines(current_lookup_lines(Inputs(spark, data_dir).lookup_lines))
+
+
 def list_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly drops in the latest bucket listing."""
     return listed_drops(Inputs(spark, data_dir).bucket_listings)
@@ -301,17 +336,20 @@ def upsert_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.upsert_ledger(src.file_ledger, batch)
 
 
-def _restored_warehouse(src: Inputs, purpose: str) -> Warehouse:
-    wh = Warehouse(src.spark, shared_dir(src.spark, purpose))
-    refresh.restore_from_ledger(wh, src.file_ledger, src.trip_records, src.roles)
+def _open_warehouse(src: Inputs, ledger: DataFrame, purpose: str, root: str | None) -> Warehouse:
+    """The warehouse stored at ``root`` (by default in a folder of its own).
+    One without a ledger is first brought to the state that ``ledger`` records."""
+    wh = Warehouse(src.spark, root or shared_dir(src.spark, purpose))
+    if wh.ledger_run() < 0:
+        refresh.restore_from_ledger(wh, ledger, src.trip_records, src.roles)
     return wh
 
 
-def ingest_pending_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One refresh cycle over a warehouse holding what the ledger records;
-    returns the ledger after the run."""
+def ingest_pending_drops(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One refresh cycle over the stored warehouse, which at first holds what
+    the ledger records; returns the ledger after the run."""
     src = Inputs(spark, data_dir)
-    wh = _restored_warehouse(src, "ingest")
+    wh = _open_warehouse(src, src.file_ledger, "ingest", warehouse)
     refresh.refresh_cycle(wh, src.bucket_listings, src.trip_records, src.roles)
     return wh.ledger()
 
@@ -324,10 +362,43 @@ def rebuild_all_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.ledger()
 
 
-def late_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_stored_warehouse(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One refresh cycle that also follows the zone lookup's version; returns
+    what the warehouse then holds per month."""
+    src = Inputs(spark, data_dir)
+    wh = _open_warehouse(src, src.tracked_ledger, "refresh", warehouse)
+    done = refresh.refresh_cycle_with_lookup(wh, src.bucket_listings, src.trip_records, src.roles)
+    rebuilt = sorted({m for m in (trip_month(name) for name, _ in done) if m})
+    return refresh.warehouse_summary(wh, src.trip_records, rebuilt)
+
+
+def apply_republished_lookup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild every month with the zone names of the latest published lookup
+    and return the surge cells; no rows if the warehouse has them already."""
+    src = Inputs(spark, data_dir)
+    lines = current_lookup_lines(src.lookup_lines)
+    version = lines.select(F.lit(LOOKUP_KEY).alias("filename"), "etag").distinct()
+    wh = Warehouse(spark, warehouse or shared_dir(spark, "lookup"))
+    if wh.ledger_run() < 0:
+        # Cubes need no restoring: a new lookup rebuilds all of them.
+        wh.append_ledger(src.tracked_ledger)
+    done = refresh.apply_lookup(wh, src.trip_records, ZoneRoles(zones_from_lines(lines)), version)
+    return wh.cube("surge_cube").where(F.lit(bool(done))).select(
+        "month", "pickup_zone", "hour_of_day", "day_of_week", "median_dollars_per_mile", "trip_count")
+
+
+def serve_answers_after_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The five answers, read from a stored warehouse after one refresh cycle."""
+    src = Inputs(spark, data_dir)
+    wh = _open_warehouse(src, src.file_ledger, "serve", warehouse)
+    refresh.refresh_cycle(wh, src.bucket_listings, src.trip_records, src.roles)
+    return all_answers(Answers(wh, cache=False))
+
+
+def late_correction(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Apply republished drops and return the corrected months' surge cells."""
     src = Inputs(spark, data_dir)
-    wh = _restored_warehouse(src, "correction")
+    wh = _open_warehouse(src, src.file_ledger, "correction", warehouse)
     changes = refresh.detect_changes(listed_drops(src.bucket_listings), wh.ledger())
     corrected = changes.where(F.col("reason") == "updated")
     done = refresh.apply_pending(wh, src.trip_records, src.roles, corrected)
@@ -337,11 +408,12 @@ def late_correction(spark: SparkSession, data_dir: str) -> DataFrame:
         "trip_count")
 
 
-def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Keep the warehouse current from the stream of bucket listings,
-    starting from the recorded ledger; returns the final ledger."""
+    starting from the recorded ledger; returns the final ledger.  Given the
+    same ``warehouse`` again, it resumes after the last finished listing."""
     src = Inputs(spark, data_dir)
-    wh = _restored_warehouse(src, "stream-refresh")
+    wh = _open_warehouse(src, src.file_ledger, "stream-refresh", warehouse)
     stream = listing_stream(spark, f"{data_dir}/bucket_listings.parquet")
     return listing_streams.run_streaming_refresh(
         stream, wh, src.trip_records, src.roles, f"{wh.root}/checkpoint")
@@ -363,10 +435,11 @@ def pay_share_over_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.pay_share_over_replay(src.bucket_listings, src.trip_records)
 
 
-def listing_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_change_events(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Objects added, republished or removed between consecutive listings,
-    from the listing stream."""
-    out = shared_dir(spark, "listing-events")
+    from the listing stream.  Given the same ``state`` folder again, the
+    stream resumes where it stopped."""
+    out = state or shared_dir(spark, "listing-events")
     stream = listing_stream(spark, f"{data_dir}/bucket_listings.parquet")
     return listing_streams.run_listing_change_events(stream, out)
 
@@ -400,6 +473,12 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.correction_impact(src.trip_records, src.roles)
 
 
+def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare, wait, sharing and pay figures per month, borough and zone."""
+    src = Inputs(spark, data_dir)
+    return rollup.dashboard_rollup(src.current_trips(), src.roles)
+
+
 # -------------------------------------------------------- clock questions
 def resolve_windows(spark: SparkSession, data_dir: str, as_of=windows.DEFAULT_AS_OF) -> DataFrame:
     """Month and day windows for a clock reading."""
@@ -487,24 +566,27 @@ def rush_cube_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------- trip streaming
-def streaming_pay_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pay cube maintained from the stream of trip rows."""
-    out = shared_dir(spark, "stream-pay")
+def streaming_pay_cube(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Pay cube maintained from the stream of trip rows.  Given the same
+    ``state`` folder again, the stream resumes where it stopped."""
+    out = state or shared_dir(spark, "stream-pay")
     return trip_streams.run_streaming_pay_cube(
         trip_stream(spark, f"{data_dir}/trip_records.parquet"), out)
 
 
-def streaming_shared_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shared cube maintained from the stream of trip rows."""
+def streaming_shared_cube(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Shared cube maintained from the stream of trip rows.  Given the same
+    ``state`` folder again, the stream resumes where it stopped."""
     src = Inputs(spark, data_dir)
-    out = shared_dir(spark, "stream-shared")
+    out = state or shared_dir(spark, "stream-shared")
     return trip_streams.run_streaming_shared_cube(
         trip_stream(spark, f"{data_dir}/trip_records.parquet"), src.roles, out)
 
 
-def streaming_daily_wait_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily wait histogram maintained from the stream of trip rows."""
+def streaming_daily_wait_histogram(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Daily wait histogram maintained from the stream of trip rows.  Given the same
+    ``state`` folder again, the stream resumes where it stopped."""
     src = Inputs(spark, data_dir)
-    out = shared_dir(spark, "stream-wait")
+    out = state or shared_dir(spark, "stream-wait")
     return trip_streams.run_streaming_daily_wait_histogram(
         trip_stream(spark, f"{data_dir}/trip_records.parquet"), src.roles, out)

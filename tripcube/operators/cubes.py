@@ -82,6 +82,17 @@ def surge_cube(trips: DataFrame, roles: ZoneRoles,
                       *[c for c in by])
 
 
+def daily_fare_histogram(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
+    """Exact (dollars_per_mile, n) histogram per file month, pickup date, zone
+    name and hour: medians over any dates, without a row that grows."""
+    return (
+        fare_rows(trips, roles, ["pickup_datetime"])
+        .groupBy("month", F.to_date("pickup_datetime").alias("pickup_date"), "pickup_zone",
+                 "hour_of_day", F.col("dpm").alias("dollars_per_mile"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def surge_sketches(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
     """Mergeable KLL summary of fare per mile per drop and surge cell, with
     the exact count; months merge these in any order."""

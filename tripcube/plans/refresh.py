@@ -27,12 +27,12 @@ from tripcube.sources.warehouse import Warehouse
 
 # Cube name -> builder over tagged trips of the months being rebuilt.  The
 # raw-value arrays (cubes.fare_distribution) are an export, not a refresh
-# cube: one array holds a whole cell, which a hot cell cannot afford; the
-# exact medians live in surge_cube and the mergeable summaries in
-# surge_sketch.
+# cube: one array holds a whole cell, which a hot cell cannot afford.
+# daily_fare_histogram holds the same values with their counts instead.
 CUBE_BUILDERS: dict[str, Callable] = {
     "surge_cube": cubes.surge_cube,
     "surge_sketch": cubes.surge_sketches,
+    "daily_fare_histogram": cubes.daily_fare_histogram,
     "wait_distribution": cubes.wait_distribution,
     "daily_wait_histogram": cubes.daily_wait_histogram,
     "daily_wait_sketch": cubes.daily_wait_sketches,
@@ -284,6 +284,34 @@ def refresh_cycle_with_lookup(warehouse: Warehouse, listings: DataFrame, records
     return apply_pending(warehouse, records, roles, pending, extra_ledger_rows=lookup_changed)
 
 
+def apply_lookup(warehouse: Warehouse, records: DataFrame, roles: ZoneRoles,
+                 version: DataFrame) -> list:
+    """Rebuild every month with the zone names of ``roles`` and then record
+    ``version`` (filename, etag), the lookup file that they come from.  A
+    version already recorded changes nothing.  Returns the drops rebuilt."""
+    if version.join(warehouse.ledger(), ["filename", "etag"], "left_anti").isEmpty():
+        return []
+    current = records.groupBy(F.col("source_file").alias("filename")).agg(
+        F.max_by("source_etag", "published_at").alias("etag"))
+    return apply_pending(warehouse, records, roles, current, extra_ledger_rows=version, all_or_error=True)
+
+
+def warehouse_summary(warehouse: Warehouse, records: DataFrame, rebuilt: list[str]) -> DataFrame:
+    """What a warehouse holds per month: its trips, how many of them stand
+    behind each cube, and whether the month is one of ``rebuilt``."""
+    held = tag_source(listed_versions(records, warehouse.ledger()))
+    months = held.where(F.col("month").isNotNull()).groupBy("month").agg(F.count(F.lit(1)).alias("trips"))
+    counts = {"surge_trips": ("surge_cube", "trip_count"), "wait_trips": ("wait_distribution", "n"),
+              "shared_requests": ("shared_cube", "shared_requests"), "rush_trips": ("rush_cube", "sample_size")}
+    for name, (cube, column) in counts.items():
+        months = months.join(warehouse.cube(cube).groupBy("month").agg(F.sum(column).alias(name)), "month", "left")
+    pay = warehouse.cube("pay_cube").groupBy("month").agg(
+        F.sum("total_gross_fare").alias("gross_fare"), F.sum("total_driver_pay").alias("driver_pay"))
+    return months.join(pay, "month", "left").select(
+        "month", F.col("month").isin(*rebuilt).alias("rebuilt"), "trips",
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in counts], "gross_fare", "driver_pay")
+
+
 def restore_from_ledger(warehouse: Warehouse, ledger: DataFrame, records: DataFrame,
                         roles: ZoneRoles) -> None:
     """Bring an empty warehouse to the state a ledger describes: the cubes

@@ -9,11 +9,16 @@ computation on the query path.
 from __future__ import annotations
 
 import functools
+import logging
+import time
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tripcube import schemas
 from tripcube.plans import questions, sketches, windows
+from tripcube.session import stored
 from tripcube.sources.warehouse import Warehouse
 
 # A cached cube with at most this many rows is kept in one partition, so
@@ -23,6 +28,11 @@ SINGLE_TASK_ROWS = 1_000_000
 SERVED_CUBES = ("surge_cube", "shared_cube", "pay_cube", "rush_cube", "daily_wait_histogram",
                 "daily_shared_cube", "daily_duration_histogram", "daily_wait_sketch")
 
+QUESTIONS = ("surge_hotspots", "worst_wait_zones", "shared_match_rate", "driver_pay_share",
+             "rush_hour_shift")
+
+log = logging.getLogger(__name__)
+
 
 def planned(method):
     """Keep the built DataFrame of an answer per set of arguments until the
@@ -126,3 +136,18 @@ class Answers:
     @planned
     def wait_percentiles_sketch(self, as_of=windows.DEFAULT_AS_OF, days: int = 30) -> DataFrame:
         return sketches.wait_grid_from_sketches(self.cube("daily_wait_sketch"), as_of, days)
+
+
+def all_answers(answers: Answers) -> DataFrame:
+    """The five answers in one table (see ``schemas.ANSWERS``).  Each is
+    computed and stored by itself, and its time is logged."""
+    found = []
+    for question in QUESTIONS:
+        started = time.perf_counter()
+        answer = getattr(answers, question)()
+        own = set(answer.columns)
+        found.append(stored(answer.select(*[
+            (F.lit(question) if f.name == "question" else F.col(f.name) if f.name in own else F.lit(None))
+            .cast(f.dataType).alias(f.name) for f in schemas.ANSWERS]), f"answer-{question}"))
+        log.info("%s answered in %.2f s", question, time.perf_counter() - started)
+    return functools.reduce(DataFrame.unionByName, found)

@@ -139,6 +139,17 @@ def wait_percentiles_from_histogram(hist: DataFrame, as_of=DEFAULT_AS_OF, days:
                              count_name="sample_size", weight="n")
 
 
+def wait_hotspots_from_histogram(hist: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30,
+                                 hour: int = 8, k: int = 25) -> DataFrame:
+    """The k zones with the worst p90 wait at ``hour`` over trailing pickup
+    days, pooled from a stored daily wait histogram, with the window's days."""
+    lo, hi = trailing_days(as_of, days)
+    pct = wait_percentiles_from_histogram(hist, as_of, days, hour)
+    return top_k(pct, "p90", k, ["pickup_zone"]).select(
+        "pickup_zone", "p50", "p90", "sample_size",
+        F.lit(lo).alias("window_from"), F.lit(hi).alias("window_to"))
+
+
 def shared_match_rate_as_of(trips: DataFrame, roles: ZoneRoles, as_of=DEFAULT_AS_OF,
                             days: int = 90, min_requests: int = 500,
                             k: int = 20) -> DataFrame:

@@ -75,6 +75,8 @@ BUCKET_LISTINGS = struct_of(
 DROPS = struct_of(
     ("filename", S), ("month", S), ("etag", S), ("size_bytes", L), ("last_modified", TS)
 )
+# The text lines of every published version of the zone lookup file.
+LOOKUP_LINES = struct_of(("etag", S), ("published_at", TS), ("line_no", L), ("line", S))
 LEDGER = struct_of(("filename", S), ("etag", S), ("processed_at", TS))
 PENDING = struct_of(("filename", S), ("etag", S), ("reason", S))
 
@@ -97,6 +99,14 @@ SURGE_CUBE = struct_of(
     ("trip_count", L),
     ("month", S),
 )
+DAILY_FARE_HISTOGRAM = struct_of(
+    ("month", S),
+    ("pickup_date", DT),
+    ("pickup_zone", S),
+    ("hour_of_day", I),
+    ("dollars_per_mile", D),
+    ("n", L),
+)
 WAIT_DISTRIBUTION = struct_of(
     ("filename", S),
     ("month", S),
@@ -114,6 +124,42 @@ WAIT_HOTSPOTS = struct_of(
     ("start_month", S),
     ("end_month", S),
 )
+RECENT_WAIT_HOTSPOTS = struct_of(
+    ("pickup_zone", S),
+    ("p50", D),
+    ("p90", D),
+    ("sample_size", L),
+    ("window_from", DT),
+    ("window_to", DT),
+)
+# All five answers in one table; a question leaves the columns of others NULL.
+ANSWERS = struct_of(
+    ("question", S),
+    ("month", S),
+    ("hvfhs_license_num", S),
+    ("company", S),
+    ("gross_fare", D),
+    ("driver_pay", D),
+    ("driver_pay_pct", D),
+    ("pickup_zone", S),
+    ("dropoff_zone", S),
+    ("hour_of_day", I),
+    ("day_of_week", I),
+    ("median_dollars_per_mile", D),
+    ("trip_count", L),
+    ("p50", D),
+    ("p90", D),
+    ("sample_size", L),
+    ("match_rate", D),
+    ("total_requests", L),
+    ("pickup_borough", S),
+    ("dropoff_borough", S),
+    ("med_1", D),
+    ("med_2", D),
+    ("pct_change", D),
+    ("size_1", L),
+    ("size_2", L),
+)
 SHARED_CUBE = struct_of(
     ("filename", S),
     ("month", S),

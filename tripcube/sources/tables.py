@@ -1,7 +1,9 @@
-"""Read the four input tables with declared schemas (no inference).
+"""Read the input tables with declared schemas (no inference).
 
 A data folder holds ``trip_records``, ``zone_lookup``, ``bucket_listings``
-and ``file_ledger`` as Parquet, each named ``<table>.parquet``.
+and ``file_ledger`` as Parquet, each named ``<table>.parquet``.  Jobs that
+track the zone lookup's version also read ``tracked_ledger`` (a ledger that
+records it) and ``lookup_lines`` (the text of its published versions).
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ TABLE_SCHEMAS = {
     "zone_lookup": schemas.ZONE_LOOKUP,
     "bucket_listings": schemas.BUCKET_LISTINGS,
     "file_ledger": schemas.LEDGER,
+    "tracked_ledger": schemas.LEDGER,
+    "lookup_lines": schemas.LOOKUP_LINES,
 }
 
 
@@ -40,3 +44,11 @@ def bucket_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "file_ledger")
+
+
+def tracked_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "tracked_ledger")
+
+
+def lookup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "lookup_lines")

@@ -3,7 +3,7 @@
 Layout::
 
     <root>/cubes/<cube>/month=YYYY-MM/part-*.parquet   one folder per month
-    <root>/cache/wait_hotspots/part-*.parquet          replaced whole
+    <root>/cache/<name>/part-*.parquet                 replaced whole
     <root>/ledger/run=<n>/part-*.parquet               full ledger per run
 
 A refresh computes a month's new rows first and only then overwrites that
@@ -33,6 +33,7 @@ CUBE_SCHEMAS = {
     "fare_distribution": schemas.FARE_DISTRIBUTION,
     "surge_cube": schemas.SURGE_CUBE,
     "surge_sketch": schemas.SURGE_SKETCH,
+    "daily_fare_histogram": schemas.DAILY_FARE_HISTOGRAM,
     "wait_distribution": schemas.WAIT_DISTRIBUTION,
     "daily_wait_histogram": schemas.DAILY_WAIT_HISTOGRAM,
     "daily_wait_sketch": schemas.struct_of(
@@ -64,6 +65,10 @@ class Warehouse:
     def cache_path(self) -> str:
         return f"{self.root}/cache/wait_hotspots"
 
+    @property
+    def recent_cache_path(self) -> str:
+        return f"{self.root}/cache/recent_wait_hotspots"
+
     @property
     def ledger_path(self) -> str:
         return f"{self.root}/ledger"
@@ -84,6 +89,9 @@ class Warehouse:
     def wait_hotspots(self) -> DataFrame:
         return self._read(self.cache_path, schemas.WAIT_HOTSPOTS)
 
+    def recent_wait_hotspots(self) -> DataFrame:
+        return self._read(self.recent_cache_path, schemas.RECENT_WAIT_HOTSPOTS)
+
     def ledger(self) -> DataFrame:
         runs = self._read(self.ledger_path, schemas.struct_of(
             *[(f.name, f.dataType) for f in schemas.LEDGER.fields], ("run", schemas.L)))
@@ -132,6 +140,10 @@ class Warehouse:
         rows.select(*schemas.WAIT_HOTSPOTS.fieldNames()).write.mode("overwrite").parquet(
             self.cache_path)
 
+    def replace_recent_wait_hotspots(self, rows: DataFrame) -> None:
+        rows.select(*schemas.RECENT_WAIT_HOTSPOTS.fieldNames()).write.mode("overwrite").parquet(
+            self.recent_cache_path)
+
     def append_ledger(self, ledger: DataFrame) -> int:
         """Write the whole ledger as the next run; returns the run number."""
         run = self.ledger_run() + 1

@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 
 from tripcube import schemas
 from tripcube.operators.joins import ZoneRoles
-from tripcube.plans.refresh import apply_pending
+from tripcube.plans.refresh import apply_pending, detect_changes
 from tripcube.sources.listings import distinct_listing, is_drop
 from tripcube.sources.warehouse import Warehouse
 from tripcube.streaming.sources import run_to_end, start_every
 
-EVENTS = schemas.struct_of(
-    ("snapshot_id", schemas.L), ("listed_at", schemas.TS), ("object_key", schemas.S),
-    ("etag", schemas.S), ("event", schemas.S), ("batch", schemas.L))
-LAST_SNAPSHOT = schemas.struct_of(
-    ("snapshot_id", schemas.L), ("object_key", schemas.S), ("etag", schemas.S),
-    ("batch", schemas.L))
+SEEN = schemas.struct_of(*[(f.name, f.dataType) for f in schemas.BUCKET_LISTINGS], ("batch", schemas.L))
+LISTED = schemas.struct_of(
+    ("filename", schemas.S), ("etag", schemas.S), ("snapshot_id", schemas.L), ("batch", schemas.L))
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -30,23 +27,25 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
-def change_events(rows: DataFrame, previous: DataFrame) -> DataFrame:
-    """Events between consecutive snapshots of ``rows``; ``previous`` holds
-    the snapshot before the first one (possibly empty).
+def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Keep ``rows`` as the state of one micro-batch; a replay replaces them."""
+    (rows.withColumn("batch", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(path))
+
+
+def change_events(rows: DataFrame) -> DataFrame:
+    """Events between consecutive snapshots of ``rows``, the first of which
+    follows an empty bucket.
 
     Each snapshot's rows are paired with the next snapshot's by key in one
     full outer join; the snapshot order itself is a small window over the
     snapshot ids (one row per listing)."""
     snaps = rows.select("snapshot_id", "listed_at").dropDuplicates(["snapshot_id"])
-    ids = snaps.select("snapshot_id").unionByName(previous.select("snapshot_id")).distinct()
-    nxt = ids.withColumn("_next", F.lead("snapshot_id").over(Window.orderBy("snapshot_id")))
-    earlier = (rows.select("snapshot_id", "object_key", "etag")
-               .unionByName(previous.select("snapshot_id", "object_key", "etag"))
-               .join(nxt, "snapshot_id")
-               .where(F.col("_next").isNotNull())
-               .select(F.col("_next").alias("snapshot_id"), "object_key",
-                       F.col("etag").alias("_before")))
+    following = snaps.select("snapshot_id", F.lead("snapshot_id").over(Window.orderBy("snapshot_id")).alias("_next"))
     now = rows.select("snapshot_id", "object_key", "etag")
+    earlier = (now.join(following, "snapshot_id").where(F.col("_next").isNotNull())
+               .select(F.col("_next").alias("snapshot_id"), "object_key", F.col("etag").alias("_before")))
     both = now.join(earlier, ["snapshot_id", "object_key"], "full")
     event = (F.when(F.col("_before").isNull(), F.lit("added"))
              .when(F.col("etag").isNull(), F.lit("removed"))
@@ -58,47 +57,21 @@ def change_events(rows: DataFrame, previous: DataFrame) -> DataFrame:
 
 
 class ListingChangeEvents:
-    """foreachBatch sink turning listing snapshots into change events.
+    """foreachBatch sink that keeps the listing rows seen so far.
 
-    Events of micro-batch b go to ``events/batch=b`` and the last snapshot
-    it saw to ``state/batch=b``; a replayed batch overwrites its own output
-    and reads only the state of earlier batches."""
+    Events are derived from those rows when they are read, so a snapshot may
+    be split over batches or arrive late: its events, and those of the
+    snapshot after it, come out as if all rows had arrived together."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
-        self.events_path = f"{out_dir}/events"
-        self.state_path = f"{out_dir}/state"
-
-    def previous_snapshot(self, batch_id: int) -> DataFrame:
-        state = _read_or_empty(self.spark, self.state_path, LAST_SNAPSHOT).where(
-            F.col("batch") < batch_id)
-        newest = state.agg(F.max("batch")).scalar()
-        return state.where(F.col("batch") == newest).select("snapshot_id", "object_key", "etag")
+        self.seen_path = f"{out_dir}/seen"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.previous_snapshot(batch_id).persist()
-        last = previous.agg(F.max("snapshot_id")).collect()[0][0]
-        rows = distinct_listing(batch)
-        if last is not None:
-            rows = rows.where(F.col("snapshot_id") > last)
-        rows = rows.persist()
-        events = change_events(rows, previous)
-        (events.withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.events_path))
-        newest = rows.agg(F.max("snapshot_id")).collect()[0][0]
-        if newest is not None:
-            (rows.where(F.col("snapshot_id") == newest)
-             .select("snapshot_id", "object_key", "etag")
-             .withColumn("batch", F.lit(batch_id).cast("long"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch").parquet(self.state_path))
-        rows.unpersist()
-        previous.unpersist()
+        _write_batch(batch, batch_id, self.seen_path)
 
     def events(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.events_path, EVENTS).select(
-            "snapshot_id", "listed_at", "object_key", "etag", "event")
+        return change_events(distinct_listing(_read_or_empty(self.spark, self.seen_path, SEEN)))
 
 
 def run_listing_change_events(listings: DataFrame, out_dir: str) -> DataFrame:
@@ -108,41 +81,38 @@ def run_listing_change_events(listings: DataFrame, out_dir: str) -> DataFrame:
     return sink.events()
 
 
-def pending_in_batch(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Drops to process for a run of listings, in snapshot order: a key is
-    pending in a snapshot when the etag the ledger would hold just before it
-    (the key's previous listing in the batch, else the stored ledger)
-    differs.  Only each key's last pending version needs building."""
-    drops = distinct_listing(rows).where(is_drop()).select(
-        "snapshot_id", F.col("object_key").alias("filename"), "etag")
-    led = ledger.select("filename", F.col("etag").alias("_ledger_etag"))
-    by_key = Window.partitionBy("filename").orderBy("snapshot_id")
-    seen = drops.join(led, "filename", "left").withColumn(
-        "_before", F.coalesce(F.lag("etag").over(by_key), F.col("_ledger_etag")))
-    pending = seen.where(F.col("_before").isNull() | (F.col("_before") != F.col("etag")))
-    return pending.groupBy("filename").agg(
-        F.max_by("etag", "snapshot_id").alias("etag"))
-
-
 class StreamingRefresh:
     """foreachBatch sink applying each micro-batch of listings to a warehouse.
 
-    The ledger is written after the cubes in each batch, so a batch replayed
-    after a crash finds either nothing pending (already recorded) or the same
-    drops (rebuilt again, idempotently)."""
+    ``state_path`` keeps, for every drop, the version that its last listing
+    (by snapshot id) showed, so rows of an older snapshot that arrive late
+    never bring an old version back.  The ledger is written after the cubes
+    in each batch, so a batch replayed after a crash finds either nothing
+    pending (already recorded) or the same drops (rebuilt again,
+    idempotently)."""
 
-    def __init__(self, warehouse: Warehouse, records: DataFrame, roles: ZoneRoles):
+    def __init__(self, warehouse: Warehouse, records: DataFrame, roles: ZoneRoles, state_path: str):
         self.warehouse, self.records, self.roles = warehouse, records, roles
+        self.state_path = state_path
+
+    def _last_listed(self, before: int) -> DataFrame:
+        """The state that the last micro-batch under ``before`` left."""
+        kept = _read_or_empty(self.warehouse.spark, self.state_path, LISTED).where(F.col("batch") < before)
+        return kept.where(F.col("batch") == kept.agg(F.max("batch")).scalar()).drop("batch")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        pending = pending_in_batch(batch, self.warehouse.ledger())
+        drops = batch.where(is_drop()).select(F.col("object_key").alias("filename"), "etag", "snapshot_id")
+        last = self._last_listed(batch_id).unionByName(drops).groupBy("filename").agg(
+            F.max_by("etag", "snapshot_id").alias("etag"), F.max("snapshot_id").alias("snapshot_id"))
+        _write_batch(last, batch_id, self.state_path)
+        pending = detect_changes(self._last_listed(batch_id + 1), self.warehouse.ledger())
         # An error keeps the batch uncommitted, so the next start retries it.
         apply_pending(self.warehouse, self.records, self.roles, pending, all_or_error=True)
 
 
 def run_streaming_refresh(listings: DataFrame, warehouse: Warehouse, records: DataFrame,
                           roles: ZoneRoles, checkpoint: str) -> DataFrame:
-    sink = StreamingRefresh(warehouse, records, roles)
+    sink = StreamingRefresh(warehouse, records, roles, f"{checkpoint}/listed")
     run_to_end(listings.writeStream.foreachBatch(sink), checkpoint)
     return warehouse.ledger()
 
@@ -152,4 +122,4 @@ def start_streaming_refresh(listings: DataFrame, warehouse: Warehouse, records:
     """Keep the warehouse current for as long as the query runs, checking
     for new listing snapshots every ``every``."""
     return start_every(listings.writeStream.foreachBatch(
-        StreamingRefresh(warehouse, records, roles)), checkpoint, every)
+        StreamingRefresh(warehouse, records, roles, f"{checkpoint}/listed")), checkpoint, every)
