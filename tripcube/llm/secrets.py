@@ -7,9 +7,11 @@ and what the rest of the text looks like; it learns from the spans that the
 patterns find in a bounded sample of documents, with some contexts hidden so
 that shape counts on its own as well.
 
-A token under 8 characters, or without both a letter and a digit, is never
-part of a secret.  Such tokens are O whatever stands beside them, so Viterbi
-decoding over the runs of other tokens gives the same tags as over whole texts.
+Whatever follows a sign (: or =) or a secret-sounding name, up to white space or
+a quote, may be a secret, whether it has letters, digits or punctuation.
+Elsewhere only tokens of 8 characters or more with both a letter and a digit
+may.  All other tokens are O whatever stands beside them, so Viterbi decoding
+over the runs of those that may gives the same tags as over whole texts.
 """
 
 from __future__ import annotations
@@ -34,20 +36,33 @@ NAMES = re.compile(rb"passw|secret|token|api_?key", re.I)
 
 #: For training: names that stand before secrets, and what secrets consist of.
 NAMES_BEFORE = re.compile(rb"password|passwd|secret|token|api_?key", re.I)
-NAMES_LIKE = (b"pwd", b"pass", b"auth", b"bearer", b"credential", b"private_key", b"access_key", b"client_secret", b"token")
+NAMES_LIKE = (b"pwd", b"pass", b"auth", b"bearer", b"credential", b"private_key", b"access_key", b"client_secret", b"token",
+              b"passphrase", b"passcode", b"pin")
+#: For training: names that stand before ordinary values.
+NAMES_UNLIKE = (b"note", b"title", b"page", b"date", b"id", b"see", b"total", b"name")
 ALPHABETS = (b"0123456789abcdef", b"0123456789ABCDEF", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
-             b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
+             b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+             b"0123456789", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
+             b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567890123456789!@#$%^*?!@#$%^*?")
 
 # Tried only where a token begins, so that long strings take linear time.
 TOKEN = re.compile(rb"(?<![A-Za-z0-9+/_.=~-])(?=[A-Za-z+/_.=~-]*[0-9])(?=[0-9+/_.=~-]*[A-Za-z])[A-Za-z0-9+/_.=~-]{8,}")
+# A value ends where the next assignment of a list (a=1;b=2) begins.
+VALUE = rb"""["'`]?([^\s"'`;&,]*(?:[;&,](?!\w+[:=])[^\s"'`;&,]*)*)"""
+AFTER_SIGN = re.compile(rb"[:=](?!//)>?[\x20\t]*" + VALUE)
+AFTER_NAME = re.compile(rb"(?:passw(?:or)?d|passphrase|passcode|pwd|secret|token|bearer|credentials?|api_?key)"
+                        rb"[\x20\t]+(?:is[\x20\t]+)?(?![:=])" + VALUE)
+CLOSING = b".,;)]}>"
+DIGITS, UPPER, LOWER = b"0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 WORD = re.compile(rb"[A-Za-z\x80-\xff]+")
 OUTSIDE, BEGIN, INSIDE = range(3)
 FEATURES = 1 << 12
-PER_TOKEN = 10
+PER_TOKEN = 11
 #: Tokens with nothing but one blank or sign between them form one run.
 GAP = 2
 
 Span = tuple[str, int, int]
+Token = tuple[int, int]
 
 
 def pattern_spans(text: bytes) -> list[Span]:
@@ -61,11 +76,28 @@ def pattern_spans(text: bytes) -> list[Span]:
     return spans
 
 
-def runs(text: bytes) -> Iterator[list[re.Match]]:
+def candidates(text: bytes) -> Iterator[Token]:
+    """Bounds of the tokens that may belong to secrets, in order."""
+    near = [m.span(1) for m in AFTER_SIGN.finditer(text)] + [m.span(1) for m in AFTER_NAME.finditer(text.lower())]
+    near = sorted((a, a + len(text[a:b].rstrip(CLOSING))) for a, b in near)
+    end = 0
+    far = TOKEN.finditer(text)
+    token = next(far, None)
+    for a, b in [*near, (len(text) + 1, 0)]:
+        while token and token.start() < a:
+            if token.start() >= end and token.end() <= a:
+                yield token.span()
+            token = next(far, None)
+        if end <= a < b:
+            yield a, b
+            end = b
+
+
+def runs(text: bytes) -> Iterator[list[Token]]:
     """Runs of neighbouring tokens that may belong to secrets."""
-    run: list[re.Match] = []
-    for token in TOKEN.finditer(text):
-        if run and token.start() - run[-1].end() > GAP:
+    run: list[Token] = []
+    for token in candidates(text):
+        if run and token[0] - run[-1][1] > GAP:
             yield run
             run = []
         run.append(token)
@@ -80,15 +112,15 @@ def _hashed(*parts: object) -> int:
     return 1 + value % (FEATURES - 1)
 
 
-def features(text: bytes, run: list[re.Match]) -> list[list[int]]:
+def features(text: bytes, run: list[Token]) -> list[list[int]]:
     """Hashed features of each token of a run; 0 stands for none."""
     crowded = len(text) // 2000 + 1 < len(run)
     found = []
-    for i, token in enumerate(run):
-        x = token[0]
-        digits, upper, lower = (sum(a <= c <= b for c in x) for a, b in ((48, 57), (65, 90), (97, 122)))
-        before = text[max(0, token.start() - 40):token.start()]
-        after = text[token.end():token.end() + 20]
+    for i, (start, end) in enumerate(run):
+        x = text[start:end]
+        digits, upper, lower = (len(x) - len(x.translate(None, kind)) for kind in (DIGITS, UPPER, LOWER))
+        before = text[max(0, start - 40):start]
+        after = text[end:end + 20]
         words = [w.lower() for w in WORD.findall(before)][-2:]
         follows = WORD.search(after)
         sign = bytes(c for c in before[-4:] if c not in b" \n" and not chr(c).isalnum())
@@ -101,6 +133,7 @@ def features(text: bytes, run: list[re.Match]) -> list[list[int]]:
             _hashed("first", i == 0, crowded),
             _hashed("sign", sign),
             _hashed("before", words[-1] if words else b""),
+            _hashed("stem", words[-1][:4] if words else b"", bool(sign)),
             _hashed("further", words[0] if len(words) > 1 else b""),
             _hashed("after", follows[0].lower() if follows else b""),
         ])
@@ -133,17 +166,22 @@ class SecretModel:
         for run in runs(text):
             for token, tag in zip(run, self.tags(features(text, run))):
                 if tag == BEGIN:
-                    spans.append(("model", *token.span()))
+                    spans.append(("model", *token))
                 elif tag == INSIDE:
-                    spans[-1] = ("model", spans[-1][1], token.end())
+                    spans[-1] = ("model", spans[-1][1], token[1])
         return spans
 
 
 def find_secrets(text: bytes, model: SecretModel) -> list[Span]:
     """All spans in code points, by start and then kind: those of the
-    patterns, and those of the model that touch none of them."""
+    patterns, and what the model tags outside of them.  Of a token that a
+    pattern covers in part, as its alphabet is smaller, the rest counts too."""
     spans = pattern_spans(text)
-    spans += [s for s in model.spans(text) if not any(s[1] < t[2] and t[1] < s[2] for t in spans)]
+    fixed = list(spans)
+    for kind, start, end in model.spans(text):
+        start = max([start, *(t[2] for t in fixed if start < t[2] and t[1] < end)])
+        if start < end:
+            spans.append((kind, start, end))
     if not spans:
         return []
     heads = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
@@ -153,8 +191,9 @@ def find_secrets(text: bytes, model: SecretModel) -> list[Span]:
 
 def labelled_runs(text: bytes) -> list[dict]:
     """The text's runs with tags taken from the patterns' spans.  Each secret
-    comes again with a random value and another name before it, as the
-    patterns know few names and secrets come in many alphabets."""
+    comes again with random values and other names before it, as the patterns
+    know few names and secrets come in many alphabets, and so do an ordinary
+    word and a number after an ordinary name."""
     spans = pattern_spans(text)
     told = []
 
@@ -163,18 +202,24 @@ def labelled_runs(text: bytes) -> list[dict]:
         for run in runs(text):
             tags, held = [], None
             for token in run:
-                inside = next((s for s in spans if s[1] <= token.start() < s[2]), None)
+                inside = next((s for s in spans if s[1] <= token[0] < s[2]), None)
                 tags.append(OUTSIDE if inside is None else INSIDE if inside == held else BEGIN)
                 held = inside
-            met += [("model", *token.span()) for token, tag in zip(run, tags) if tag == BEGIN]
+            met += [("model", *token) for token, tag in zip(run, tags) if tag == BEGIN]
             told.append({"features": [x for f in features(text, run) for x in f], "tags": tags})
         return met
 
     for _, start, end in tell(text, spans):
         rng = np.random.default_rng(zlib.crc32(text[start:end]))
-        value = bytes(rng.choice(np.frombuffer(ALPHABETS[rng.integers(len(ALPHABETS))], np.uint8), rng.integers(12, 48)))
-        before = NAMES_BEFORE.sub(NAMES_LIKE[rng.integers(len(NAMES_LIKE))], text[max(0, start - 40):start])
-        tell(before + value + text[end:end + 20], [("model", len(before), len(before) + len(value))])
+        for alphabet in rng.permutation(len(ALPHABETS))[:4]:
+            value = bytes(rng.choice(np.frombuffer(ALPHABETS[alphabet], np.uint8), rng.integers(8, 48)))
+            before = NAMES_BEFORE.sub(NAMES_LIKE[rng.integers(len(NAMES_LIKE))], text[max(0, start - 40):start])
+            if not value.isalpha() and rng.random() < 0.3:  # no sign between name and value
+                before = before.rstrip(b"\"' :=") + b" "
+            tell(before + value + text[end:end + 20], [("model", len(before), len(before) + len(value))])
+        before = NAMES_BEFORE.sub(NAMES_UNLIKE[rng.integers(len(NAMES_UNLIKE))], text[max(0, start - 40):start])
+        for ordinary in (rng.choice(WORD.findall(text)[:500] or [b"x"]), b"%d" % rng.integers(3000)):
+            tell(before + bytes(ordinary) + text[end:end + 20], [])
     return told
 
 
