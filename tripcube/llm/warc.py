@@ -3,7 +3,9 @@
 The reader goes through an archive in order and never holds more than one
 record: it inflates a member piece by piece, frames the block by its
 Content-Length and checks the payload against its digest.  The writer stores a
-payload once; pages with an equal one become revisit records that refer to it.
+payload with one page id; pages with an equal one become revisit records that
+refer to it.  A page that was crawled again has several records under its id,
+so a revisit's payload is the one with its page id and its digest.
 
 Archives lie on any storage that pyarrow can open and all executors reach.
 """
@@ -35,16 +37,18 @@ RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, refer
                  "payload_digest string, valid boolean, payload binary")
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One record, compressed: a response, or a revisit without its payload."""
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+    """One record, compressed: a response, or a revisit without its payload.
+    A page without an id gets a random record id."""
+    name = uuid.uuid4().urn if page_id is None else f"{PAGE_ID}{page_id}"
     digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{PAGE_ID}{page_id}>",
+        "WARC-Record-ID": f"<{name}>",
         "WARC-Date": "1970-01-01T00:00:00Z",
-        "WARC-Target-URI": quote(url or f"{PAGE_ID}{page_id}", safe=":/?#[]@!$&'()*+,;=%~"),
+        "WARC-Target-URI": quote(url or name, safe=":/?#[]@!$&'()*+,;=%~"),
         "WARC-Payload-Digest": digest,
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
@@ -138,14 +142,19 @@ def _opened(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
-def revisits(pages: DataFrame) -> DataFrame:
-    """(page_id, refers_to) for pages whose payload, of at least LEAST_REVISIT
-    bytes, a page with a larger id has as well: the largest such id."""
-    large = stored(pages.where(F.octet_length("html") >= LEAST_REVISIT)
-                   .select("page_id", F.unhex(F.sha1("html")).alias("digest")), "warc-digests")
-    kept = (large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages"))
-            .where("pages > 1").select("digest", "refers_to"))
-    return large.join(kept, "digest").where("page_id != refers_to").select("page_id", "refers_to")
+def with_holders(pages: DataFrame) -> DataFrame:
+    """Every row of ``pages`` once, as (page_id, url, html, refers_to): the
+    largest id among pages with an equal payload of at least LEAST_REVISIT
+    bytes, or null where the row has that id itself."""
+    # Small payloads get keys of another length, which are in no list of digests.
+    alone = F.unhex(F.hex(F.xxhash64("page_id", "url")))
+    digest = F.when(F.octet_length("html") >= LEAST_REVISIT, F.unhex(F.sha1("html"))).otherwise(alone)
+    keyed = pages.select("page_id", "url", "html", digest.alias("digest"))
+    holders = (keyed.where(F.octet_length("html") >= LEAST_REVISIT).groupBy("digest")
+               .agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("pages")).where("pages > 1"))
+    other = F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder"))
+    return (keyed.join(holders.select("digest", "holder"), "digest", "left")
+            .select("page_id", "url", "html", other.alias("refers_to")))
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = 256 << 20) -> DataFrame:
@@ -177,8 +186,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 256 << 20) -
             file.close()
             yield told()
 
-    rows = pages.join(revisits(pages), "page_id", "left").select("page_id", "url", "html", "refers_to")
-    return stored(rows.mapInArrow(write, "path string, records bigint"), "warc-files")
+    return stored(with_holders(pages).mapInArrow(write, "path string, records bigint"), "warc-files")
 
 
 def read_archives(spark: SparkSession, folder: str, files: DataFrame, keep_payload: bool = True) -> DataFrame:
@@ -213,6 +221,6 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     folder = shared_dir(spark, "warc")
     found = read_archives(spark, folder, write_archives(pages, folder), keep_payload=False)
-    page = lambda name: F.substring(name, len(PAGE_ID) + 1, 20).cast("long").alias(name)
+    page = lambda name: F.when(F.startswith(name, F.lit(PAGE_ID)), F.substring(name, len(PAGE_ID) + 1, 20).try_cast("long")).alias(name)
     return (found.select(page("record_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to"), "valid")
             .withColumnRenamed("record_id", "page_id"))
