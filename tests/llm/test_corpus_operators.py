@@ -159,6 +159,26 @@ def test_nearest_vectors_recall_and_ties(spark):
     assert [v for _, v, _ in found[100]] == list(range(101, 111))
 
 
+def test_almost_equal_vectors_are_dealt_over_blocks(spark):
+    rng = np.random.default_rng(4)
+    near = rng.standard_normal(16) + 1e-6 * rng.standard_normal((400, 16))
+    data = np.vstack([near, rng.standard_normal((600, 16))])
+    places = neighbours.curve_places(data, 1)[:, 0]
+    assert np.unique(places, return_counts=True)[1].max() > 300
+    cuts = np.sort(places)[50::50]
+    held = neighbours.blocks_at(places, rng.integers(-1 << 62, 1 << 62, len(places)), cuts)
+    assert np.bincount(held, minlength=20).max() <= 125
+    first, last = neighbours.windows(cuts, 20, 0)
+    assert all(set(held[places == p]) <= set(range(first[b], last[b] + 1)) for p, b in zip(places, held))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    hits = 0
+    for r in neighbours.nearest(table, F.col("vec_id") % 100 == 0, k=10).groupBy("query_id").agg(F.collect_list("vec_id").alias("v")).collect():
+        scores = data @ data[r["query_id"]]
+        scores[r["query_id"]] = -np.inf
+        hits += len(set(r["v"]) & set(np.argsort(-scores)[:10].tolist()))
+    assert hits >= 90
+
+
 def test_pipeline_on_a_small_corpus(spark, documents, tmp_path):
     rng = random.Random(1)
     word = lambda: "".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8)))

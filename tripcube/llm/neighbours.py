@@ -6,7 +6,9 @@ into blocks of about equal size.  A query meets the blocks in a window around
 its own place on each curve; what it finds there is merged and ranked anew.
 
 Equal vectors are searched for once and stand for all their ids afterwards, so
-a vector that many rows share makes no large group.  Vectors that lie evenly in
+a vector that many rows share makes no large group.  Vectors that are almost
+equal can share one place on a curve; such a place is dealt over several blocks,
+and a query that meets one of them meets all.  Vectors that lie evenly in
 all directions have no order that keeps neighbours close; the default window is
 wide enough to find nine in ten even then.
 """
@@ -67,6 +69,25 @@ def curve_places(vectors: np.ndarray, curves: int, seed: int = 31) -> np.ndarray
     return np.column_stack(places)
 
 
+def blocks_at(places: np.ndarray, ties: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The block of each place on a curve that is cut at ``cuts`` (ascending).
+    A place at which the curve is cut several times has as many blocks, and
+    ``ties`` (random numbers) deal its entries over them."""
+    left, right = (np.searchsorted(cuts, places, side=side) for side in ("left", "right"))
+    return right - ties % np.maximum(right - left, 1)
+
+
+def windows(cuts: np.ndarray, blocks: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last block that a query in each block meets: ``reach`` to
+    either side, and then all blocks of the places where that ends.  Blocks lie
+    in a ring, so numbers may be under 0 or from ``blocks`` on."""
+    first, last = np.arange(blocks), np.arange(blocks)
+    first[1:len(cuts) + 1] = np.searchsorted(cuts, cuts, side="left") + 1
+    last[1:len(cuts) + 1] = np.searchsorted(cuts, cuts, side="right")
+    low, high = np.arange(blocks) - reach, np.arange(blocks) + reach
+    return low - low % blocks + first[low % blocks], high - high % blocks + last[high % blocks]
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has only finite components, and one that is not 0."""
     sound = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -115,23 +136,26 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, curves: int = 6, w
     # Where each curve is cut: one short list per curve.
     shares = [i / blocks for i in range(1, blocks)]
     cuts = entries.agg(F.array(*[F.percentile_approx(F.col("places")[c], shares, 100 * blocks) for c in range(curves)])).first()[0]
-    cuts = [sorted(set(c or [])) for c in cuts]
-
-    @F.arrow_udf("array<int>")
-    def block_of(column: pa.Array) -> pa.Array:
-        found = column.flatten().to_numpy().reshape(-1, curves)
-        own = np.column_stack([np.searchsorted(cut, found[:, c], side="right") for c, cut in enumerate(cuts)])
-        return pa.ListArray.from_arrays(np.arange(0, own.size + 1, curves, np.int32), own.ravel().astype(np.int32))
-
-    placed = entries.withColumn("blocks", block_of("places"))
-    held = placed.select("entry", "vector", F.posexplode("blocks").alias("curve", "block"))
-    around = F.explode(F.sequence(-F.lit(reach), F.lit(reach))).alias("step")
+    cuts = [np.array(c or [], np.int64) for c in cuts or [[]] * curves]
+    reached = [windows(cut, blocks, reach) for cut in cuts]
+
+    @F.arrow_udf("array<struct<own:int,first:int,last:int>>")
+    def block_of(column: pa.Array, ties: pa.Array) -> pa.Array:
+        found, ties = column.flatten().to_numpy().reshape(-1, curves), ties.to_numpy()
+        own = np.column_stack([blocks_at(found[:, c], ties, cut) for c, cut in enumerate(cuts)])
+        ends = [np.column_stack([reached[c][end][own[:, c]] for c in range(curves)]) for end in (0, 1)]
+        told = pa.StructArray.from_arrays([pa.array(x.ravel().astype(np.int32)) for x in (own, *ends)], ["own", "first", "last"])
+        return pa.ListArray.from_arrays(np.arange(0, own.size + 1, curves, np.int32), told)
+
+    placed = entries.withColumn("blocks", block_of("places", F.xxhash64("entry", F.lit(3))))
+    held = (placed.select("entry", "vector", F.posexplode("blocks").alias("curve", "at"))
+            .select("entry", "vector", "curve", F.col("at.own").alias("block")))
     # Curves are taken as rings, so that windows at their ends are as wide.
     # Queries come in parts, so that no task holds all that meet a block.
     parts = math.ceil(total * window / block_rows / 4) or 1
-    seekers = (placed.where("asked").select("entry", "vector", F.posexplode("blocks").alias("curve", "own"))
-               .select("entry", "vector", "curve", "own", around)
-               .select("entry", "vector", "curve", F.pmod(F.col("own") + F.col("step"), F.lit(blocks)).alias("block"),
+    seekers = (placed.where("asked").select("entry", "vector", F.posexplode("blocks").alias("curve", "at"))
+               .select("entry", "vector", "curve", F.explode(F.sequence("at.first", "at.last")).alias("met"))
+               .select("entry", "vector", "curve", F.pmod("met", F.lit(blocks)).alias("block"),
                        F.pmod(F.xxhash64("entry"), F.lit(parts)).cast("int").alias("part")).distinct())
     held = held.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
