@@ -101,6 +101,17 @@ def test_mix_reaches_targets(documents):
     assert mixed.columns == docs.columns and mixed.where("text = ''").count() == 1
 
 
+def test_mixed_documents_leave_out_no_source_and_no_row_without_id(documents):
+    docs = documents([(f"{i} " + "w " * 99, None, "a") for i in range(40)] + [("long " * 3000, None, "b"), ("x " * 3000, None, "c")])
+    unnamed = docs.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, F.col("doc_id")))
+    for table in (docs, unnamed):
+        mixed = mixing.mixed_documents(table, weights=(100.0, 1.0, 100.0), share=0.5)
+        assert Counter(r["source"] for r in mixed.collect()).keys() == {"a", "b", "c"}
+    # With room for everything twice, every row stands twice.
+    twice = Counter(r["text"] for r in mixing.mixed_documents(unnamed, share=2.0, block_words=1).collect())
+    assert len(twice) == 42 and set(twice.values()) == {2}
+
+
 def test_cutting_plan_places_every_piece():
     rng = np.random.default_rng(3)
     for n in (0, 1, 7, 2000):

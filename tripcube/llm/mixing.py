@@ -75,15 +75,24 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-        block_words: int = 32, shard_words: int = 500_000, most_shards: int = 20_000, seed: int = 17) -> DataFrame:
+        block_words: int = 32, shard_words: int = 500_000, most_shards: int = 20_000, seed: int = 17,
+        whole: bool = False) -> DataFrame:
     """(doc_id, size, source_size, target, taken) for every row of ``docs``:
     ``taken`` counts the words that the mix takes from it, repeats included,
     at most ``most`` (2 at most) times its size.
 
     ``weights`` repeat over the sources in code point order.  A null source is
     a source, the last; null texts have size 0 and nothing is taken from them;
-    rows that repeat an id stand for themselves."""
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    rows that repeat an id stand for themselves.
+
+    With ``whole`` there are also ``row``, the row itself, and ``times``, its
+    words taken rounded to whole documents.  A source with a target, none of
+    whose documents would be taken then, gives the one that comes nearest among
+    the first of its shards.  Rows without words are taken once."""
+    # Rows without an id are told apart by their texts; hashes skip nulls.
+    told = ["doc_id", "source", word_count(F.col("text")).alias("size"),
+            F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed")]
+    sized = stored(docs.select(*told), "mix-sizes")
     targets = source_targets(sized, weights, share, most)
     everything = Window.partitionBy(F.lit(0))
     total = F.sum("source_size").over(everything)
@@ -93,27 +102,42 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
         .select("source", "source_no", "source_size", "target", F.col("quota").alias("source_blocks"),
                 F.greatest(F.ceil(F.col("source_size") / F.greatest(F.lit(shard_words), total / most_shards)),
                            F.lit(1)).alias("shards")), "mix-sources")
-    dealt = (sized.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-             .withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), "shards")))
-    shards = dealt.groupBy("source_no", "shard").agg(F.sum("size").alias("words"), F.first("source_blocks").alias("source_blocks"))
+    named = sources.withColumnRenamed("source", "of")
+    in_shards = lambda rows: (rows.join(named, F.col("source").eqNullSafe(F.col("of")))
+                              .withColumn("shard", F.pmod(F.xxhash64("doc_id", "unnamed", F.lit(seed)), "shards"))
+                              .withColumn("draw", F.xxhash64("doc_id", "unnamed", F.lit(seed + 1))))
+    dealt = in_shards(sized)
+    shards = dealt.groupBy("source_no", "shard").agg(F.sum("size").alias("words"), F.first("source_blocks").alias("source_blocks"), F.first("target").alias("wanted"),
+                                                       F.min(F.when(F.col("size") > 0, F.struct("draw", "doc_id", "size"))).alias("first"))
+    # How much of its first document each shard takes; the source's best counts.
+    part = F.when(F.col("first.size") > 0, F.struct((F.col("take") / F.col("first.size")).alias("part"), "shard"))
+    best = F.max(part).over(Window.partitionBy("source_no"))
     quotas = stored(apportion(shards, "source_blocks", "words", "shard", ["source_no"])
-                    .select("source_no", "shard", "words",
-                            F.least(F.col("quota") * block_words, F.floor(most * F.col("words"))).alias("take")), "mix-quotas")
-    stream = (Window.partitionBy("source_no", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+                    .withColumn("take", F.least(F.col("quota") * block_words, F.floor(most * F.col("words"))))
+                    .withColumn("best", best)
+                    .select("source_no", "shard", "words", "take", F.coalesce(
+                        (F.col("wanted") > 0) & (F.col("best.part") < 0.5) & (F.col("best.shard") == F.col("shard")),
+                        F.lit(False)).alias("raised")), "mix-quotas")
+    stream = (Window.partitionBy("source_no", "shard").orderBy("draw", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, 0))
     end = F.col("end")
     covered = lambda shift: F.greatest(F.least(F.col("size"), F.col("take") - shift - end + F.col("size")), F.lit(0))
-    return (dealt.join(quotas, ["source_no", "shard"]).withColumn("end", F.sum("size").over(stream))
-            .select("doc_id", "size", "source_size", "target",
-                    (covered(F.lit(0)) + covered(F.col("words"))).cast("long").alias("taken")))
+    rows = in_shards(docs.select(*told, F.struct(*docs.columns).alias("row"))) if whole else dealt
+    taken = (rows.join(quotas, ["source_no", "shard"]).withColumn("end", F.sum("size").over(stream))
+             .withColumn("taken", (covered(F.lit(0)) + covered(F.col("words"))).cast("long")))
+    found = ["doc_id", "size", "source_size", "target", "taken"]
+    if not whole:
+        return taken.select(*found)
+    first = F.col("raised") & (F.col("end") == F.col("size"))
+    times = (F.when(F.col("size") == 0, F.lit(1)).when(first, F.lit(1))
+             .otherwise(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int"))
+    return taken.select(*found, "row", times.alias("times"))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as its words are
     taken, rounded to whole documents, so some stand twice and some not at
-    all.  Rows without words stay once.  Ids are taken to be unique; rows that
-    share one are taken equally often.  A null id is left out."""
-    times = mix(docs, **settings).groupBy("doc_id").agg(
-        F.max(F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(F.lit(1))).cast("int").alias("_times"))
-    return (docs.join(times.where("_times > 0"), "doc_id")
-            .withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns))
+    all, but no source with a target is left out.  Rows without words stay
+    once."""
+    return (mix(docs, whole=True, **settings).where("times > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*"))
