@@ -27,10 +27,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every class of near copies
-    (word 5-grams, similarity 0.8 or more)."""
-    classes = similar.similar_classes(docs.select("doc_id", "text"))
-    copies = classes.where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    (word 5-grams, similarity 0.8 or more), and that one once."""
+    # Documents without an id get one from their text, above all usual ids.
+    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    named = docs.withColumn("_id", F.coalesce("doc_id", stand_in))
+    classes = similar.similar_classes(named.select(F.col("_id").alias("doc_id"), "text"))
+    copies = classes.where("component_id != doc_id").select(F.col("doc_id").alias("_id"))
+    # Rows that repeat an id and its text are one document.
+    return (named.join(copies, "_id", "left_anti").withColumn("_text", F.xxhash64("text"))
+            .dropDuplicates(["_id", "_text"]).select(*docs.columns))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

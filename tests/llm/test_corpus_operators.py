@@ -112,6 +112,17 @@ def test_mixed_documents_leave_out_no_source_and_no_row_without_id(documents):
     assert len(twice) == 42 and set(twice.values()) == {2}
 
 
+def test_one_row_stays_of_repeated_documents(spark, documents):
+    rng = random.Random(7)
+    texts = [" ".join(str(rng.randint(0, 999)) for _ in range(50)) for _ in range(4)]
+    docs = documents(texts)
+    unnamed = docs.where("doc_id > 1").withColumn("doc_id", F.lit(None).cast("long"))
+    new = documents(["only here " + texts[0][::-1]]).withColumn("doc_id", F.lit(None).cast("long"))
+    kept = corpus_pipeline.keep_one_of_each(spark, docs.union(docs).union(docs).union(unnamed).union(new).union(new), "")
+    assert sorted((r["doc_id"] is None, r["doc_id"] or 0) for r in kept.collect()) == [
+        (False, 0), (False, 1), (False, 2), (False, 3), (True, 0)]
+
+
 def test_cutting_plan_places_every_piece():
     rng = np.random.default_rng(3)
     for n in (0, 1, 7, 2000):
