@@ -9,7 +9,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcube.llm import language, licenses, mixing, neighbours, packing, quality, secrets, similar, warc
+from tripcube.llm import (
+    clusters,
+    language,
+    licenses,
+    lm,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    similar,
+    warc,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +106,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest rows to every 20th id among all embeddings."""
     return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all embeddings, with a digest of each one's centroid."""
+    found = clusters.vector_clusters(table(spark, data_dir, "embeddings"))
+    told = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(told, 256).alias("centroid_sha256"))
+
+
+def word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a word model that has not seen
+    the held-out tenth of them."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 10
+    scores = lm.word_scores(table(spark, data_dir, "documents"), counted=F.coalesce(fold, F.lit(1)) != 0, tuning=fold == 5)
+    return scores.withColumn("held_out", F.coalesce(fold == 0, F.lit(False))).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
