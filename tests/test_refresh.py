@@ -206,3 +206,52 @@ def test_lookup_version_is_recorded_after_rebuild(spark, scratch):
     second = listings_df(spark, listing(2, [drop, ("taxi_zone_lookup.csv", '"z2"')]))
     assert refresh.refresh_cycle_with_lookup(wh, second, records, roles) == [drop]
     assert {r.filename: r.etag for r in wh.ledger().collect()}["taxi_zone_lookup.csv"] == '"z2"'
+
+
+def test_readers_keep_the_old_tables_until_the_ledger_is_written(spark, scratch, monkeypatch):
+    records, roles = setup(spark, month_rows("2024-09", '"a"') + month_rows("2024-09", '"b"', fare=90.0, n=5))
+    wh = Warehouse(spark, scratch)
+    old, new = ([(FILE.format("2024-09"), etag)] for etag in ('"a"', '"b"'))
+    refresh.refresh_cycle(wh, listings_df(spark, listing(1, old)), records, roles)
+    before = {name: cube_rows(wh, name) for name in refresh.CUBE_BUILDERS}
+    hotspots = wh.wait_hotspots().collect()
+
+    def full_disk(*args):
+        raise OSError("no space left (made up for the test)")
+
+    with monkeypatch.context() as broken:  # all cubes are written, the small table is not
+        broken.setattr(Warehouse, "write_table", full_disk)
+        with pytest.raises(OSError):
+            refresh.refresh_cycle(Warehouse(spark, scratch), listings_df(spark, listing(2, new)), records, roles)
+    for reader in (wh, Warehouse(spark, scratch)):
+        assert {name: cube_rows(reader, name) for name in before} == before
+        assert reader.wait_hotspots().collect() == hotspots
+    assert refresh.refresh_cycle(wh, listings_df(spark, listing(2, new)), records, roles) == new
+    assert sum(r.trip_count for r in wh.cube("surge_cube").collect()) == 5
+    assert wh.wait_hotspots().collect() != hotspots
+
+
+def test_a_drop_without_a_month_in_its_name_enters_the_cubes(spark, scratch):
+    name = "fhvhv_tripdata_latest.parquet"
+    rows = [r | {"source_file": name} for r in month_rows("2024-09", '"x"')]
+    records, roles = setup(spark, rows + month_rows("2024-09", '"a"'))
+    wh = Warehouse(spark, scratch)
+    drops = [(FILE.format("2024-09"), '"a"'), (name, '"x"')]
+    refresh.refresh_cycle(wh, listings_df(spark, listing(1, drops)), records, roles)
+    assert {r.month: r.trip_count for r in wh.cube("surge_cube").collect()} == {"2024-09": 3, None: 3}
+
+
+def test_one_hour_lies_in_few_files(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = spark.range(24000).selectExpr(
+        "'2024-09' month", "date'2024-09-01' pickup_date", "cast(id % 7 as string) pickup_zone",
+        "cast(id % 24 as int) hour_of_day", "cast(id as double) wait_seconds", "1L n")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        written = wh.written_cube("daily_wait_histogram", wh.write_cube("daily_wait_histogram", rows))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    files = written.groupBy(F.col("_metadata.file_path")).agg(F.count_if(F.col("hour_of_day") == 8).alias("hits"))
+    hits = [r["hits"] for r in files.collect()]
+    assert len(hits) > 2 and sum(h > 0 for h in hits) <= 2

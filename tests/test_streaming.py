@@ -4,6 +4,8 @@ they arrive last, and listing streams resume after the last snapshot."""
 
 import datetime as dt
 
+import pytest
+
 from tripcube import jobs, schemas
 from tripcube.compare import same_rows
 from tripcube.operators import cubes
@@ -174,3 +176,23 @@ def test_a_late_older_snapshot_does_not_bring_an_old_version_back(spark, scratch
         ledger = listing_streams.run_streaming_refresh(listing_stream(spark, inbox), wh, records, roles,
                                                        f"{scratch}/ckpt")
     assert [r.etag for r in ledger.collect()] == ['"new"']
+
+
+@pytest.mark.parametrize("mode", ["dynamic", "static"])
+def test_a_later_correction_empties_its_month(spark, scratch, mode):
+    day = dt.datetime(2024, 10, 3, 8)
+    old = [trip(month="2024-10", etag='"old"', published=day, shared_request_flag="Y", pickup=day) for _ in range(3)]
+    new = [trip(month="2024-10", etag='"new"', published=day + dt.timedelta(days=60), pickup=day)]
+    kept = [trip(month="2024-09", etag='"s"', published=day, shared_request_flag="Y", pickup=day)]
+    roles = ZoneRoles(scan_zones(zones_df(spark)))
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        found = []
+        for name, rows in (("part-1", old + kept), ("part-2", new)):
+            drop_file(spark, f"{scratch}/inbox", name, rows)
+            shared = trip_streams.run_streaming_shared_cube(trip_stream(spark, f"{scratch}/inbox"), roles, f"{scratch}/out")
+            found.append({r["month"]: r["shared_requests"] for r in shared.collect()})
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    assert found == [{"2024-10": 3, "2024-09": 1}, {"2024-09": 1}]

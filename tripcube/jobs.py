@@ -204,8 +204,7 @@ def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     """Write a cube partitioned by month into a fresh warehouse folder under
     the session's shared checkpoint root, and return it read back."""
     wh = Warehouse(spark, shared_dir(spark, name))
-    wh.replace_months(name, rows, None)
-    return wh.cube(name)
+    return wh.written_cube(name, wh.write_cube(name, rows))
 
 
 def fare_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +233,8 @@ def wait_hotspots_cache(spark: SparkSession, data_dir: str, lookback_days: int =
     trips = src.current_trips()
     end = latest_month_with_rows(cubes.wait_rows(trips, src.roles), src.file_months())
     hist = cubes.wait_distribution(src.lookback_trips(trips, end, lookback_days), src.roles)
-    wh.replace_wait_hotspots(cubes.wait_hotspots(hist, lookback_days=lookback_days, end_month=end or NO_MONTH))
-    return wh.wait_hotspots()
+    return wh.table("wait_hotspots", wh.write_table("wait_hotspots", cubes.wait_hotspots(
+        hist, lookback_days=lookback_days, end_month=end or NO_MONTH)))
 
 
 def wait_hotspots_from_daily_histogram(spark: SparkSession, data_dir: str, as_of=windows.DEFAULT_AS_OF,
@@ -244,10 +243,9 @@ def wait_hotspots_from_daily_histogram(spark: SparkSession, data_dir: str, as_of
     pooled from the stored daily wait histogram."""
     src = Inputs(spark, data_dir)
     wh = Warehouse(spark, shared_dir(spark, "recent-waits"))
-    wh.replace_months("daily_wait_histogram", cubes.daily_wait_histogram(src.current_trips(), src.roles), None)
-    wh.replace_recent_wait_hotspots(windows.wait_hotspots_from_histogram(
-        wh.cube("daily_wait_histogram"), as_of, days, hour, k))
-    return wh.recent_wait_hotspots()
+    write = wh.write_cube("daily_wait_histogram", cubes.daily_wait_histogram(src.current_trips(), src.roles))
+    return wh.table("recent_wait_hotspots", wh.write_table("recent_wait_hotspots", windows.wait_hotspots_from_histogram(
+        wh.written_cube("daily_wait_histogram", write), as_of, days, hour, k)))
 
 
 def shared_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,7 +367,7 @@ def refresh_stored_warehouse(spark: SparkSession, data_dir: str, warehouse: str
     wh = _open_warehouse(src, src.tracked_ledger, "refresh", warehouse)
     done = refresh.refresh_cycle_with_lookup(wh, src.bucket_listings, src.trip_records, src.roles)
     rebuilt = sorted({m for m in (trip_month(name) for name, _ in done) if m})
-    return refresh.warehouse_summary(wh, src.trip_records, rebuilt)
+    return refresh.warehouse_summary(wh, rebuilt)
 
 
 def apply_republished_lookup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

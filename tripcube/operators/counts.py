@@ -1,0 +1,84 @@
+"""One pass over trips from which every stored cube follows.
+
+A trip counts in up to five ways: its fare per mile, its wait, its sharing, its
+pay and its rush-hour duration.  :func:`trip_counts` turns each trip into an entry
+for every way in which it counts and adds equal entries up, so that trips are
+scanned once, however many cubes are built, and no trip row is kept.  Places stay
+location ids: when zones are renamed, cubes follow from the same counts.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripcube.functions.expressions import fare_per_mile, flag_is, gross_fare, hour_of_day, wait_seconds
+from tripcube.functions.sums import exact_sum
+from tripcube.operators.cubes import repeated
+from tripcube.operators.filters import has_valid_wait, is_priced, is_rush_hour_trip
+from tripcube.operators.joins import ZoneRoles, with_both_zones, with_pickup_zone
+
+#: What an entry is told apart by, besides its file; NULL where it has no part.
+KEYS = {"way": "string", "hvfhs_license_num": "string", "PULocationID": "int", "DOLocationID": "int",
+        "pickup_date": "date", "hour_of_day": "int", "value": "double", "requested": "boolean", "matched": "boolean"}
+MONEY = {"gross": "double", "pay": "double"}
+
+
+def _entry(way: str, counts: Column, **parts: Column) -> Column:
+    parts["way"] = F.lit(way)
+    return F.when(counts, F.struct(*[parts.get(name, F.lit(None)).cast(kind).alias(name)
+                                     for name, kind in (KEYS | MONEY).items()]))
+
+
+def trip_counts(trips: DataFrame) -> DataFrame:
+    """Entries of tagged trips: filename, month, the KEYS, ``n`` and, for pay,
+    the sums of gross fares and driver pay."""
+    pickup, dropoff = F.col("PULocationID"), F.col("DOLocationID")
+    day, hour = F.to_date("pickup_datetime"), hour_of_day("pickup_datetime")
+    asked, matched = flag_is("shared_request_flag"), flag_is("shared_match_flag")
+    entries = F.array(
+        _entry("fare", is_priced(), PULocationID=pickup, pickup_date=day, hour_of_day=hour, value=fare_per_mile()),
+        _entry("wait", has_valid_wait(), PULocationID=pickup, pickup_date=day, hour_of_day=hour,
+               value=wait_seconds("request_datetime", "pickup_datetime")),
+        _entry("sharing", asked | matched, PULocationID=pickup, DOLocationID=dropoff, pickup_date=day,
+               requested=asked, matched=matched),
+        _entry("pay", F.lit(True), hvfhs_license_num=F.col("hvfhs_license_num"), gross=gross_fare(), pay=F.col("driver_pay")),
+        _entry("rush", is_rush_hour_trip(), PULocationID=pickup, DOLocationID=dropoff, pickup_date=day,
+               value=F.col("trip_time")))
+    return (trips.select("filename", "month", F.explode(F.array_compact(entries)).alias("e")).select("filename", "month", "e.*")
+            .groupBy("filename", "month", *KEYS)
+            .agg(F.count(F.lit(1)).alias("n"), exact_sum("gross").alias("gross"), exact_sum("pay").alias("pay")))
+
+
+def fare_rows(counts: DataFrame, roles: ZoneRoles) -> DataFrame:
+    """Counted fares in the columns of :func:`tripcube.operators.cubes.fare_rows`."""
+    return with_pickup_zone(counts.where("way = 'fare'"), roles).select(
+        "filename", "month", "pickup_zone", "pickup_borough", F.col("PULocationID").alias("location_id"), "hour_of_day",
+        (F.weekday("pickup_date") + 1).cast("int").alias("day_of_week"), "pickup_date", F.col("value").alias("dpm"), "n")
+
+
+def wait_rows(counts: DataFrame, roles: ZoneRoles) -> DataFrame:
+    return with_pickup_zone(counts.where("way = 'wait'"), roles).select(
+        "filename", "month", "pickup_zone", F.col("PULocationID").alias("location_id"), "pickup_date", "hour_of_day",
+        F.col("value").alias("wait_seconds"), "n")
+
+
+def sharing_rows(counts: DataFrame, roles: ZoneRoles) -> DataFrame:
+    return with_both_zones(counts.where("way = 'sharing'"), roles).select(
+        "filename", "month", "pickup_date", "pickup_zone", "dropoff_zone", "requested", "matched", "n")
+
+
+def pay_rows(counts: DataFrame, roles: ZoneRoles) -> DataFrame:
+    return counts.where("way = 'pay'").select(
+        "filename", "month", "hvfhs_license_num", F.col("gross").alias("total_gross_fare"), F.col("pay").alias("total_driver_pay"))
+
+
+def rush_rows(counts: DataFrame, roles: ZoneRoles) -> DataFrame:
+    return with_both_zones(counts.where("way = 'rush'"), roles).select(
+        "filename", "month", "pickup_borough", "dropoff_borough", "pickup_date",
+        F.col("value").cast("bigint").alias("trip_time"), "n")
+
+
+def each_time(rows):
+    """A source of rows that gives each as often as it was counted."""
+    return lambda counts, roles: repeated(rows(counts, roles))

@@ -8,6 +8,10 @@ without touching the others.  Counts and sums use partial aggregation before
 the shuffle; medians and percentiles use the bucketed exact method in
 :mod:`tripcube.functions.quantiles` or are kept as exact (value, n)
 histograms that any later window can pool.
+
+A builder has two steps: the rows of trips that count for it, and a cube from
+such rows.  Rows carry a number ``n``, so the second step also takes values that
+have been counted before (:mod:`tripcube.operators.counts`).
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from tripcube.functions.expressions import (
     wait_seconds,
 )
 from tripcube.functions.quantiles import exact_percentiles, kll_sketch
+from tripcube.functions.sums import exact_sum
 from tripcube.operators.filters import (
     priced_trips,
     rush_hour_trips,
@@ -39,6 +44,16 @@ from tripcube.operators.topk import top_k
 SURGE_CELL = ["pickup_zone", "hour_of_day", "day_of_week"]
 
 
+def once():
+    """The number of a row that stands for itself."""
+    return F.lit(1).cast("bigint").alias("n")
+
+
+def repeated(rows: DataFrame) -> DataFrame:
+    """``rows`` as often as ``n`` says, for aggregates that take no weights."""
+    return rows.withColumn("n", F.explode(F.array_repeat(F.lit(1).cast("bigint"), F.col("n").cast("int"))))
+
+
 # ------------------------------------------------------------ fare per mile
 def fare_rows(trips: DataFrame, roles: ZoneRoles, extra: Sequence[str] = ()) -> DataFrame:
     """Priced trips with a known pickup: cell columns and ``dpm`` (plus any
@@ -53,7 +68,9 @@ def fare_rows(trips: DataFrame, roles: ZoneRoles, extra: Sequence[str] = ()) ->
         F.col("PULocationID").alias("location_id"),
         hour_of_day("pickup_datetime").alias("hour_of_day"),
         iso_weekday("pickup_datetime").alias("day_of_week"),
+        F.to_date("pickup_datetime").alias("pickup_date"),
         fare_per_mile().alias("dpm"),
+        once(),
     )
 
 
@@ -74,33 +91,36 @@ def surge_cube(trips: DataFrame, roles: ZoneRoles,
                by: Sequence[str] = ("month",)) -> DataFrame:
     """Exact median fare per mile and trip count per month (or other ``by``
     columns), pickup zone name, hour and ISO weekday."""
-    keys = list(by) + SURGE_CELL
     extra = [c for c in by if c not in ("filename", "month")]
-    med = exact_percentiles(fare_rows(trips, roles, extra), keys, "dpm", [0.5],
-                            ["median_dollars_per_mile"], count_name="trip_count")
-    return med.select(*SURGE_CELL, "median_dollars_per_mile", "trip_count",
-                      *[c for c in by])
+    return surge_medians(fare_rows(trips, roles, extra), by)
+
+
+def surge_medians(rows: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
+    med = exact_percentiles(rows, list(by) + SURGE_CELL, "dpm", [0.5],
+                            ["median_dollars_per_mile"], count_name="trip_count", weight="n")
+    return med.select(*SURGE_CELL, "median_dollars_per_mile", "trip_count", *by)
 
 
 def daily_fare_histogram(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
     """Exact (dollars_per_mile, n) histogram per file month, pickup date, zone
     name and hour: medians over any dates, without a row that grows."""
-    return (
-        fare_rows(trips, roles, ["pickup_datetime"])
-        .groupBy("month", F.to_date("pickup_datetime").alias("pickup_date"), "pickup_zone",
-                 "hour_of_day", F.col("dpm").alias("dollars_per_mile"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return fares_by_day(fare_rows(trips, roles))
+
+
+def fares_by_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("month", "pickup_date", "pickup_zone", "hour_of_day",
+                        F.col("dpm").alias("dollars_per_mile")).agg(F.sum("n").alias("n"))
 
 
 def surge_sketches(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
     """Mergeable KLL summary of fare per mile per drop and surge cell, with
     the exact count; months merge these in any order."""
-    return (
-        fare_rows(trips, roles)
-        .groupBy("month", "filename", *SURGE_CELL)
-        .agg(kll_sketch("dpm").alias("sketch"), F.count("dpm").alias("trip_count"))
-    )
+    return fare_summaries(fare_rows(trips, roles))
+
+
+def fare_summaries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("month", "filename", *SURGE_CELL).agg(
+        kll_sketch("dpm").alias("sketch"), F.count("dpm").alias("trip_count"))
 
 
 # ------------------------------------------------------------------ waits
@@ -114,38 +134,40 @@ def wait_rows(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
         F.to_date("pickup_datetime").alias("pickup_date"),
         hour_of_day("pickup_datetime").alias("hour_of_day"),
         wait_seconds("request_datetime", "pickup_datetime").alias("wait_seconds"),
+        once(),
     )
 
 
 def wait_distribution(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
     """Exact (wait_seconds, n) histogram per drop, pickup location and hour."""
-    return (
-        wait_rows(trips, roles)
-        .groupBy("filename", "month", "pickup_zone", "location_id", "hour_of_day",
-                 "wait_seconds")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return waits_by_drop(wait_rows(trips, roles))
+
+
+def waits_by_drop(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("filename", "month", "pickup_zone", "location_id", "hour_of_day",
+                        "wait_seconds").agg(F.sum("n").alias("n"))
 
 
 def daily_wait_histogram(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
     """Exact (wait_seconds, n) histogram per file month, pickup date, zone
     name and hour: trailing-day percentiles for any clock reading."""
-    return (
-        wait_rows(trips, roles)
-        .groupBy("month", "pickup_date", "pickup_zone", "hour_of_day", "wait_seconds")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return waits_by_day(wait_rows(trips, roles))
+
+
+def waits_by_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("month", "pickup_date", "pickup_zone", "hour_of_day",
+                        "wait_seconds").agg(F.sum("n").alias("n"))
 
 
 def daily_wait_sketches(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
     """Mergeable KLL summary of waits per file month, pickup date, zone name
     and hour, with exact sample sizes."""
-    return (
-        wait_rows(trips, roles)
-        .groupBy("month", "pickup_date", "pickup_zone", "hour_of_day")
-        .agg(kll_sketch("wait_seconds").alias("sketch"),
-             F.count("wait_seconds").alias("sample_size"))
-    )
+    return wait_summaries(wait_rows(trips, roles))
+
+
+def wait_summaries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("month", "pickup_date", "pickup_zone", "hour_of_day").agg(
+        kll_sketch("wait_seconds").alias("sketch"), F.count("wait_seconds").alias("sample_size"))
 
 
 def wait_hotspots(hist: DataFrame, lookback_days: int = 30, hour: int = 8,
@@ -175,28 +197,36 @@ def wait_hotspots(hist: DataFrame, lookback_days: int = 30, hour: int = 8,
 def shared_cube(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
     """Shared requests and the matches among them per drop and directed
     zone-name pair; pairs without requests have no row."""
-    t = with_both_zones(shared_requests(trips), roles)
-    return t.groupBy("filename", "month", "pickup_zone", "dropoff_zone").agg(
-        F.count(F.lit(1)).alias("shared_requests"),
-        F.count_if(flag_is("shared_match_flag")).alias("shared_matches"),
-    )
+    return sharing_by_drop(sharing_rows(shared_requests(trips), roles))
+
+
+def sharing_rows(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
+    return with_both_zones(trips, roles).select(
+        "filename", "month", F.to_date("pickup_datetime").alias("pickup_date"), "pickup_zone", "dropoff_zone",
+        flag_is("shared_request_flag").alias("requested"), flag_is("shared_match_flag").alias("matched"), once())
+
+
+def counted_if(condition):
+    """Trips in rows that meet ``condition`` (an aggregate)."""
+    return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+
+def sharing_by_drop(rows: DataFrame) -> DataFrame:
+    return rows.where("requested").groupBy("filename", "month", "pickup_zone", "dropoff_zone").agg(
+        F.sum("n").alias("shared_requests"), counted_if(F.col("matched")).alias("shared_matches"))
 
 
 def daily_shared_cube(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
     """Requests, matches among requests and all matches per file month,
     pickup date and zone-name pair (rows with any non-zero count)."""
-    t = with_both_zones(trips, roles)
-    req, match = flag_is("shared_request_flag"), flag_is("shared_match_flag")
-    return (
-        t.where(req | match)
-        .groupBy("month", F.to_date("pickup_datetime").alias("pickup_date"),
-                 "pickup_zone", "dropoff_zone")
-        .agg(
-            F.count_if(req).alias("requests"),
-            F.count_if(req & match).alias("requested_matches"),
-            F.count_if(match).alias("all_matches"),
-        )
-    )
+    return sharing_by_day(sharing_rows(trips, roles))
+
+
+def sharing_by_day(rows: DataFrame) -> DataFrame:
+    asked, matched = F.col("requested"), F.col("matched")
+    return rows.where(asked | matched).groupBy("month", "pickup_date", "pickup_zone", "dropoff_zone").agg(
+        counted_if(asked).alias("requests"), counted_if(asked & matched).alias("requested_matches"),
+        counted_if(matched).alias("all_matches"))
 
 
 # -------------------------------------------------------------------- pay
@@ -204,8 +234,8 @@ def pay_cube(trips: DataFrame) -> DataFrame:
     """Gross fare and driver pay per drop and licensee over every row; a row
     with any NULL fare part adds pay but no gross."""
     return trips.groupBy("filename", "month", "hvfhs_license_num").agg(
-        F.sum(gross_fare()).alias("total_gross_fare"),
-        F.sum("driver_pay").alias("total_driver_pay"),
+        exact_sum(gross_fare()).alias("total_gross_fare"),
+        exact_sum("driver_pay").alias("total_driver_pay"),
     )
 
 
@@ -219,6 +249,7 @@ def rush_rows(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
         "dropoff_borough",
         F.to_date("pickup_datetime").alias("pickup_date"),
         "trip_time",
+        once(),
     )
 
 
@@ -226,26 +257,30 @@ def rush_cube(trips: DataFrame, roles: ZoneRoles,
               by: Sequence[str] = ("filename", "month")) -> DataFrame:
     """Exact median weekday rush-hour duration and sample size per drop (or
     other ``by`` columns) and borough pair."""
-    keys = list(by) + ["pickup_borough", "dropoff_borough"]
-    return exact_percentiles(rush_rows(trips, roles), keys, "trip_time", [0.5],
-                             ["median_time"], count_name="sample_size")
+    return rush_medians(rush_rows(trips, roles), by)
+
+
+def rush_medians(rows: DataFrame, by: Sequence[str] = ("filename", "month")) -> DataFrame:
+    return exact_percentiles(rows, [*by, "pickup_borough", "dropoff_borough"], "trip_time", [0.5],
+                             ["median_time"], count_name="sample_size", weight="n")
 
 
 def daily_duration_histogram(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
     """Exact (trip_time, n) histogram per file month, pickup date and
     borough pair for weekday rush-hour trips."""
-    return (
-        rush_rows(trips, roles)
-        .groupBy("month", "pickup_date", "pickup_borough", "dropoff_borough", "trip_time")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return durations_by_day(rush_rows(trips, roles))
+
+
+def durations_by_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("month", "pickup_date", "pickup_borough", "dropoff_borough",
+                        "trip_time").agg(F.sum("n").alias("n"))
 
 
 def rush_sketches(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
     """Mergeable KLL summary of rush-hour durations per drop and borough pair."""
-    return (
-        rush_rows(trips, roles)
-        .groupBy("month", "filename", "pickup_borough", "dropoff_borough")
-        .agg(kll_sketch("trip_time").alias("sketch"),
-             F.count("trip_time").alias("sample_size"))
-    )
+    return duration_summaries(rush_rows(trips, roles))
+
+
+def duration_summaries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("month", "filename", "pickup_borough", "dropoff_borough").agg(
+        kll_sketch("trip_time").alias("sketch"), F.count("trip_time").alias("sample_size"))

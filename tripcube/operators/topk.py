@@ -16,11 +16,6 @@ def top_k(df: DataFrame, metric: str, k: int, tie_keys: Sequence[str],
     return df.orderBy(m, *[F.col(c).asc_nulls_last() for c in tie_keys]).limit(k)
 
 
-def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Full sort, ascending with NULLs last."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in keys])
-
-
 def sort_small(df: DataFrame, order: Sequence) -> DataFrame:
     """Sort a result whose size is bounded by its keys, not by the data
     (months x licensees, a 25-row cache) in one task, skipping the sampling

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcube.functions.expressions import licensee_label, lookback_start_month, pay_share_pct
+from tripcube.functions.sums import exact_sum
 from tripcube.operators.topk import sort_small, top_k
 
 
@@ -56,8 +57,8 @@ def shared_match_rate(shared: DataFrame, lookback_days: int = 90, min_requests:
 def driver_pay_share(pay: DataFrame) -> DataFrame:
     """Gross fare, driver pay and pay share per month and licensee."""
     per = pay.groupBy("month", "hvfhs_license_num").agg(
-        F.sum("total_gross_fare").alias("gross_fare"),
-        F.sum("total_driver_pay").alias("driver_pay"),
+        exact_sum("total_gross_fare").alias("gross_fare"),
+        exact_sum("total_driver_pay").alias("driver_pay"),
     )
     return sort_small(
         per.select(

@@ -14,34 +14,34 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcube.functions.expressions import gross_fare, month_from_filename, pay_share_pct
-from tripcube.operators import cubes
+from tripcube.functions.sums import exact_sum
+from tripcube.operators import counts, cubes
 from tripcube.operators.joins import ZoneRoles
 from tripcube.sources.listings import LOOKUP_KEY, distinct_listing, is_drop, latest_listing, list_drops
 from tripcube.sources.trips import listed_versions, tag_source
 from tripcube.sources.warehouse import Warehouse
 
-# Cube name -> builder over tagged trips of the months being rebuilt.  The
-# raw-value arrays (cubes.fare_distribution) are an export, not a refresh
-# cube: one array holds a whole cell, which a hot cell cannot afford.
-# daily_fare_histogram holds the same values with their counts instead.
-CUBE_BUILDERS: dict[str, Callable] = {
-    "surge_cube": cubes.surge_cube,
-    "surge_sketch": cubes.surge_sketches,
-    "daily_fare_histogram": cubes.daily_fare_histogram,
-    "wait_distribution": cubes.wait_distribution,
-    "daily_wait_histogram": cubes.daily_wait_histogram,
-    "daily_wait_sketch": cubes.daily_wait_sketches,
-    "shared_cube": cubes.shared_cube,
-    "daily_shared_cube": cubes.daily_shared_cube,
-    "pay_cube": lambda trips, roles: cubes.pay_cube(trips),
-    "rush_cube": cubes.rush_cube,
-    "daily_duration_histogram": cubes.daily_duration_histogram,
-    "rush_sketch": cubes.rush_sketches,
+# Cube name -> which counted rows it is built from, and how.  The raw-value
+# arrays (cubes.fare_distribution) are an export, not a refresh cube: one array
+# holds a whole cell, which a hot cell cannot afford.  daily_fare_histogram
+# holds the same values with their counts instead.
+CUBE_BUILDERS: dict[str, tuple[Callable, Callable]] = {
+    "surge_cube": (counts.fare_rows, cubes.surge_medians),
+    "surge_sketch": (counts.each_time(counts.fare_rows), cubes.fare_summaries),
+    "daily_fare_histogram": (counts.fare_rows, cubes.fares_by_day),
+    "wait_distribution": (counts.wait_rows, cubes.waits_by_drop),
+    "daily_wait_histogram": (counts.wait_rows, cubes.waits_by_day),
+    "daily_wait_sketch": (counts.each_time(counts.wait_rows), cubes.wait_summaries),
+    "shared_cube": (counts.sharing_rows, cubes.sharing_by_drop),
+    "daily_shared_cube": (counts.sharing_rows, cubes.sharing_by_day),
+    "pay_cube": (counts.pay_rows, lambda rows: rows),
+    "rush_cube": (counts.rush_rows, cubes.rush_medians),
+    "daily_duration_histogram": (counts.rush_rows, cubes.durations_by_day),
+    "rush_sketch": (counts.each_time(counts.rush_rows), cubes.duration_summaries),
 }
 
 
@@ -151,11 +151,11 @@ def pay_share_over_replay(listings: DataFrame, records: DataFrame) -> DataFrame:
     per_version = records.groupBy(
         F.col("source_file").alias("object_key"), F.col("source_etag").alias("etag"),
         month_from_filename("source_file").alias("month"), "hvfhs_license_num",
-    ).agg(F.sum(gross_fare()).alias("_gross"), F.sum("driver_pay").alias("_pay"))
+    ).agg(exact_sum(gross_fare()).alias("_gross"), exact_sum("driver_pay").alias("_pay"))
     shown = distinct_listing(listings).select("snapshot_id", "object_key", "etag")
     per = shown.join(per_version, ["object_key", "etag"]).groupBy(
         "snapshot_id", "month", "hvfhs_license_num").agg(
-        F.sum("_gross").alias("gross_fare"), F.sum("_pay").alias("driver_pay"))
+        exact_sum("_gross").alias("gross_fare"), exact_sum("_pay").alias("driver_pay"))
     return per.select("snapshot_id", "month", "hvfhs_license_num", "gross_fare", "driver_pay",
                       pay_share_pct("driver_pay", "gross_fare").alias("driver_pay_pct"))
 
@@ -166,43 +166,49 @@ def month_versions(ledger: DataFrame, pending: DataFrame) -> DataFrame:
     their new etag plus any other recorded drop of the same months."""
     new = pending.select("filename", "etag")
     kept = ledger.join(new.select("filename"), "filename", "left_anti").select("filename", "etag")
-    months = new.select(month_from_filename("filename").alias("month")).distinct()
-    others = kept.withColumn("month", month_from_filename("filename")).join(
-        F.broadcast(months), "month", "left_semi").select("filename", "etag")
+    months = new.select(month_from_filename("filename").alias("_month")).distinct()
+    # A row a month.  Files without one in their names belong together, too.
+    others = kept.join(F.broadcast(months), month_from_filename("filename").eqNullSafe(F.col("_month")), "left_semi")
     return new.unionByName(others)
 
 
+def months_of(drops: DataFrame) -> list[str | None]:
+    """The file months of ``drops`` (one row a file); None for files whose
+    names have no month."""
+    months = {r[0] for r in drops.select(month_from_filename("filename")).collect()}
+    return sorted(months, key=lambda month: month or "")
+
+
 # Cubes are independent, so several are built as concurrent Spark jobs.
 PARALLEL_CUBES = 4
 
 
 def rebuild_months(warehouse: Warehouse, records: DataFrame, roles: ZoneRoles,
-                   versions: DataFrame, months: list[str]) -> None:
-    """Rebuild every cube for ``months`` from the trip rows of ``versions``.
+                   versions: DataFrame, months: list[str | None]) -> None:
+    """Build every cube for ``months`` from the trip rows of ``versions``.
 
-    The selected trips are persisted once and shared by all cube jobs; a
-    failure in any cube fails the rebuild (and leaves the failed cube's
-    months as they were)."""
-    trips = tag_source(listed_versions(records, versions)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        with ThreadPoolExecutor(max_workers=PARALLEL_CUBES) as pool:
-            futures = [pool.submit(_replace_cube, warehouse, name, build, trips, roles, months)
-                       for name, build in CUBE_BUILDERS.items()]
-            for future in futures:
-                future.result()
-    finally:
-        trips.unpersist()
+    Trips are read once, into the stored counts from which all cubes follow.
+    New cubes lie beside the old ones until the next ledger names them; if any
+    fails, it never will."""
+    trips = tag_source(listed_versions(records, versions))
+    write = warehouse.write_cube("trip_counts", counts.trip_counts(trips))
+    counted = warehouse.written_cube("trip_counts", write)
 
+    def store(name: str) -> None:
+        rows, build = CUBE_BUILDERS[name]
+        warehouse.write_cube(name, build(rows(counted, roles)), write)
 
-def _replace_cube(warehouse, name, build, trips, roles, months) -> None:
-    warehouse.replace_months(name, build(trips, roles), months)
+    with ThreadPoolExecutor(max_workers=PARALLEL_CUBES) as pool:
+        for _ in pool.map(store, CUBE_BUILDERS):
+            pass  # raises what a cube raised
+    warehouse.hold(months, write)
 
 
 def rebuild_wait_cache(warehouse: Warehouse, lookback_days: int = 30, hour: int = 8,
                        k: int = 25) -> None:
-    hist = warehouse.cube("wait_distribution")
-    warehouse.replace_wait_hotspots(
-        cubes.wait_hotspots(hist, lookback_days=lookback_days, hour=hour, k=k))
+    hist = warehouse.next_cube("wait_distribution")
+    warehouse.hold_tables(warehouse.write_table("wait_hotspots", cubes.wait_hotspots(
+        hist, lookback_days=lookback_days, hour=hour, k=k)))
 
 
 def apply_pending(warehouse: Warehouse, records: DataFrame, roles: ZoneRoles,
@@ -229,9 +235,7 @@ def apply_pending(warehouse: Warehouse, records: DataFrame, roles: ZoneRoles,
     def run(drops, before):
         # Months hold the drops rebuilt so far, too.
         known = upsert_ledger(ledger, frame(before)) if before else ledger
-        months = sorted({r[0] for r in frame(drops).select(
-            month_from_filename("filename")).collect() if r[0] is not None})
-        rebuild_months(warehouse, records, roles, month_versions(known, frame(drops)), months)
+        rebuild_months(warehouse, records, roles, month_versions(known, frame(drops)), months_of(frame(drops)))
 
     failed = {}
     try:
@@ -296,20 +300,22 @@ def apply_lookup(warehouse: Warehouse, records: DataFrame, roles: ZoneRoles,
     return apply_pending(warehouse, records, roles, current, extra_ledger_rows=version, all_or_error=True)
 
 
-def warehouse_summary(warehouse: Warehouse, records: DataFrame, rebuilt: list[str]) -> DataFrame:
+def warehouse_summary(warehouse: Warehouse, rebuilt: list[str]) -> DataFrame:
     """What a warehouse holds per month: its trips, how many of them stand
     behind each cube, and whether the month is one of ``rebuilt``."""
-    held = tag_source(listed_versions(records, warehouse.ledger()))
-    months = held.where(F.col("month").isNotNull()).groupBy("month").agg(F.count(F.lit(1)).alias("trips"))
-    counts = {"surge_trips": ("surge_cube", "trip_count"), "wait_trips": ("wait_distribution", "n"),
-              "shared_requests": ("shared_cube", "shared_requests"), "rush_trips": ("rush_cube", "sample_size")}
-    for name, (cube, column) in counts.items():
-        months = months.join(warehouse.cube(cube).groupBy("month").agg(F.sum(column).alias(name)), "month", "left")
-    pay = warehouse.cube("pay_cube").groupBy("month").agg(
-        F.sum("total_gross_fare").alias("gross_fare"), F.sum("total_driver_pay").alias("driver_pay"))
+    held = warehouse.held()[0]
+    # Every trip has one pay entry.
+    months = (warehouse.cube_months("trip_counts", held).where("way = 'pay' AND month IS NOT NULL")
+              .groupBy("month").agg(F.sum("n").alias("trips")))
+    sizes = {"surge_trips": ("surge_cube", "trip_count"), "wait_trips": ("wait_distribution", "n"),
+             "shared_requests": ("shared_cube", "shared_requests"), "rush_trips": ("rush_cube", "sample_size")}
+    for name, (cube, column) in sizes.items():
+        months = months.join(warehouse.cube_months(cube, held).groupBy("month").agg(F.sum(column).alias(name)), "month", "left")
+    pay = warehouse.cube_months("pay_cube", held).groupBy("month").agg(
+        exact_sum("total_gross_fare").alias("gross_fare"), exact_sum("total_driver_pay").alias("driver_pay"))
     return months.join(pay, "month", "left").select(
         "month", F.col("month").isin(*rebuilt).alias("rebuilt"), "trips",
-        *[F.coalesce(name, F.lit(0)).alias(name) for name in counts], "gross_fare", "driver_pay")
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in sizes], "gross_fare", "driver_pay")
 
 
 def restore_from_ledger(warehouse: Warehouse, ledger: DataFrame, records: DataFrame,
@@ -317,8 +323,7 @@ def restore_from_ledger(warehouse: Warehouse, ledger: DataFrame, records: DataFr
     """Bring an empty warehouse to the state a ledger describes: the cubes
     hold exactly the recorded versions, and the ledger is stored as given."""
     recorded = ledger.select("filename", "etag")
-    months = sorted({r[0] for r in recorded.select(
-        month_from_filename("filename")).collect() if r[0] is not None})
+    months = months_of(recorded)
     if months:
         rebuild_months(warehouse, records, roles, recorded, months)
         rebuild_wait_cache(warehouse)
@@ -330,8 +335,7 @@ def rebuild_all(warehouse: Warehouse, listings: DataFrame, records: DataFrame,
     """Build every cube from scratch from the latest listing's drops and write
     a fresh ledger (one row per listed drop, with or without trips)."""
     drops = list_drops(listings).select("filename", "etag")
-    months = sorted({r[0] for r in drops.select(
-        month_from_filename("filename")).collect() if r[0] is not None})
+    months = months_of(drops)
     if months:
         rebuild_months(warehouse, records, roles, drops, months)
     rebuild_wait_cache(warehouse)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripcube.functions.expressions import fare_per_mile, flag_is, gross_fare, pay_share_pct, wait_seconds
 from tripcube.functions.quantiles import exact_percentiles
+from tripcube.functions.sums import exact_sum
 from tripcube.operators.filters import priced_trips, valid_waits
 from tripcube.operators.joins import ZoneRoles, with_pickup_zone
 
@@ -46,10 +47,11 @@ def dashboard_rollup(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.count_if(asked).alias("shared_requests"),
         F.count_if(asked & matched).alias("matches"),
-        F.sum(gross_fare()).alias("gross_fare"),
-        F.sum("driver_pay").alias("driver_pay"))
+        exact_sum(gross_fare()).alias("gross_fare"),
+        exact_sum("driver_pay").alias("driver_pay"))
     totals = _at_every_level(sums).groupBy(*GROUP).agg(
-        *[F.sum(c).alias(c) for c in ("trips", "shared_requests", "matches", "gross_fare", "driver_pay")])
+        *[F.sum(c).alias(c) for c in ("trips", "shared_requests", "matches")],
+        *[exact_sum(c).alias(c) for c in ("gross_fare", "driver_pay")])
     fares = _percentiles(priced_trips(known), fare_per_mile(), [0.5], ["median_dollars_per_mile"])
     waits = _percentiles(valid_waits(known), wait_seconds("request_datetime", "pickup_datetime"),
                          [0.5, 0.9], ["wait_p50", "wait_p90"])

@@ -21,12 +21,9 @@ from tripcube.plans import questions, sketches, windows
 from tripcube.session import stored
 from tripcube.sources.warehouse import Warehouse
 
-# A cached cube with at most this many rows is kept in one partition, so
-# answers over it plan no shuffle at all (its size is counted at load).
-SINGLE_TASK_ROWS = 1_000_000
-
-SERVED_CUBES = ("surge_cube", "shared_cube", "pay_cube", "rush_cube", "daily_wait_histogram",
-                "daily_shared_cube", "daily_duration_histogram", "daily_wait_sketch")
+# Cubes whose rows are cells (zones, hours, boroughs, licensees), however many
+# trips there are: one task answers from them without a shuffle.
+CELL_CUBES = ("surge_cube", "shared_cube", "pay_cube", "rush_cube")
 
 QUESTIONS = ("surge_hotspots", "worst_wait_zones", "shared_match_rate", "driver_pay_share",
              "rush_hour_shift")
@@ -51,39 +48,50 @@ class Answers:
     def __init__(self, warehouse: Warehouse, cache: bool = True):
         self.warehouse = warehouse
         self.cache = cache
-        self._cubes: dict[str, DataFrame] = {}
+        # (cube, month, write) -> its cached rows and their number.
+        self._cached: dict[tuple, tuple[DataFrame, int]] = {}
+        self._hotspots: DataFrame | None = None
+        self._tables = -1
         self.reload()
 
     def reload(self) -> None:
-        """Drop cached cubes and read the warehouse again (after a refresh)."""
-        for df in self._cubes.values():
-            df.unpersist()
-        self._cubes = {}
+        """Follow the warehouse's newest ledger (after a refresh).  Months that
+        it left alone stay cached, so only corrected ones are read again."""
+        self._held, tables = self.warehouse.held()
+        for key in [k for k in self._cached if self._held.get(k[1]) != k[2]]:
+            self._cached.pop(key)[0].unpersist()
         self._plans = {}
-        self._hotspots = self.warehouse.wait_hotspots()
-        if self.cache:
-            # At most k rows by construction.
-            self._hotspots = self._hotspots.coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
-        # Month windows depend only on which months a cube holds, which
-        # changes only with a refresh: resolve them once here.
-        self._months = {}
+        self._months: dict[str, list[str]] = {}
+        if tables != self._tables:
+            if self._hotspots is not None:
+                self._hotspots.unpersist()
+            self._hotspots, self._tables = self.warehouse.table("wait_hotspots", tables), tables
+            if self.cache:
+                # At most k rows by construction.
+                self._hotspots = self._hotspots.coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def _month(self, name: str, month: str | None) -> tuple[DataFrame, int]:
+        key = (name, month, self._held[month])
+        if key not in self._cached:
+            rows = self.warehouse.cube_months(name, {month: self._held[month]}).persist(StorageLevel.MEMORY_AND_DISK)
+            self._cached[key] = rows, rows.count()
+        return self._cached[key]
 
     def months(self, name: str) -> list[str]:
-        """Sorted months present in a cube (one small query per refresh)."""
+        """Sorted months present in a cube."""
         if name not in self._months:
-            rows = self.cube(name).select("month").distinct().collect()
-            self._months[name] = sorted(r[0] for r in rows if r[0] is not None)
+            if self.cache:
+                found = [m for m in self._held if self._month(name, m)[1]]
+            else:
+                found = [r[0] for r in self.cube(name).select("month").distinct().collect()]
+            self._months[name] = sorted(m for m in found if m is not None)
         return self._months[name]
 
     def cube(self, name: str) -> DataFrame:
-        if name not in self._cubes:
-            df = self.warehouse.cube(name)
-            if self.cache:
-                if df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
-                    df = df.coalesce(1)
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._cubes[name] = df
-        return self._cubes[name]
+        if not self.cache or not self._held:
+            return self.warehouse.cube_months(name, self._held)
+        whole = functools.reduce(DataFrame.unionByName, [self._month(name, m)[0] for m in self._held])
+        return whole.coalesce(1) if name in CELL_CUBES else whole
 
     # The five questions.
     @planned

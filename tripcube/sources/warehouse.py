@@ -2,18 +2,20 @@
 
 Layout::
 
-    <root>/cubes/<cube>/month=YYYY-MM/part-*.parquet   one folder per month
-    <root>/cache/<name>/part-*.parquet                 replaced whole
-    <root>/ledger/run=<n>/part-*.parquet               full ledger per run
-
-A refresh computes a month's new rows first and only then overwrites that
-month (Spark's dynamic partition overwrite), so a failed refresh leaves the
-old month in place.  A month whose new contribution is empty is overwritten
-with an empty folder; stored rows carry the id of the write that made them,
-which is how a refresh tells written months from untouched ones.  The ledger is append-only: every run writes the whole
-ledger under a new run number and readers take the greatest run, so a crash
-before the ledger write leaves the previous ledger (and the drop pending).
-There is one writer per warehouse; readers re-read after a refresh.
+    <root>/cubes/<cube>/write=<id>/month=YYYY-MM/part-*.parquet
+    <root>/tables/<table>/write=<id>/part-*.parquet     small tables, replaced whole
+    <root>/ledger/run=<n>/part-*.parquet                one full ledger per run
+
+Nothing stored is ever overwritten.  A refresh writes the new rows of its months
+under a new id and then the ledger, which says for every file which write holds
+its month's cubes and which one the small tables.  Readers follow the newest
+ledger, so all tables change at once, with that one write.  If a refresh fails
+before it, readers keep the old answers, the drops stay pending, and what was
+written belongs to nobody.  A month that a write covers without having rows for
+it is empty.
+
+There is one writer per warehouse; readers re-read after a refresh.  Folders that
+no recent ledger names can be removed at any time.
 """
 
 from __future__ import annotations
@@ -24,9 +26,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcube import schemas
+from tripcube.functions.expressions import month_from_filename
 
-# Column stamping each stored row with the id of the write that produced it.
-WRITE_STAMP = "write_stamp"
+# What a ledger row says besides the ledger's own columns: the writes that hold
+# its month's cubes and the small tables.
+HELD = schemas.struct_of(*[(f.name, f.dataType) for f in schemas.LEDGER], ("cubes_write", schemas.L),
+                         ("tables_write", schemas.L), ("run", schemas.L))
+
+# Cubes that answers read by hour: rows lie in order of hour and zone, so that
+# a read of one hour skips most files and row groups.
+HOUR_ORDER = ["month", "hour_of_day", "pickup_zone"]
+
+SMALL_TABLES = {"wait_hotspots": schemas.WAIT_HOTSPOTS, "recent_wait_hotspots": schemas.RECENT_WAIT_HOTSPOTS}
 
 # Cube name -> stored schema (month is the partition column).
 CUBE_SCHEMAS = {
@@ -49,6 +60,12 @@ CUBE_SCHEMAS = {
         ("month", schemas.S), ("filename", schemas.S), ("pickup_borough", schemas.S),
         ("dropoff_borough", schemas.S), ("sketch", schemas.T.BinaryType()),
         ("sample_size", schemas.L)),
+    # The entries from which a refresh builds all other cubes.
+    "trip_counts": schemas.struct_of(
+        ("month", schemas.S), ("filename", schemas.S), ("way", schemas.S), ("hvfhs_license_num", schemas.S),
+        ("PULocationID", schemas.I), ("DOLocationID", schemas.I), ("pickup_date", schemas.DT), ("hour_of_day", schemas.I),
+        ("value", schemas.D), ("requested", schemas.B), ("matched", schemas.B), ("n", schemas.L), ("gross", schemas.D),
+        ("pay", schemas.D)),
 }
 
 
@@ -56,22 +73,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    # ------------------------------------------------------------ paths
-    def cube_path(self, name: str) -> str:
-        return f"{self.root}/cubes/{name}"
-
-    @property
-    def cache_path(self) -> str:
-        return f"{self.root}/cache/wait_hotspots"
-
-    @property
-    def recent_cache_path(self) -> str:
-        return f"{self.root}/cache/recent_wait_hotspots"
-
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/ledger"
+        # What this writer has stored since the last ledger: month -> write.
+        self._new_cubes: dict[str | None, int] = {}
+        self._new_tables: int | None = None
 
     # ------------------------------------------------------------ reads
     def _read(self, path: str, schema) -> DataFrame:
@@ -82,72 +86,101 @@ class Warehouse:
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def cube(self, name: str) -> DataFrame:
-        schema = CUBE_SCHEMAS[name]
-        return self._read(self.cube_path(name), schema).select(*schema.fieldNames())
-
-    def wait_hotspots(self) -> DataFrame:
-        return self._read(self.cache_path, schemas.WAIT_HOTSPOTS)
-
-    def recent_wait_hotspots(self) -> DataFrame:
-        return self._read(self.recent_cache_path, schemas.RECENT_WAIT_HOTSPOTS)
+    def _newest_ledger(self) -> DataFrame:
+        runs = self._read(f"{self.root}/ledger", HELD)
+        # One row by construction: a bounded broadcast.
+        return runs.join(F.broadcast(runs.agg(F.max("run").alias("run"))), "run")
 
     def ledger(self) -> DataFrame:
-        runs = self._read(self.ledger_path, schemas.struct_of(
-            *[(f.name, f.dataType) for f in schemas.LEDGER.fields], ("run", schemas.L)))
-        newest = runs.agg(F.max("run").alias("run"))
-        # One row by construction: a bounded broadcast.
-        return runs.join(F.broadcast(newest), "run").select("filename", "etag", "processed_at")
+        return self._newest_ledger().select(*schemas.LEDGER.fieldNames())
 
     def ledger_run(self) -> int:
-        runs = self._read(self.ledger_path, schemas.struct_of(("run", schemas.L)))
-        latest = runs.agg(F.max("run")).collect()[0][0]
+        latest = self._read(f"{self.root}/ledger", HELD).agg(F.max("run")).collect()[0][0]
         return -1 if latest is None else int(latest)
 
-    # ----------------------------------------------------------- writes
-    def replace_months(self, name: str, rows: DataFrame, months: list[str] | None) -> None:
-        """Make ``rows`` the whole content of ``months`` in cube ``name``.
-
-        Months are overwritten only after their rows exist; months of the
-        list with no rows are overwritten empty; other months are untouched.
-        ``months=None`` writes every month the rows hold (a fresh cube).
-        Rows are stamped with this write's id, so one narrow read of the
-        stamp column (pruned to these months) shows which months received
-        rows, without keeping the cube's output around.
-        """
+    def held(self) -> tuple[dict[str | None, int], int | None]:
+        """Which write holds each month's cubes, and which one the small
+        tables, by the newest ledger (one row a file)."""
+        rows = (self._newest_ledger().select(month_from_filename("filename").alias("month"), "cubes_write", "tables_write")
+                .distinct().collect())
+        return ({r["month"]: r["cubes_write"] for r in rows if r["cubes_write"] is not None},
+                max((r["tables_write"] for r in rows if r["tables_write"] is not None), default=None))
+
+    def cube_months(self, name: str, months: dict[str | None, int]) -> DataFrame:
+        """The rows of ``months`` in a cube, each as a given write left it."""
         schema = CUBE_SCHEMAS[name]
-        stamp = time.time_ns()
-        rows = rows.select(*schema.fieldNames())
-        if months is not None:
-            rows = rows.where(F.col("month").isin(*months))
-        (rows.withColumn(WRITE_STAMP, F.lit(stamp).cast("long"))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(self.cube_path(name)))
-        if months is None:
-            return
-        stamped = self._read(self.cube_path(name), schemas.struct_of(
-            (WRITE_STAMP, schemas.L), ("month", schemas.S)))
-        written = {r[0] for r in stamped.where(F.col("month").isin(*months)
-                                               & (F.col(WRITE_STAMP) == stamp))
-                   .select("month").distinct().collect()}
-        data_schema = schemas.T.StructType([f for f in schema.fields if f.name != "month"])
-        for month in sorted(set(months) - written):
-            empty = self.spark.createDataFrame([], data_schema)
-            empty.write.mode("overwrite").parquet(f"{self.cube_path(name)}/month={month}")
-
-    def replace_wait_hotspots(self, rows: DataFrame) -> None:
-        rows.select(*schemas.WAIT_HOTSPOTS.fieldNames()).write.mode("overwrite").parquet(
-            self.cache_path)
-
-    def replace_recent_wait_hotspots(self, rows: DataFrame) -> None:
-        rows.select(*schemas.RECENT_WAIT_HOTSPOTS.fieldNames()).write.mode("overwrite").parquet(
-            self.recent_cache_path)
+        by_write: dict[int, list[str | None]] = {}
+        for month, write in months.items():
+            by_write.setdefault(write, []).append(month)
+        wanted = F.lit(False)
+        for write, of in by_write.items():
+            own = F.col("month").isin([m for m in of if m is not None])
+            wanted = wanted | ((F.col("write") == write) & (own | F.col("month").isNull() if None in of else own))
+        rows = self._read(f"{self.root}/cubes/{name}", _with_write(schema))
+        return rows.where(wanted).select(*schema.fieldNames())
+
+    def cube(self, name: str) -> DataFrame:
+        """A cube as the newest ledger has it."""
+        return self.cube_months(name, self.held()[0])
+
+    def written_cube(self, name: str, write: int) -> DataFrame:
+        """All that one write stored of a cube."""
+        schema = CUBE_SCHEMAS[name]
+        rows = self._read(f"{self.root}/cubes/{name}", _with_write(schema))
+        return rows.where(F.col("write") == write).select(*schema.fieldNames())
+
+    def next_cube(self, name: str) -> DataFrame:
+        """A cube as it will be once the ledger is written."""
+        return self.cube_months(name, self.held()[0] | self._new_cubes)
+
+    def table(self, name: str, write: int | None) -> DataFrame:
+        schema = SMALL_TABLES[name]
+        if write is None:
+            return self.spark.createDataFrame([], schema)
+        return self._read(f"{self.root}/tables/{name}/write={write}", schema)
+
+    def wait_hotspots(self) -> DataFrame:
+        return self.table("wait_hotspots", self.held()[1])
+
+    # ----------------------------------------------------------- writes
+    def write_cube(self, name: str, rows: DataFrame, write: int | None = None) -> int:
+        """Store ``rows`` of a cube by month; returns the id of the write.
+        Readers see them once a ledger names it."""
+        write = write or time.time_ns()
+        columns = CUBE_SCHEMAS[name].fieldNames()
+        if set(HOUR_ORDER) <= set(columns):
+            rows = rows.repartitionByRange(*HOUR_ORDER).sortWithinPartitions(*HOUR_ORDER)
+        rows.select(*columns).write.partitionBy("month").parquet(f"{self.root}/cubes/{name}/write={write}")
+        return write
+
+    def write_table(self, name: str, rows: DataFrame) -> int:
+        """Store a small table whole; returns the id of the write."""
+        write = time.time_ns()
+        rows.select(*SMALL_TABLES[name].fieldNames()).write.parquet(f"{self.root}/tables/{name}/write={write}")
+        return write
+
+    def hold(self, months: list[str | None], write: int) -> None:
+        """Let the next ledger name ``write`` for the cubes of ``months``."""
+        self._new_cubes |= dict.fromkeys(months, write)
+
+    def hold_tables(self, write: int) -> None:
+        self._new_tables = write
 
     def append_ledger(self, ledger: DataFrame) -> int:
-        """Write the whole ledger as the next run; returns the run number."""
+        """Write the whole ledger as the next run; returns the run number.
+        This is the moment at which new cubes and tables count."""
+        cubes, tables = self.held()
+        cubes, tables = cubes | self._new_cubes, self._new_tables or tables
         run = self.ledger_run() + 1
-        (ledger.select("filename", "etag", "processed_at")
-         .withColumn("run", F.lit(run).cast("long"))
-         .write.mode("append").partitionBy("run").parquet(self.ledger_path))
+        held = self.spark.createDataFrame(list(cubes.items()), "held_month string, cubes_write bigint")
+        (ledger.select(*schemas.LEDGER.fieldNames())
+         .join(F.broadcast(held), month_from_filename("filename").eqNullSafe(F.col("held_month")), "left")  # a row a month
+         .drop("held_month").withColumn("tables_write", F.lit(tables).cast("bigint"))
+         .withColumn("run", F.lit(run).cast("bigint"))
+         .write.mode("append").partitionBy("run").parquet(f"{self.root}/ledger"))
+        self._new_cubes, self._new_tables = {}, None
         return run
+
+
+def _with_write(schema):
+    return schemas.struct_of(*[(f.name, f.dataType) for f in schema], ("write", schemas.L))

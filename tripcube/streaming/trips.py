@@ -19,6 +19,7 @@ from tripcube.functions.expressions import (
     month_from_filename,
     wait_seconds,
 )
+from tripcube.functions.sums import exact_sum
 from tripcube.operators.filters import shared_requests, valid_waits
 from tripcube.operators.joins import ZoneRoles, with_both_zones, with_pickup_zone
 from tripcube.sources.trips import current_versions
@@ -42,8 +43,9 @@ class ReplaceTable:
         self.path, self.finish = path, finish
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.finish(_keep_current(batch)).write.mode("overwrite").partitionBy("month").parquet(
-            self.path)
+        # Static, whatever the session says: months that have no rows any more go, too.
+        self.finish(_keep_current(batch)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            "month").parquet(self.path)
 
 
 def _finish_pay(df: DataFrame) -> DataFrame:
@@ -56,8 +58,8 @@ def run_streaming_pay_cube(stream: DataFrame, out_dir: str) -> DataFrame:
     """Gross fare and driver pay per drop and licensee, maintained as rows
     stream in; the result table is partitioned by month."""
     agg = stream.groupBy(*VERSION, "hvfhs_license_num").agg(
-        F.sum(gross_fare()).alias("total_gross_fare"),
-        F.sum("driver_pay").alias("total_driver_pay"))
+        exact_sum(gross_fare()).alias("total_gross_fare"),
+        exact_sum("driver_pay").alias("total_driver_pay"))
     path = f"{out_dir}/pay_cube"
     run_to_end(agg.writeStream.outputMode("complete").foreachBatch(ReplaceTable(path, _finish_pay)),
                f"{out_dir}/checkpoint")
