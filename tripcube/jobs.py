@@ -18,7 +18,7 @@ from tripcube.functions.expressions import MONTH_PATTERN
 from tripcube.operators import cubes
 from tripcube.operators.filters import shared_requests as shared_requests_only
 from tripcube.operators.joins import ZoneRoles, with_both_zones
-from tripcube.plans import audits, questions, refresh, rollup, sketches, windows
+from tripcube.plans import audits, fleet, questions, refresh, rollup, sketches, versions, windows
 from tripcube.plans.serving import Answers, all_answers
 from tripcube.session import shared_dir
 from tripcube.sources import tables
@@ -393,6 +393,32 @@ def serve_answers_after_refresh(spark: SparkSession, data_dir: str, warehouse: s
     return all_answers(Answers(wh, cache=False))
 
 
+class FullDisk(OSError):
+    """The made-up failure of a recovery drill."""
+
+
+class FailingOnce(Warehouse):
+    """A warehouse whose storage fails after the new cubes are written."""
+
+    def write_table(self, name: str, rows: DataFrame) -> int:
+        raise FullDisk("no space left (drill)")
+
+
+def answers_through_failed_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """A recovery drill: the five answers after a refresh that fails half-way
+    (stage 'failed'; they are the old ones) and after its rerun ('finished')."""
+    src = Inputs(spark, data_dir)
+    wh = _open_warehouse(src, src.file_ledger, "drill", warehouse)
+    try:
+        refresh.refresh_cycle(FailingOnce(spark, wh.root), src.bucket_listings, src.trip_records, src.roles)
+    except FullDisk:
+        pass  # as intended
+    failed = all_answers(Answers(wh, cache=False))
+    refresh.refresh_cycle(wh, src.bucket_listings, src.trip_records, src.roles)
+    finished = all_answers(Answers(wh, cache=False))
+    return failed.select(F.lit("failed").alias("stage"), "*").unionByName(finished.select(F.lit("finished").alias("stage"), "*"))
+
+
 def late_correction(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Apply republished drops and return the corrected months' surge cells."""
     src = Inputs(spark, data_dir)
@@ -477,6 +503,47 @@ def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.dashboard_rollup(src.current_trips(), src.roles)
 
 
+def drop_content_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A digest of every published version's trips, to notice rewritten files."""
+    return versions.drop_content_digests(Inputs(spark, data_dir).trip_records)
+
+
+def trip_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that each correction withdrew or added."""
+    return versions.trip_change_feed(Inputs(spark, data_dir).trip_records)
+
+
+def answer_coverage_over_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each answer's window was published at every bucket listing."""
+    src = Inputs(spark, data_dir)
+    return audits.answer_coverage_over_replay(src.bucket_listings, src.trip_records)
+
+
+# ------------------------------------------------------------------ fleet
+def zone_car_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups, drop-offs and the cars needed at midnight, by day and zone."""
+    src = Inputs(spark, data_dir)
+    return fleet.zone_car_balance(src.current_trips(), src.roles)
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at one moment, by day and licensee."""
+    return fleet.peak_trips_under_way(Inputs(spark, data_dir).current_trips())
+
+
+def sharing_potential(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
+    """Lone trips that could have shared a car, by month and zone pair."""
+    src = Inputs(spark, data_dir)
+    return fleet.sharing_potential(src.current_trips(), src.roles, minutes)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per zone, date and hour of the latest month, next to a forecast
+    from earlier months."""
+    src = Inputs(spark, data_dir)
+    return fleet.demand_forecast(src.current_trips(), src.roles, src.file_months())
+
+
 # -------------------------------------------------------- clock questions
 def resolve_windows(spark: SparkSession, data_dir: str, as_of=windows.DEFAULT_AS_OF) -> DataFrame:
     """Month and day windows for a clock reading."""

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcube import schemas
-from tripcube.functions.expressions import month_from_filename, year_month
+from tripcube.functions.expressions import month_from_filename, month_start, year_month
 from tripcube.operators import cubes
 from tripcube.operators.joins import ZoneRoles, bounded_broadcast
+from tripcube.sources.listings import distinct_listing, is_drop
 from tripcube.sources.trips import restrict_to_versions, tag_source
 
 VERSION = ["source_file", "source_etag"]
@@ -129,3 +130,33 @@ def correction_impact(records: DataFrame, roles: ZoneRoles) -> DataFrame:
     differs = (~F.col("old_median").eqNullSafe(F.col("new_median"))) | (
         ~F.col("old_count").eqNullSafe(F.col("new_count")))
     return both.where(differs)
+
+
+def answer_coverage_over_replay(listings: DataFrame, records: DataFrame) -> DataFrame:
+    """How much of the trailing 30 and 90 days published months covered at every
+    bucket listing, whose time is the clock, and the latest complete month.
+
+    Trips are counted per version and day once; each listing adds up the days
+    of the versions that it shows."""
+    rows = distinct_listing(listings)
+    clocks = rows.groupBy("snapshot_id").agg(F.max("listed_at").alias("listed_at"))
+    known = rows.where(is_drop()).select("snapshot_id", "object_key", "etag", month_from_filename("object_key").alias("month"))
+    today = F.to_date("listed_at")
+    windows = {"wait": 30, "shared": 90}
+    ended = F.add_months(month_start("month"), 1).cast("timestamp_ntz") <= F.col("listed_at")
+    months = known.join(clocks, "snapshot_id").groupBy("snapshot_id").agg(
+        F.max(F.when(ended, F.col("month"))).alias("surge_month"), F.collect_set("month").alias("months"))
+    daily = records.groupBy(F.col("source_file").alias("object_key"), F.col("source_etag").alias("etag"),
+                            F.to_date("pickup_datetime").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    within = lambda days: F.col("day").between(F.date_sub(today, days), F.date_sub(today, 1))
+    trips = known.join(clocks, "snapshot_id").join(daily, ["object_key", "etag"]).groupBy("snapshot_id").agg(
+        *[F.sum(F.when(within(days), F.col("n")).otherwise(0)).alias(f"{name}_trips") for name, days in windows.items()])
+
+    def covered(days: int):
+        dates = F.sequence(F.date_sub(today, days), F.date_sub(today, 1))
+        return F.size(F.filter(dates, lambda d: F.array_contains(F.coalesce("months", F.array().cast("array<string>")), year_month(d))))
+
+    whole = clocks.join(months, "snapshot_id", "left").join(trips, "snapshot_id", "left")
+    figures = [c for name, days in windows.items() for c in (
+        covered(days).alias(f"{name}_days"), F.coalesce(f"{name}_trips", F.lit(0)).alias(f"{name}_trips"))]
+    return whole.select("snapshot_id", "listed_at", "surge_month", *figures)
