@@ -95,9 +95,10 @@ def find_notices(text: bytes) -> tuple[int, list[dict]]:
         return len(words), []
     spans = [m.span() for m in WORD.finditer(text)]
     heads = np.r_[0, np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)]
+    blanks = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), np.uint8) == 32)
     places = []
     for (label, base, start), (edits, likeness, end) in found.items():
-        first = joined.count(" ", 0, start) - 1
+        first = int(np.searchsorted(blanks, start)) - 1
         last = first + joined[start:end].strip().count(" ")
         places.append({"label": label, "base": base, "edits": edits, "likeness": likeness, "first_word": first,
                        "last_word": last, "start": int(heads[spans[first][0]]), "end": int(heads[spans[last][1]])})

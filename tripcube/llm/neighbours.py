@@ -88,6 +88,14 @@ def windows(cuts: np.ndarray, blocks: int, reach: int) -> tuple[np.ndarray, np.n
     return low - low % blocks + first[low % blocks], high - high % blocks + last[high % blocks]
 
 
+def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` largest columns of every row; of equal ones the first."""
+    least = np.partition(scores, -k, axis=1)[:, -k:][:, :1]
+    above, level = scores > least, scores == least
+    room = k - above.sum(axis=1, keepdims=True)
+    return np.nonzero(above | (level & (np.cumsum(level, axis=1) <= room)))[1].reshape(-1, k)
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has only finite components, and one that is not 0."""
     sound = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -161,6 +169,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, curves: int = 6, w
 
     def meet(asking: pa.Table, block: pa.Table) -> pa.Table:
         found = {"query": [], "entries": [], "scores": []}
+        block = block.sort_by("entry")  # so that the smaller id wins a tie
         q, v = (t.column("vector").combine_chunks() for t in (asking, block))
         names = block.column("entry").to_numpy()
         q_lengths, v_lengths = (np.diff(x.offsets.to_numpy()) if len(x) else np.empty(0, int) for x in (q, v))
@@ -170,7 +179,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, curves: int = 6, w
             for start in range(0, len(a), 512):
                 scores = left[start:start + 512] @ right.T
                 few = min(k + 1, len(b))
-                best = np.argpartition(-scores, few - 1, axis=1)[:, :few]
+                best = best_columns(scores, few)
                 found["query"] += asking.column("entry").take(pa.array(a[start:start + 512])).to_pylist()
                 found["entries"] += list(names[b][best])
                 found["scores"] += list(np.take_along_axis(scores, best, axis=1))

@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -177,9 +179,11 @@ def find_secrets(text: bytes, model: SecretModel) -> list[Span]:
     patterns, and what the model tags outside of them.  Of a token that a
     pattern covers in part, as its alphabet is smaller, the rest counts too."""
     spans = pattern_spans(text)
-    fixed = list(spans)
+    fixed = sorted((a, b) for _, a, b in spans)
+    starts, reached = [a for a, _ in fixed], list(accumulate((b for _, b in fixed), max))
     for kind, start, end in model.spans(text):
-        start = max([start, *(t[2] for t in fixed if start < t[2] and t[1] < end)])
+        if before := bisect_left(starts, end):
+            start = max(start, reached[before - 1])
         if start < end:
             spans.append((kind, start, end))
     if not spans:
@@ -189,6 +193,24 @@ def find_secrets(text: bytes, model: SecretModel) -> list[Span]:
     return sorted(((k, point(a), point(b)) for k, a, b in spans), key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def span_finder(spans: list[Span]) -> Callable[[int], Span | None]:
+    """The first of ``spans`` (by kind, then start; none overlaps its own kind)
+    that covers a position."""
+    kinds: dict[str, list[Span]] = {}
+    for span in spans:
+        kinds.setdefault(span[0], []).append(span)
+    starts = {kind: [s[1] for s in of] for kind, of in kinds.items()}
+
+    def covering(at: int) -> Span | None:
+        for kind, of in kinds.items():
+            i = bisect_right(starts[kind], at)
+            if i and at < of[i - 1][2]:
+                return of[i - 1]
+        return None
+
+    return covering
+
+
 def labelled_runs(text: bytes) -> list[dict]:
     """The text's runs with tags taken from the patterns' spans.  Each secret
     comes again with random values and other names before it, as the patterns
@@ -198,11 +220,11 @@ def labelled_runs(text: bytes) -> list[dict]:
     told = []
 
     def tell(text: bytes, spans: list[Span]) -> list[Span]:
-        met = []
+        met, covering = [], span_finder(spans)
         for run in runs(text):
             tags, held = [], None
             for token in run:
-                inside = next((s for s in spans if s[1] <= token[0] < s[2]), None)
+                inside = covering(token[0])
                 tags.append(OUTSIDE if inside is None else INSIDE if inside == held else BEGIN)
                 held = inside
             met += [("model", *token) for token, tag in zip(run, tags) if tag == BEGIN]
