@@ -4,7 +4,7 @@ from stored cubes."""
 import datetime as dt
 
 from tripcube import jobs, schemas
-from tripcube.compare import same_rows
+from .compare import same_rows
 from tripcube.sources.tables import table_path
 from tripcube.sources.zones import read_lookup_csv
 

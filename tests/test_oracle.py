@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tripcube import jobs
-from tripcube.compare import duckdb_rows, same_rows
+from .compare import duckdb_rows, same_rows
 from tripcube.oracle import oracle_queries
 
 STATEMENTS = oracle_queries()

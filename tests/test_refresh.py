@@ -8,7 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from tripcube.compare import same_rows
+from .compare import same_rows
 from tripcube.operators.joins import ZoneRoles
 from tripcube.plans import refresh
 from tripcube.sources.warehouse import Warehouse

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tripcube import jobs
-from tripcube.compare import same_rows
+from .compare import same_rows
 from tripcube.plans import refresh
 from tripcube.plans.serving import Answers
 from tripcube.sources.warehouse import Warehouse

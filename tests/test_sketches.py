@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tripcube import jobs
-from tripcube.compare import duckdb_rows
+from .compare import duckdb_rows
 
 CURRENT = """cur AS (
   SELECT t.*, nullif(regexp_extract(t.source_file, '\\d{4}-\\d{2}'), '') AS month

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tripcube import jobs, schemas
-from tripcube.compare import same_rows
+from .compare import same_rows
 from tripcube.operators import cubes
 from tripcube.operators.joins import ZoneRoles
 from tripcube.plans import refresh

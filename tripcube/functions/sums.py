@@ -1,8 +1,9 @@
 """Sums of money that do not depend on the order of their rows.
 
 Adding doubles gives slightly different results in every order, so the same
-trips would yield other bits on another cluster.  Whole dollars and what is left
-of them (in steps of 2**-30) are therefore added as integers.
+trips would yield other bits on another cluster.  Whole dollars, what is left of
+them in steps of 2**-30, and what is left of those in steps of 2**-52 are therefore
+added as integers.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STEPS = float(1 << 30)
+COARSE, FINE = float(1 << 30), float(1 << 22)
 
 
 def exact_sum(amount: str | Column) -> Column:
@@ -18,5 +19,7 @@ def exact_sum(amount: str | Column) -> Column:
     at all gives NULL."""
     value = F.col(amount) if isinstance(amount, str) else amount
     dollars = F.floor(value)
-    left = F.round((value - dollars) * STEPS).cast("bigint")
-    return F.sum(dollars).cast("double") + F.sum(left).cast("double") / STEPS
+    left = (value - dollars) * COARSE
+    rest = F.round((left - F.floor(left)) * FINE).cast("bigint")
+    return (F.sum(dollars).cast("double") + F.sum(F.floor(left)).cast("double") / COARSE
+            + F.sum(rest).cast("double") / (COARSE * FINE))

@@ -631,27 +631,30 @@ def rush_cube_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------- trip streaming
-def streaming_pay_cube(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def streaming_pay_cube(spark: SparkSession, data_dir: str, state: str | None = None,
+                   files_per_batch: int = 1) -> DataFrame:
     """Pay cube maintained from the stream of trip rows.  Given the same
     ``state`` folder again, the stream resumes where it stopped."""
     out = state or shared_dir(spark, "stream-pay")
     return trip_streams.run_streaming_pay_cube(
-        trip_stream(spark, f"{data_dir}/trip_records.parquet"), out)
+        trip_stream(spark, f"{data_dir}/trip_records.parquet", files_per_batch=files_per_batch), out)
 
 
-def streaming_shared_cube(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def streaming_shared_cube(spark: SparkSession, data_dir: str, state: str | None = None,
+                   files_per_batch: int = 1) -> DataFrame:
     """Shared cube maintained from the stream of trip rows.  Given the same
     ``state`` folder again, the stream resumes where it stopped."""
     src = Inputs(spark, data_dir)
     out = state or shared_dir(spark, "stream-shared")
     return trip_streams.run_streaming_shared_cube(
-        trip_stream(spark, f"{data_dir}/trip_records.parquet"), src.roles, out)
+        trip_stream(spark, f"{data_dir}/trip_records.parquet", files_per_batch=files_per_batch), src.roles, out)
 
 
-def streaming_daily_wait_histogram(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def streaming_daily_wait_histogram(spark: SparkSession, data_dir: str, state: str | None = None,
+                   files_per_batch: int = 1) -> DataFrame:
     """Daily wait histogram maintained from the stream of trip rows.  Given the same
     ``state`` folder again, the stream resumes where it stopped."""
     src = Inputs(spark, data_dir)
     out = state or shared_dir(spark, "stream-wait")
     return trip_streams.run_streaming_daily_wait_histogram(
-        trip_stream(spark, f"{data_dir}/trip_records.parquet"), src.roles, out)
+        trip_stream(spark, f"{data_dir}/trip_records.parquet", files_per_batch=files_per_batch), src.roles, out)

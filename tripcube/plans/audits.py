@@ -110,9 +110,9 @@ def correction_impact(records: DataFrame, roles: ZoneRoles) -> DataFrame:
     ranked = versions.withColumn("_rank", F.row_number().over(newest_first)).withColumn(
         "_versions", F.count(F.lit(1)).over(Window.partitionBy("source_file")))
     pair = ranked.where((F.col("_versions") >= 2) & (F.col("_rank") <= 2))
-    # One or two rows per republished file: metadata, not data.
-    pair_b = F.broadcast(pair.select(F.col("source_file").alias("filename"), "source_etag",
-                                     "_rank"))
+    # Two rows per republished file: metadata, not data.
+    pair_b = bounded_broadcast(pair.select(F.col("source_file").alias("filename"), "source_etag",
+                                           "_rank"))
     rows = restrict_to_versions(records, pair, VERSION)
     tagged = tag_source(rows, keep_version=True).join(pair_b, ["filename", "source_etag"])
     cells = cubes.surge_cube(tagged, roles, by=("month", "_rank"))

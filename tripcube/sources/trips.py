@@ -24,11 +24,6 @@ from tripcube.sources.listings import version_tag
 MAX_INLINE_VERSIONS = 256
 
 
-def version_table(trips: DataFrame) -> DataFrame:
-    """One row per published version: source_file, source_etag, published_at."""
-    return trips.select("source_file", "source_etag", "published_at").distinct()
-
-
 def latest_versions(trips: DataFrame) -> DataFrame:
     """The current version of each file: its greatest published_at."""
     return trips.groupBy("source_file").agg(F.max("published_at").alias("published_at"))

@@ -23,8 +23,8 @@ def listing_stream(spark: SparkSession, folder: str, glob: str | None = None) ->
     return parquet_stream(spark, folder, schemas.BUCKET_LISTINGS, glob)
 
 
-def trip_stream(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    return parquet_stream(spark, folder, schemas.TRIP_RECORDS, glob)
+def trip_stream(spark: SparkSession, folder: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    return parquet_stream(spark, folder, schemas.TRIP_RECORDS, glob, files_per_batch)
 
 
 def run_to_end(writer, checkpoint: str):
