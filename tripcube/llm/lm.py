@@ -8,7 +8,7 @@ expectation-maximisation on documents that are left out of the counts meanwhile,
 so that they fit texts which the counts don't know.
 
 Counts cover the whole corpus and grow with it, so they never come together in
-one place.  Texts are packed into blocks of some million words.  A block asks for
+one place.  Texts are packed into blocks of about a million words.  A block asks for
 the counts of its distinct words and pairs once, however often it has them, from
 the shard that adds up each of them over all blocks.  A shard answers with numbers
 in the order in which it was asked.
@@ -30,7 +30,7 @@ from tripcube.llm.arrow import slices, utf8
 from tripcube.session import stored
 
 #: Words in a block, and words of the corpus for each shard of the counts.
-BLOCK_WORDS, SHARD_WORDS = 2_000_000, 4_000_000
+BLOCK_WORDS, SHARD_WORDS = 1_000_000, 2_000_000
 #: What documents are for: only scored, counted, or counted and used for weights.
 SCORED, COUNTED, TUNING = 0, 1, 2
 END = xxhash.xxh64_intdigest(b"")  # no word is empty
