@@ -3,6 +3,7 @@ in between) give the batch answer, superseded versions drop out even when
 they arrive last, and listing streams resume after the last snapshot."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -196,3 +197,20 @@ def test_a_later_correction_empties_its_month(spark, scratch, mode):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
     assert found == [{"2024-10": 3, "2024-09": 1}, {"2024-09": 1}]
+
+
+def test_batches_leave_stored_counts_alone_and_totals_drop_old_versions(spark, scratch):
+    day = dt.datetime(2024, 11, 1)
+    old, new = rows_for("2024-10", '"old"', day, 10.0), rows_for("2024-10", '"new"', day + dt.timedelta(days=9), 30.0)
+    inbox, counts = f"{scratch}/inbox", Path(scratch, "pay", "counts")
+    stored = {}
+    for i, rows in enumerate([old[:2], new[:1], old[2:], new[1:]]):
+        drop_file(spark, inbox, f"part-{i}", rows)
+        pay = trip_streams.run_streaming_pay_cube(trip_stream(spark, inbox), f"{scratch}/pay", compact_every=3)
+        now = {p: p.stat().st_mtime_ns for p in counts.rglob("*.parquet")}
+        assert stored.items() <= now.items()
+        stored = now
+    assert same_rows([tuple(r) for r in pay.collect()],
+                     [tuple(r) for r in cubes.pay_cube(tag_source(trips_df(spark, new))).collect()])[0]
+    totals = spark.read.parquet(str(counts / "totals"))
+    assert [(r.source_etag, r.batch) for r in totals.collect()] == [('"new"', 2)]
