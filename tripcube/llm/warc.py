@@ -7,7 +7,8 @@ payload with one page id; pages with an equal one become revisit records that
 refer to it.  A page that was crawled again has several records under its id,
 so a revisit's payload is the one with its page id and its digest.
 
-Archives lie on any storage that pyarrow can open and all executors reach.
+Archives lie on any storage that pyarrow can open and all executors reach.  On S3
+(``s3a://`` as well) pyarrow takes keys and region from the usual AWS variables.
 """
 
 from __future__ import annotations
@@ -136,10 +137,16 @@ def read_records(file: BinaryIO, keep_payload: bool = True) -> Iterator[dict]:
                "payload": b"".join(kept) if keep_payload and not revisit else None}
 
 
+def arrow_uri(uri: str) -> str:
+    """An address as pyarrow knows it: Hadoop has other names for S3."""
+    scheme, sign, path = uri.partition("://")
+    return f"s3://{path}" if sign and scheme in ("s3a", "s3n") else uri
+
+
 def _opened(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:") or "://" not in uri:
         return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def with_holders(pages: DataFrame) -> DataFrame:
