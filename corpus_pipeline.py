@@ -28,25 +28,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every class of near copies
     (word 5-grams, similarity 0.8 or more), and that one once."""
-    # Documents without an id get one from their text, above all usual ids.
-    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    named = docs.withColumn("_id", F.coalesce("doc_id", stand_in))
-    classes = similar.similar_classes(named.select(F.col("_id").alias("doc_id"), "text"))
-    copies = classes.where("component_id != doc_id").select(F.col("doc_id").alias("_id"))
-    # Rows that repeat an id and its text are one document.
-    return (named.join(copies, "_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-            .dropDuplicates(["_id", "_text"]).select(*docs.columns))
+    # Texts that share an id are told apart; those without one come last.
+    key = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.xxhash64("text").alias("hash"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    classes = similar.similar_classes(rows.select("key", "row.text"), id_column="key")
+    copies = classes.where("component_id != key").select("key")
+    return rows.join(copies, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in texts by a mask; ``n_chars`` follows the new text."""
+    """Replace secrets in texts by a mask; ``n_chars``, if there, follows the new text."""
     model = secrets.train(docs)
-    found = docs.withColumn("_spans", secrets.secret_spans(model, F.col("text")))
-    changed = F.size("_spans") > 0
-    return (found.withColumn("text", secrets.masked(F.col("text"), F.col("_spans")))
-            .withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType))
-                        .otherwise(F.col("n_chars")))
-            .select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), secrets.secret_spans(model, F.col("text")).alias("spans"))
+    rows = rows.withColumn("text", secrets.masked(F.col("row.text"), F.col("spans")))
+    if "n_chars" not in docs.columns:
+        return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    n_chars = F.when(F.size("spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    return (rows.select(F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars).alias("row"))
+            .select("row.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -123,6 +123,32 @@ def test_one_row_stays_of_repeated_documents(spark, documents):
         (False, 0), (False, 1), (False, 2), (False, 3), (True, 0)]
 
 
+def test_another_text_under_the_id_of_a_copy_stays(spark, documents):
+    rng = random.Random(17)
+    first, other, third = (" ".join(str(rng.randint(0, 999)) for _ in range(50)) for _ in range(3))
+    rows = documents([first, first, other, third])
+    rows = rows.withColumn("doc_id", F.ceil(F.col("doc_id") / 2))  # 0, 1, 1, 2
+    kept = corpus_pipeline.keep_one_of_each(spark, rows, "")
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(0, first), (1, other), (2, third)]
+
+
+def test_masking_keeps_other_columns(spark, documents):
+    # A made-up credential; columns have names that the stage may use inside.
+    rows = documents(['é token = "04dbebab91ab85687d33eeaaf9ac699e1188f962" end', "plain", None, ""])
+    named = rows.drop("n_chars").withColumns({name: F.lit(name) for name in ("_id", "_text", "_spans", "row", "spans", "key", "hash")})
+    for table in (rows, named):
+        done = corpus_pipeline.mask_secrets(spark, corpus_pipeline.keep_one_of_each(spark, table, ""), "")
+        assert done.columns == table.columns
+        found = {r["doc_id"]: r.asDict() for r in done.collect()}
+        for row in table.collect():
+            expected = row.asDict()
+            if row["doc_id"] == 0:
+                expected["text"] = 'é [secret]" end'
+                if "n_chars" in expected:
+                    expected["n_chars"] = len(expected["text"])
+            assert found[row["doc_id"]] == expected
+
+
 def test_cutting_plan_places_every_piece():
     rng = np.random.default_rng(3)
     for n in (0, 1, 7, 2000):

@@ -32,11 +32,17 @@ def model():
                        rounds=5)
 
 
-@pytest.mark.parametrize("work", ["notices", "secrets", "labels"])
+def masking(n):
+    text = "é token " * n
+    secrets.without(text, [{"start": at, "end": at + 5} for at in range(2, len(text), 8)], "[secret]")
+
+
+@pytest.mark.parametrize("work", ["notices", "secrets", "labels", "masks"])
 def test_twice_the_hits_take_about_twice_the_time(model, work):
     run, text = {"notices": (licenses.find_notices, lambda n: b"all rights reserved, cc by. " * n * 8),
                  "secrets": (lambda t: secrets.find_secrets(t, model), secretive),
-                 "labels": (secrets.labelled_runs, lambda n: secretive(n // 5))}[work]
+                 "labels": (secrets.labelled_runs, lambda n: secretive(n // 5)),
+                 "masks": (masking, lambda n: n * 20)}[work]
     assert taken(run, text(3000)) < 3.2 * taken(run, text(1500)) + 0.05
 
 

@@ -332,15 +332,23 @@ def secret_spans(model: SecretModel, text: Column) -> Column:
     return spans(text)
 
 
+def without(text: str, spans: list[dict], mask: str) -> str:
+    """``text`` with a mask for every span (by start; of overlapping spans, the
+    first)."""
+    parts, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            parts += [text[at:span["start"]], mask]
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]])
+
+
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """The text with every span (ascending; overlaps count as one) replaced."""
-    so_far = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
 
-    def step(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        hidden = F.when(span["start"] >= done["at"], F.concat(done["out"], kept, F.lit(mask))).otherwise(done["out"])
-        return F.struct(hidden.alias("out"), F.greatest(span["end"], done["at"]).alias("at"))
+    @F.arrow_udf("string")
+    def replaced(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([t.as_py() and without(t.as_py(), s.as_py(), mask) for t, s in zip(texts, spans)], pa.string())
 
-    whole = F.aggregate(spans, so_far, step, lambda done: F.concat(done["out"], F.substring(
-        text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    found = F.size(spans) > 0
+    return F.when(found, replaced(F.when(found, text), spans)).otherwise(text)
