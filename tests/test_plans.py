@@ -7,13 +7,17 @@ import io
 import os
 
 import pytest
+from pyspark.sql import Row
 
 from tripcube import jobs
 from tripcube.operators import cubes
 from tripcube.plans import refresh
 from tripcube.plans.serving import Answers
+from tripcube.sources.trips import rows_of_versions
 from tripcube.sources.warehouse import Warehouse
 
+from .builders import FILE, trip, trips_df
+
 
 def plan_of(df) -> str:
     buf = io.StringIO()
@@ -33,11 +37,25 @@ def test_surge_rows_prune_push_and_broadcast(spark, data_dir):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "GreaterThan(trip_miles,0.0)" in plan
     assert "IsNotNull(base_passenger_fare)" in plan
-    assert "EqualTo(published_at" in plan  # the current version is pushed into the scan
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line and "trip_miles" in line)
+    assert "(source_file," in pushed and "(published_at," in pushed  # current versions only
     scan = [line for line in plan.splitlines() if "ReadSchema" in line and "trip_miles" in line]
     assert scan and "tips" not in scan[0] and "wav_match_flag" not in scan[0]
 
 
+def test_any_number_of_versions_is_pushed_into_the_scan(spark, scratch):
+    records = trips_df(spark, [trip(etag=etag) for etag in ('"1"', "it's", "back\\slash", '"2"', None)])
+    records.write.parquet(f"{scratch}/trips")
+    stored = spark.read.schema(records.schema).parquet(f"{scratch}/trips")
+    wanted = [Row(source_file=FILE.format("2024-12"), source_etag=e) for e in ("it's", "back\\slash", None)]
+    others = [Row(source_file=f"other-{i}", source_etag='"2"') for i in range(1000)]
+    for rows in (wanted, wanted + others):
+        found = rows_of_versions(stored, rows, ["source_file", "source_etag"])
+        assert sorted(str(r["source_etag"]) for r in found.collect()) == ["None", "back\\slash", "it's"]
+        plan = plan_of(found)
+        assert "In(source_etag," in plan and "Join" not in plan
+
+
 @pytest.mark.parametrize("name", ["surge_cube", "wait_distribution", "shared_cube", "pay_cube",
                                   "driver_pay_share", "worst_wait_zones", "rush_hour_shift",
                                   "profile_drop_quality", "pay_share_over_replay"])

@@ -25,13 +25,7 @@ from tripcube.sources import tables
 from tripcube.sources import trips as trip_source
 from tripcube.sources.listings import LOOKUP_KEY
 from tripcube.sources.listings import list_drops as listed_drops
-from tripcube.sources.trips import (
-    MAX_INLINE_VERSIONS,
-    current_versions,
-    latest_versions,
-    restrict_to_versions,
-    tag_source,
-)
+from tripcube.sources.trips import latest_versions, rows_of_versions, tag_source
 from tripcube.sources.warehouse import Warehouse
 from tripcube.sources.zones import current_lookup_lines, zones_from_lines
 from tripcube.sources.zones import scan_zones as zone_columns
@@ -98,12 +92,8 @@ class Inputs:
 
     def current_trips(self) -> DataFrame:
         """Each file's current version, tagged with filename and month."""
-        rows = self.current_version_rows()
-        if len(rows) > MAX_INLINE_VERSIONS:
-            return tag_source(current_versions(self.trip_records))
-        versions = self.spark.createDataFrame(rows, "source_file string, published_at timestamp_ntz")
-        return tag_source(restrict_to_versions(self.trip_records, versions,
-                                               ["source_file", "published_at"]))
+        return tag_source(rows_of_versions(self.trip_records, self.current_version_rows(),
+                                           ["source_file", "published_at"]))
 
     def files_of_month(self, month: str | None) -> list[str]:
         """Current drop files named with ``month``."""

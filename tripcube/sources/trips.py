@@ -5,24 +5,20 @@ keyed by ``(source_file, source_etag)``.  Questions read each file's current
 version (greatest ``published_at``); refreshes read exactly the versions a
 listing names.  The set of versions is metadata (one row per published file
 version), so it is resolved first and turned into a filter that Parquet can
-push into the scan; only if it were ever very large does it become a join.
+push into the scan.
 """
 
 from __future__ import annotations
 
 import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripcube import schemas
-from tripcube.functions.expressions import month_from_filename, ntz_literal
+from tripcube.functions.expressions import month_from_filename
 from tripcube.sources.listings import version_tag
 
-# Up to this many versions are inlined as a pushed-down scan filter.
-MAX_INLINE_VERSIONS = 256
-
 
 def latest_versions(trips: DataFrame) -> DataFrame:
     """The current version of each file: its greatest published_at."""
@@ -30,37 +26,37 @@ def latest_versions(trips: DataFrame) -> DataFrame:
 
 
 def restrict_to_versions(trips: DataFrame, versions: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows of ``trips`` whose ``cols`` equal a row of ``versions``.
+    """Rows of ``trips`` whose ``cols`` equal a row of ``versions``, which is
+    small metadata and is fetched once."""
+    return rows_of_versions(trips, versions.select(*cols).distinct().collect(), cols)
+
+
+def rows_of_versions(trips: DataFrame, rows: list[Row], cols: list[str]) -> DataFrame:
+    """Rows of ``trips`` whose ``cols`` equal one of ``rows``.
 
-    The version list is small metadata; it is fetched once and inlined as an
-    OR of equalities, which Catalyst pushes into the Parquet scan so row
-    groups of other versions are skipped.  A list too long to inline becomes
-    a left-semi join, which adaptive execution broadcasts once it has
-    measured the version side.
+    The values of each column go into the scan, which skips the row groups (or
+    folders) of other files and versions; what is left is looked up among the
+    wanted pairs.
     """
-    wanted = versions.select(*cols).distinct()
-    rows = wanted.limit(MAX_INLINE_VERSIONS + 1).collect()
-    if len(rows) > MAX_INLINE_VERSIONS:
-        return trips.join(wanted, cols, "left_semi")
     if not rows:
         return trips.where(F.lit(False))
-    clauses: list[Column] = []
-    for row in rows:
-        parts = [
-            F.col(c).isNull() if row[c] is None else (F.col(c) == _literal(row[c]))
-            for c in cols
-        ]
-        clauses.append(reduce(lambda a, b: a & b, parts))
-    return trips.where(reduce(lambda a, b: a | b, clauses))
-
-
-def _literal(value) -> Column:
-    """A literal equal to a collected value.  Timestamps here are zone-less,
-    so they are rebuilt from their wall-clock text rather than through any
-    session or system time zone."""
+    for name in cols:
+        values = {row[name] for row in rows}
+        known = f"{name} IN ({', '.join(sorted(_literal(v) for v in values - {None})) or 'NULL'})"
+        trips = trips.where(f"{known} OR {name} IS NULL" if None in values else known)
+    if len(rows) == 1:
+        return trips
+    kinds = dict(trips.select(*cols).dtypes)
+    pairs = ", ".join(f"struct({', '.join(_literal(row[name], kinds[name]) for name in cols)})" for row in rows)
+    return trips.where(f"struct({', '.join(cols)}) IN ({pairs})")
+
+
+def _literal(value: str | datetime.datetime | None, kind: str = "string") -> str:
+    """A fetched value in SQL.  Timestamps here are zone-less, so their
+    wall-clock text stands for them whatever the session's time zone."""
     if isinstance(value, datetime.datetime):
-        return ntz_literal(value)
-    return F.lit(value)
+        return f"TIMESTAMP_NTZ '{value}'"
+    return f"CAST(NULL AS {kind})" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def current_versions(trips: DataFrame) -> DataFrame:
