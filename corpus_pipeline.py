@@ -39,13 +39,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in texts by a mask; ``n_chars``, if there, follows the new text."""
     model = secrets.train(docs)
-    rows = docs.select(F.struct("*").alias("row"), secrets.secret_spans(model, F.col("text")).alias("spans"))
-    rows = rows.withColumn("text", secrets.masked(F.col("row.text"), F.col("spans")))
-    if "n_chars" not in docs.columns:
-        return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
-    n_chars = F.when(F.size("spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
-    return (rows.select(F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars).alias("row"))
-            .select("row.*"))
+    rows = docs.select(F.struct("*").alias("row"), secrets.without_secrets(model, F.col("text")).alias("text"))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(F.col("text") != F.col("row.text"), length).otherwise(F.col("row.n_chars")))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def model():
 
 def masking(n):
     text = "é token " * n
-    secrets.without(text, [{"start": at, "end": at + 5} for at in range(2, len(text), 8)], "[secret]")
+    secrets.without(text, [("hex", at, at + 5) for at in range(2, len(text), 8)], "[secret]")
 
 
 @pytest.mark.parametrize("work", ["notices", "secrets", "labels", "masks"])

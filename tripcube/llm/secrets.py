@@ -332,23 +332,30 @@ def secret_spans(model: SecretModel, text: Column) -> Column:
     return spans(text)
 
 
-def without(text: str, spans: list[dict], mask: str) -> str:
-    """``text`` with a mask for every span (by start; of overlapping spans, the
-    first)."""
+def without(text: str, spans: list[Span], mask: str) -> str:
+    """``text`` with a mask for every span (by start; overlaps count as one)."""
     parts, at = [], 0
-    for span in spans:
-        if span["start"] >= at:
-            parts += [text[at:span["start"]], mask]
-        at = max(at, span["end"])
+    for _, start, end in spans:
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
     return "".join([*parts, text[at:]])
 
 
-def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with every span (ascending; overlaps count as one) replaced."""
+def without_secrets(model: SecretModel, text: Column, mask: str = "[secret]") -> Column:
+    """The text with every secret replaced.  Null stays null.
 
-    @F.arrow_udf("string")
-    def replaced(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([t.as_py() and without(t.as_py(), s.as_py(), mask) for t, s in zip(texts, spans)], pa.string())
+    Secrets are found and replaced in one call, so that a task needs one Python
+    worker, and only changed texts come back from it."""
 
-    found = F.size(spans) > 0
-    return F.when(found, replaced(F.when(found, text), spans)).otherwise(text)
+    @F.arrow_udf("string")
+    def changed(texts: pa.Array) -> pa.Array:
+        data, at = utf8(texts)
+        found = []
+        for a, b in zip(at[:-1], at[1:]):
+            whole = data[a:b].tobytes()
+            spans = find_secrets(whole, model)
+            found.append(without(whole.decode(), spans, mask) if spans else None)
+        return pa.array(found, pa.string())
+
+    return F.coalesce(changed(text), text)
