@@ -4,7 +4,9 @@ tolerance.  Used by the tests and by anyone validating a deployment."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 
 import duckdb
@@ -21,6 +23,13 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
+def plan_of(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
+
+
 def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):

@@ -3,12 +3,13 @@ order, an unchanged listing writes nothing, a correction replaces one month
 only, an emptied month is cleared, and a bad drop stays pending."""
 
 import datetime as dt
+import glob
 
 import pytest
 
 from pyspark.sql import functions as F
 
-from .compare import same_rows
+from .compare import plan_of, same_rows
 from tripcube.operators.joins import ZoneRoles
 from tripcube.plans import refresh
 from tripcube.sources.warehouse import Warehouse
@@ -241,6 +242,22 @@ def test_a_drop_without_a_month_in_its_name_enters_the_cubes(spark, scratch):
     assert {r.month: r.trip_count for r in wh.cube("surge_cube").collect()} == {"2024-09": 3, None: 3}
 
 
+def test_trips_pass_one_by_one_into_their_measures(spark, scratch, monkeypatch):
+    records, roles = setup(spark, month_rows("2024-09", '"a"') + month_rows("2024-10", '"b"'))
+    wh, written = Warehouse(spark, scratch), {}
+    write = Warehouse.write_cube
+    monkeypatch.setattr(Warehouse, "write_cube", lambda self, name, rows, *args: (
+        written.update({name: rows}), write(self, name, rows, *args))[1])
+    drops = [(FILE.format("2024-09"), '"a"'), (FILE.format("2024-10"), '"b"')]
+    refresh.refresh_cycle(wh, listings_df(spark, listing(1, drops)), records, roles)
+    first = next(iter(written))
+    plan = plan_of(written[first])
+    assert not any(step in plan for step in ("Aggregate", "Exchange", "Sort", "Generate"))
+    # Nor are they sorted to be written: there are no folders by month.
+    assert not glob.glob(f"{scratch}/cubes/{first}/write=*/month=*")
+    assert {r.month: r.trip_count for r in wh.cube("surge_cube").collect()} == {"2024-09": 3, "2024-10": 3}
+
+
 def test_one_hour_lies_in_few_files(spark, scratch):
     wh = Warehouse(spark, scratch)
     rows = spark.range(24000).selectExpr(
