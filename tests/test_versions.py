@@ -16,6 +16,7 @@ from tripcube.sources.warehouse import Warehouse
 from tripcube.sources.zones import scan_zones
 
 from .builders import FILE, trip, trips_df, write_tables, zones_df
+from .compare import plan_of
 
 DAY = dt.datetime(2024, 12, 2)
 
@@ -59,6 +60,18 @@ def test_a_rewrite_that_keeps_size_and_time_is_noticed(spark, scratch):
     assert refreshed(20.0)[1] == []
 
 
+def test_change_feed_moves_trips_once_and_by_all_their_values(spark):
+    before = [trip(tips=0.0), trip(tips=0.0), trip(tips=1.0), trip(airport_fee=None)]
+    after = [trip(tips=-0.0), trip(tips=0.0), trip(tips=2.0), trip(airport_fee=None), trip(airport_fee=None)]
+    later = {"source_etag": '"e2"', "published_at": DAY + dt.timedelta(days=90)}
+    feed = versions.trip_change_feed(trips_df(spark, before + [r | later for r in after]).repartition(5))
+    assert sorted((r["change"], r["copies"], r["tips"], r["airport_fee"]) for r in feed.where("tips > 0").collect()) == [
+        ("added", 1, 2.0, 0.0), ("removed", 1, 1.0, 0.0)]
+    assert [(r["change"], r["copies"], r["airport_fee"]) for r in feed.where("tips = 0").collect()] == [("added", 1, None)]
+    plan = plan_of(feed)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "REPARTITION_BY_COL" in plan
+
+
 def test_fleet_questions_by_hand(spark):
     at = lambda hour, minute=0, day=0: DAY + dt.timedelta(days=day, hours=hour, minutes=minute)
     rides = [(1, 2, at(8), at(8, 30)), (1, 2, at(8, 4), at(8, 30)), (1, 2, at(8, 10), at(9)), (2, 1, at(8, 30), at(9)),
