@@ -214,3 +214,13 @@ def test_batches_leave_stored_counts_alone_and_totals_drop_old_versions(spark, s
                      [tuple(r) for r in cubes.pay_cube(tag_source(trips_df(spark, new))).collect()])[0]
     totals = spark.read.parquet(str(counts / "totals"))
     assert [(r.source_etag, r.batch) for r in totals.collect()] == [('"new"', 2)]
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    rows = rows_for("2024-10", '"a"', dt.datetime(2024, 11, 1), 10.0)
+    folder = write_tables(spark, f"{scratch}/data")
+    for i, row in enumerate(rows):
+        drop_file(spark, f"{folder}/trip_records.parquet", f"part-{i}", [row])
+    waits = jobs.streaming_daily_wait_histogram(spark, folder, f"{scratch}/state")
+    assert sum(r["n"] for r in waits.collect()) == len(rows)
+    assert len(list(Path(scratch, "state", "counts", "batches").glob("batch=*"))) == 1
