@@ -2,8 +2,6 @@
 the Parquet scan, drop versions are pushed down, no Python runs per row, and
 serving reads only the needed month partitions."""
 
-import contextlib
-import io
 import os
 
 import pytest
@@ -11,19 +9,15 @@ from pyspark.sql import Row
 
 from tripcube import jobs
 from tripcube.operators import cubes
-from tripcube.plans import refresh
+from tripcube.operators.joins import ZoneRoles
+from tripcube.plans import refresh, rollup
 from tripcube.plans.serving import Answers
-from tripcube.sources.trips import rows_of_versions
+from tripcube.sources.trips import rows_of_versions, tag_source
 from tripcube.sources.warehouse import Warehouse
+from tripcube.sources.zones import scan_zones
 
-from .builders import FILE, trip, trips_df
-
-
-def plan_of(df) -> str:
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain(mode="formatted")
-    return buf.getvalue()
+from .builders import FILE, trip, trips_df, zones_df
+from .compare import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +59,15 @@ def test_no_python_evaluation(spark, data_dir, name):
         assert marker not in plan
 
 
+def test_rollup_repeats_no_value_per_level(spark):
+    rows = [trip(base_passenger_fare=fare, PULocationID=zone) for fare, zone in ((1.0, 1), (2.0, 2), (6.0, 3), (9.0, 4))]
+    table = rollup.dashboard_rollup(tag_source(trips_df(spark, rows)), ZoneRoles(scan_zones(zones_df(spark))))
+    medians = {(r["level"], r["pickup_zone"] or r["pickup_borough"]): r["median_dollars_per_mile"] for r in table.collect()}
+    assert medians == {("month", None): 4.0, ("borough", "Northside"): 1.0, ("borough", "Southside"): 4.0, ("borough", "N/A"): 9.0,
+                       ("zone", "Harbor Point"): 1.0, ("zone", "Mill Yard"): 4.0, ("zone", "Outer Field"): 9.0}
+    assert "Generate" not in plan_of(table)
+
+
 def test_serving_prunes_month_partitions(spark, data_dir, scratch):
     src = jobs.Inputs(spark, data_dir)
     wh = Warehouse(spark, scratch)

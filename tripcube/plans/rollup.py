@@ -3,6 +3,9 @@ where a reader clicks from a total down to its parts."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,22 +21,23 @@ LEVELS = {"month": [], "borough": NAMES[:1], "zone": NAMES}
 GROUP = ["month", "level", *NAMES]
 
 
-def _at_every_level(rows: DataFrame) -> DataFrame:
-    """Each row once per level, without the names finer than the level."""
-    levels = [F.struct(F.lit(level).alias("level"),
-                       *[(F.col(n) if n in kept else F.lit(None).cast("string")).alias(n) for n in NAMES])
-              for level, kept in LEVELS.items()]
+def _at_level(rows: DataFrame, level: str) -> DataFrame:
+    """Rows without the names finer than ``level``."""
     others = [c for c in rows.columns if c not in NAMES]
-    return (rows.select(*others, F.explode(F.array(*levels)).alias("_at"))
-            .select(*others, "_at.*"))
+    names = [(F.col(n) if n in LEVELS[level] else F.lit(None).cast("string")).alias(n) for n in NAMES]
+    return rows.select(*others, F.lit(level).alias("level"), *names)
+
+
+def _at_every_level(make: Callable[[str], DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [make(level) for level in LEVELS])
 
 
 def _percentiles(trips: DataFrame, value, probs, names) -> DataFrame:
-    """Exact percentiles per group of every level.  Values are counted per
-    zone first, so that only distinct values are repeated per level."""
-    counted = (trips.groupBy("month", *NAMES, value.alias("_value")).agg(F.count(F.lit(1)).alias("n")))
-    found = exact_percentiles(_at_every_level(counted), GROUP, "_value", probs, names,
-                              count_name=None, weight="n")
+    """Exact percentiles per group of every level.  Each level has tasks of its
+    own, so that none holds a value more than once."""
+    values = trips.select("month", *NAMES, value.alias("_value"))
+    found = _at_every_level(lambda level: exact_percentiles(
+        _at_level(values, level), GROUP, "_value", probs, names, count_name=None))
     return found.select(F.struct(*GROUP).alias("_group"), *names)
 
 
@@ -49,7 +53,7 @@ def dashboard_rollup(trips: DataFrame, roles: ZoneRoles) -> DataFrame:
         F.count_if(asked & matched).alias("matches"),
         exact_sum(gross_fare()).alias("gross_fare"),
         exact_sum("driver_pay").alias("driver_pay"))
-    totals = _at_every_level(sums).groupBy(*GROUP).agg(
+    totals = _at_every_level(lambda level: _at_level(sums, level)).groupBy(*GROUP).agg(
         *[F.sum(c).alias(c) for c in ("trips", "shared_requests", "matches")],
         *[exact_sum(c).alias(c) for c in ("gross_fare", "driver_pay")])
     fares = _percentiles(priced_trips(known), fare_per_mile(), [0.5], ["median_dollars_per_mile"])
