@@ -10,7 +10,7 @@ from pyspark.sql import Row
 from tripcube import jobs
 from tripcube.operators import cubes
 from tripcube.operators.joins import ZoneRoles
-from tripcube.plans import refresh, rollup
+from tripcube.plans import audits, refresh, rollup
 from tripcube.plans.serving import Answers
 from tripcube.sources.trips import rows_of_versions, tag_source
 from tripcube.sources.warehouse import Warehouse
@@ -59,6 +59,13 @@ def test_no_python_evaluation(spark, data_dir, name):
         assert marker not in plan
 
 
+def test_whole_trips_are_counted_after_they_are_dealt_out(spark):
+    rows = [trip(tips=tips) for tips in (0.0, -0.0, 1.0, 1.0, 1.0, None, None)]
+    profile = audits.profile_drop_quality(trips_df(spark, rows).repartition(5), scan_zones(zones_df(spark)))
+    assert [(r["rows"], r["repeated_rows"]) for r in profile.collect()] == [(7, 4)]
+    assert "REPARTITION_BY_COL" in plan_of(profile)
+
+
 def test_rollup_repeats_no_value_per_level(spark):
     rows = [trip(base_passenger_fare=fare, PULocationID=zone) for fare, zone in ((1.0, 1), (2.0, 2), (6.0, 3), (9.0, 4))]
     table = rollup.dashboard_rollup(tag_source(trips_df(spark, rows)), ZoneRoles(scan_zones(zones_df(spark))))

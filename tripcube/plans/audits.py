@@ -40,10 +40,11 @@ def profile_drop_quality(records: DataFrame, zones: DataFrame) -> DataFrame:
         F.count_if(F.col("pickup_datetime").isNull()
                    | ~F.coalesce(pickup_month == file_month, F.lit(False))).alias("stray_pickup"),
     )
-    # Exact copies: rows minus distinct rows.  Grouping on every column
-    # spreads the shuffle over all values, so no version lands in one task.
+    # Exact copies: rows minus distinct rows.  Rows are dealt out by all their
+    # values, so no version lands in one task, and only then counted: hardly two
+    # are alike, and counts kept before that would fill memory.
     all_cols = ["source_file", "source_etag", "published_at", *schemas.TRIP_COLUMN_NAMES]
-    repeats = records.groupBy(*all_cols).count().groupBy(*VERSION).agg(
+    repeats = records.repartition(*all_cols).groupBy(*all_cols).count().groupBy(*VERSION).agg(
         F.sum(F.col("count") - 1).alias("repeated_rows")
     )
     return counts.join(repeats, VERSION).select(
