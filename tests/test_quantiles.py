@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripcube.functions.quantiles import (
     exact_percentiles,
+    percentiles_in_place,
     kll_merge,
     kll_quantile,
     kll_sketch,
@@ -63,6 +64,18 @@ def test_weighted_histogram_equals_raw_values(spark):
     assert r.p50 == pytest.approx(2.5) and r.p90 == pytest.approx(11.3)
 
 
+def test_groups_that_lie_together_are_ranked_in_place(spark):
+    rng = random.Random(5)
+    rows = [(key, round(rng.gauss(0, 9), 2)) for key, n in (("one", 1), ("two", 2), (None, 51), ("big", 900)) for _ in range(n)]
+    df = spark.createDataFrame(rows + [("two", None), ("none", None)], "k string, v double").repartition(3, "k")
+    pct = percentiles_in_place(df, ["k"], "v", [0.5, 0.9], ["p50", "p90"])
+    usual = exact_percentiles(df, ["k"], "v", [0.5, 0.9], ["p50", "p90"])
+    assert sorted(map(str, pct.collect())) == sorted(map(str, usual.collect()))
+    assert pct.count() == 4
+    # The only shuffle is the one that laid the groups together.
+    assert pct._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_a_hot_group_is_ranked_from_one_scan(spark):
     # 200,000 values in one group, 3 in the other: v = i / 7 for i < 200,000.
     hot = spark.range(200_000).select(F.lit("hot").alias("k"), (F.col("id") / 7).alias("v"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from .compare import plan_of, same_rows
 from tripcube.operators.joins import ZoneRoles
 from tripcube.plans import refresh
+from tripcube.sources import warehouse
 from tripcube.sources.warehouse import Warehouse
 from tripcube.sources.zones import scan_zones
 
@@ -258,6 +259,28 @@ def test_trips_pass_one_by_one_into_their_measures(spark, scratch, monkeypatch):
     assert {r.month: r.trip_count for r in wh.cube("surge_cube").collect()} == {"2024-09": 3, "2024-10": 3}
 
 
+def test_pickups_are_dealt_out_once_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    records, roles = setup(spark, month_rows("2024-09", '"a"', n=24) + month_rows("2024-10", '"b"', n=16))
+    wh, plans, tasks = Warehouse(spark, scratch), {}, {}
+    write = Warehouse.write_cube
+
+    def watched(self, name, rows, *args):
+        plans[name], tasks[name] = rows._jdf.queryExecution().executedPlan().toString(), rows.rdd.getNumPartitions()
+        return write(self, name, rows, *args)
+
+    monkeypatch.setattr(Warehouse, "write_cube", watched)
+    monkeypatch.setattr(warehouse, "TASK_ROWS", 10)
+    drops = [(FILE.format("2024-09"), '"a"'), (FILE.format("2024-10"), '"b"')]
+    refresh.refresh_cycle(wh, listings_df(spark, listing(1, drops)), records, roles)
+    for name in ("surge_cube", "surge_sketch", "daily_fare_histogram", "wait_distribution", "daily_wait_histogram",
+                 "daily_wait_sketch"):
+        assert "Exchange hashpartitioning" not in plans[name], name
+        # Both months are in the one place and hour that the trips have.
+        assert tasks[name] > 1, name
+    assert {r.month: (r.trip_count, r.median_dollars_per_mile) for r in wh.cube("surge_cube").collect()} == {
+        "2024-09": (24, 21.5), "2024-10": (16, 17.5)}
+
+
 def test_one_hour_lies_in_few_files(spark, scratch):
     wh = Warehouse(spark, scratch)
     rows = spark.range(24000).selectExpr(
