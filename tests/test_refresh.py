@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from .compare import plan_of, same_rows
+from tripcube.operators import cubes
 from tripcube.operators.joins import ZoneRoles
 from tripcube.plans import refresh
 from tripcube.sources import warehouse
@@ -281,6 +282,19 @@ def test_pickups_are_dealt_out_once_in_tasks_of_bounded_size(spark, scratch, mon
         "2024-09": (24, 21.5), "2024-10": (16, 17.5)}
 
 
+def test_fares_are_sorted_once_for_all_cubes(spark):
+    rows = spark.range(400).selectExpr(
+        "if(id < 200, '2024-09', '2024-10') month", "cast(id % 3 as string) pickup_zone", "cast(id % 2 as int) hour_of_day",
+        "cast(1 + id % 7 as int) day_of_week", "if(id % 10 = 0, NULL, cast(id * 37 % 101 as double)) dpm", "1L n")
+    dealt = warehouse.in_hour_order(rows, 4 * warehouse.TASK_ROWS, "day_of_week", "dpm")
+    medians = cubes.surge_medians_in_place(dealt.where("dpm IS NOT NULL"))
+    plan = medians._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert "Window" in plan and "Sort" not in plan and "Exchange" not in plan
+    usual = cubes.surge_medians(rows)
+    assert same_rows([tuple(r) for r in medians.collect()], [tuple(r) for r in usual.collect()])[0]
+    dealt.unpersist()
+
+
 def test_one_hour_lies_in_few_files(spark, scratch):
     wh = Warehouse(spark, scratch)
     rows = spark.range(24000).selectExpr(
