@@ -21,7 +21,7 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -217,6 +217,7 @@ def labelled_runs(text: bytes) -> list[dict]:
     know few names and secrets come in many alphabets, and so do an ordinary
     word and a number after an ordinary name."""
     spans = pattern_spans(text)
+    words = [w[0] for w in islice(WORD.finditer(text), 500)] or [b"x"]
     told = []
 
     def tell(text: bytes, spans: list[Span]) -> list[Span]:
@@ -240,7 +241,7 @@ def labelled_runs(text: bytes) -> list[dict]:
                 before = before.rstrip(b"\"' :=") + b" "
             tell(before + value + text[end:end + 20], [("model", len(before), len(before) + len(value))])
         before = NAMES_BEFORE.sub(NAMES_UNLIKE[rng.integers(len(NAMES_UNLIKE))], text[max(0, start - 40):start])
-        for ordinary in (rng.choice(WORD.findall(text)[:500] or [b"x"]), b"%d" % rng.integers(3000)):
+        for ordinary in (rng.choice(words), b"%d" % rng.integers(3000)):
             tell(before + bytes(ordinary) + text[end:end + 20], [])
     return told
 
